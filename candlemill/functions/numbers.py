@@ -20,7 +20,7 @@ def finite_or_null(value: Column) -> Column:
 
 def relative_change(value: Column, base: Column) -> Column:
     """`value / base - 1`. A zero base gives infinity with the value's sign, but 0/0 is null."""
-    return F.when(base != 0, value / base - 1).when((base == 0) & (value != 0), value * math.inf)
+    return F.when(base == 0, F.nanvl(value * math.inf, F.lit(None))).otherwise(value / base - 1)
 
 
 def gain_loss(change: Column) -> tuple[Column, Column]:

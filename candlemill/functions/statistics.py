@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # How many interquartile ranges beyond the quartiles an outlier begins.
 FENCE_WIDTH = 1.5
+# A quantile sketch of this accuracy misses the wanted rank by at most one part in so many.
+SKETCH_ACCURACY = 2_500
 
 
 def quartiles(value: Column | str) -> Column:
@@ -14,6 +16,13 @@ def quartiles(value: Column | str) -> Column:
     return F.percentile(value, [0.25, 0.75])
 
 
+def quantile_of(ascending: Column, share: float) -> Column:
+    """The exact quantile of a sorted, non-empty array, interpolated linearly."""
+    rank = (F.size(ascending) - 1) * share
+    below, above = (F.get(ascending, side(rank).cast("int")) for side in (F.floor, F.ceil))
+    return below + (rank % 1) * (above - below)
+
+
 def fence_columns(quartile_pair: Column, width: float = FENCE_WIDTH) -> dict[str, Column]:
     """The quartiles, their distance and the outlier fences by name."""
     q1, q3 = quartile_pair[0], quartile_pair[1]
@@ -39,12 +48,11 @@ def spread(value: Column | str) -> Column:
 
 
 def pearson(x: Column, y: Column, min_spread: float = 0.0) -> Column:
-    """Aggregate: the correlation over the rows that have both values.
+    """Aggregate: the correlation of two columns that are null on the same rows.
 
-    Null if either side is constant on those rows or spans less than `min_spread`. Spark's own
-    `corr` raises on a constant column.
+    Null if either is constant or spans less than `min_spread`. Spark's own `corr` raises on a
+    constant column.
     """
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     narrowest = F.least(spread(x), spread(y))
     ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     within_bounds = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

@@ -3,12 +3,17 @@
 Expressions of one series share a single shuffle and sort, however many a query uses.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from candlemill.functions.numbers import relative_change
 from candlemill.series import DAILY, Series
 
+SMA_PIECE_ROWS = 5
+
 
 def row_position(series: Series = DAILY) -> Column:
     """The row's place in its series, from 0."""
@@ -17,7 +22,7 @@ def row_position(series: Series = DAILY) -> Column:
 
 def series_length(series: Series = DAILY) -> Column:
     """The number of rows in the row's series."""
-    return F.count("*").over(series.whole)
+    return F.count("*").over(series.start_to_end)
 
 
 def lagged(value: Column | str, rows: int = 1, series: Series = DAILY) -> Column:
@@ -42,7 +47,8 @@ def price_delta(column: str, series: Series = DAILY) -> Column:
 
 def percent_change(column: str, rows: int = 1, series: Series = DAILY) -> Column:
     """The change over `rows` rows as a fraction, missing values taking the last known one."""
-    return relative_change(last_known(column, 0, series), last_known(column, rows, series))
+    known, ordered = last_known(column, 0, series), series.ordered
+    return relative_change(F.lag(known, 0).over(ordered), F.lag(known, rows).over(ordered))
 
 
 def log_return(column: str, series: Series = DAILY) -> Column:
@@ -52,7 +58,11 @@ def log_return(column: str, series: Series = DAILY) -> Column:
 
 def sma(column: str, rows: int, series: Series = DAILY) -> Column:
     """The mean of the last `rows` values; null unless all of them exist."""
-    return _over_full_frame(F.sum(column), column, rows, series) / rows
+    # Spark adds a sliding frame up anew on every row, so long frames are pieced from short ones.
+    piece_rows = rows if rows % SMA_PIECE_ROWS else SMA_PIECE_ROWS
+    piece, ordered = _over_full_frame(F.sum(column), column, piece_rows, series), series.ordered
+    pieces = (F.lag(piece, back).over(ordered) for back in range(0, rows, piece_rows))
+    return reduce(add, pieces) / rows
 
 
 def rolling_volatility(column: str, rows: int, series: Series = DAILY) -> Column:
@@ -61,7 +71,5 @@ def rolling_volatility(column: str, rows: int, series: Series = DAILY) -> Column
 
 
 def _over_full_frame(aggregate: Column, column: str, rows: int, series: Series) -> Column:
-    # Two running counts cost two steps per row, where a sliding count would cost `rows`.
-    count = F.count(column)
-    present = count.over(series.so_far()) - count.over(series.so_far(rows))
-    return F.when(present == rows, aggregate.over(series.trailing(rows)))
+    frame = series.trailing(rows)
+    return F.when(F.count(column).over(frame) == rows, aggregate.over(frame))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.reshaping import stacked
 from candlemill.operators.sequences import DEFAULT_SAMPLING, TEST, Sampling, next_step_label
 
 METHODS = ("close", "sma_5", "sma_15", "sma_30", "ema_5", "ema_15", "ema_30")
@@ -14,7 +15,7 @@ def forecast_baselines(features: DataFrame, sampling: Sampling = DEFAULT_SAMPLIN
     return (
         next_step_label(features, sampling=sampling)
         .where(F.col("split") == TEST)
-        .unpivot(["symbol", "next_close"], list(METHODS), "method", "forecast")
+        .select("symbol", "next_close", stacked(METHODS, "method", "forecast"))
         .groupBy("symbol", "method")
         .agg(
             F.count("*").alias("n"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from candlemill.models.strips import Samples, portions
 from candlemill.models.totals import Batches
 from candlemill.operators.scaling import to_price
-from candlemill.schemas import BIGINT, DATE, DOUBLE, FEATURES, STRING, schema_of
+from candlemill.operators.sequences import latest_input_windows
+from candlemill.schemas import BIGINT, DATE, DOUBLE, FEATURES, FLOAT, INT, STRING, schema_of
 
 # From samples by rows by features to the scaled close that follows each sample.
 Predictor = Callable[[np.ndarray], np.ndarray]
@@ -19,6 +20,15 @@ SYMBOL_COLUMNS = schema_of(symbol=STRING, close_min=DOUBLE, close_range=DOUBLE)
 SCORED = schema_of(
     SYMBOL_COLUMNS, sample_idx=BIGINT, label_date=DATE, y=DOUBLE, y_last=DOUBLE, y_pred=DOUBLE
 )
+PREDICTIONS = schema_of(
+    symbol=STRING,
+    sample_idx=INT,
+    label_date=DATE,
+    y=FLOAT,
+    y_last=FLOAT,
+    y_pred=DOUBLE,
+    predicted_close=DOUBLE,
+)
 
 
 def score_samples(
@@ -40,15 +50,8 @@ def score_samples(
                 ]
                 yield pa.record_batch(columns, names=SCORED.names)
 
-    return strips.mapInArrow(score, SCORED).select(
-        "symbol",
-        F.col("sample_idx").cast("int"),
-        "label_date",
-        F.col("y").cast("float"),
-        F.col("y_last").cast("float"),
-        "y_pred",
-        to_price(F.col("y_pred")).alias("predicted_close"),
-    )
+    scored = strips.mapInArrow(score, SCORED)
+    return scored.withColumn("predicted_close", to_price(F.col("y_pred"))).to(PREDICTIONS)
 
 
 def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
@@ -60,12 +63,19 @@ def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def score_windows(windows: DataFrame, predict: Predictor) -> DataFrame:
-    """Add the `predicted_close` that follows each of the `latest_input_windows`."""
+def forecast_latest(
+    features: DataFrame, bounds: DataFrame, predict: Predictor, window: int
+) -> DataFrame:
+    """Each symbol's newest `date` and `close`, and the `predicted_close` that follows them."""
 
     @F.arrow_udf(DOUBLE)
     def next_scaled_close(x: pa.Array) -> pa.Array:
         inputs = x.flatten().flatten().to_numpy().reshape(len(x), -1, len(FEATURES))
         return pa.array(predict(inputs), pa.float64())
 
-    return windows.withColumn("predicted_close", to_price(next_scaled_close("x")))
+    return latest_input_windows(features, bounds, window).select(
+        "symbol",
+        F.col("last_date").alias("date"),
+        "close",
+        to_price(next_scaled_close("x")).alias("predicted_close"),
+    )

@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.models.least_squares import DEFAULT_PENALTY, Moments
 from candlemill.operators.ordering import series_tail
-from candlemill.operators.scaling import scale_features, scale_with_bounds, to_price
+from candlemill.operators.scaling import scale_with_bounds, to_price
 from candlemill.operators.sequences import (
     DEFAULT_SAMPLING,
     TEST,
@@ -25,9 +24,9 @@ COEFFICIENTS = schema_of(symbol=STRING, n_train=BIGINT, coefficients=DOUBLES)
 
 
 def fit_symbol_models(
-    features: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, penalty: float = DEFAULT_PENALTY
+    scaled: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
-    """The intercept and 14 weights of each symbol with enough train samples, on scaled values."""
+    """The intercept and 14 weights of each symbol that has enough train samples."""
 
     @F.pandas_udf(DOUBLES)
     def fit(samples: pd.Series) -> pd.Series:
@@ -36,7 +35,7 @@ def fit_symbol_models(
 
     sample = F.array_append(feature_vector(), F.col("next_close"))
     return (
-        next_step_label(scale_features(features), sampling=sampling)
+        next_step_label(scaled, sampling=sampling)
         .where(F.col("split") == TRAIN)
         .groupBy("symbol")
         .agg(F.count("*").alias("n_train"), F.flatten(F.collect_list(sample)).alias("samples"))

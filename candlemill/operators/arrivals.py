@@ -48,7 +48,7 @@ def unreadable_events(events: DataFrame) -> DataFrame:
     payload = F.col("payload")
     problem = (
         F.when(payload.isNull() | payload.rlike(r"\A\s*\z"), "empty")
-        .when(~_is_one_value(payload), "invalid")
+        .when(~_is_one_value(payload) | F.try_parse_json(payload).isNull(), "invalid")
         .otherwise("no_records")
     )
     announces_nothing = F.coalesce(F.array_size(_records(payload)), F.lit(0)) == 0

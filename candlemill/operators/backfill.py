@@ -6,6 +6,7 @@ of uncorrected bars form one. A stretch is smoothed once, and a run merely chain
 of those it sees.
 """
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -15,23 +16,21 @@ from candlemill.functions.dates import day_of_week
 from candlemill.functions.numbers import gain_loss, rsi
 from candlemill.functions.windows import following, lagged
 from candlemill.operators.cleaning import clean_prices
-from candlemill.operators.indicators import RSI_PERIOD, with_moves
+from candlemill.operators.indicators import price_moves, rsi_averages
 from candlemill.operators.ordering import latest_version
 from candlemill.operators.sequences import numbered
-from candlemill.operators.smoothing import ema, smooth, wilder_average
+from candlemill.operators.smoothing import ema, smooth
 from candlemill.operators.updates import VERSION
 from candlemill.series import DAILY, Series
 
 RUN_TIME = dt.timedelta(hours=21, minutes=10)
-SATURDAY = 5
 SPAN = 30
 
 AVERAGES = {
     "ema": ema("close", SPAN),
     # Smoothing a 1 followed by 0s leaves the weight that the first close has in the average.
     "start_weight": ema("is_start", SPAN),
-    "avg_gain": wilder_average("gain", RSI_PERIOD),
-    "avg_loss": wilder_average("loss", RSI_PERIOD),
+    **rsi_averages(),
 }
 NO_HISTORY = """struct(
     0L AS n_bars, date(NULL) AS date, CAST(array() AS array<double>) AS recent,
@@ -41,7 +40,7 @@ NO_HISTORY = """struct(
 def scheduled_runs(updates: DataFrame) -> DataFrame:
     """The weekdays, as `run_date`, on which the vendor published something."""
     days = updates.select(F.col("published_at").cast("date").alias("run_date"))
-    return days.where(day_of_week("run_date") < SATURDAY).distinct()
+    return days.where(day_of_week("run_date") < int(calendar.SATURDAY)).distinct()
 
 
 def indicators_as_of(
@@ -109,7 +108,7 @@ def _summarize(versions: DataFrame) -> DataFrame:
     series = DAILY.split_by("stretch")
     has_close = F.isnotnull("close")
     is_start = F.when(has_close, F.count("close").over(series.so_far()) == 1).cast("double")
-    rows = with_moves(numbered(versions, series).withColumn("is_start", is_start), series)
+    rows = numbered(versions, series).withColumn("is_start", is_start)
 
     close_at = F.when(has_close, F.col("position"))
     is_recent = F.col("n_rows") - F.col("position") <= SPAN
@@ -127,7 +126,7 @@ def _summarize(versions: DataFrame) -> DataFrame:
         *(F.max_by(name, "date").alias(name) for name in AVERAGES),
     )
     return (
-        smooth(rows, AVERAGES, series)
+        smooth(rows, AVERAGES, series, price_moves("close", series))
         .groupBy(*series.keys)
         .agg(summary.alias("summary"))
         .groupBy("symbol")

@@ -6,6 +6,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.reshaping import stacked
 from candlemill.functions.statistics import pearson
 from candlemill.functions.windows import following
 from candlemill.operators.scaling import MIN_RANGE
@@ -22,15 +23,24 @@ def correlate_columns(
     rows: DataFrame, pairs: Iterable[tuple[str, str]], series: Series = DAILY
 ) -> DataFrame:
     """For each series and pair of columns: `corr` over the `n` rows that have both values."""
-    entries = ", ".join(
-        f"struct('{a}' AS col_a, '{b}' AS col_b, double(`{a}`) AS a, double(`{b}`) AS b)"
-        for a, b in pairs
-    )
-    a, b = F.col("a"), F.col("b")
+    left, right = zip(*pairs, strict=True)
+    columns = sorted({*left, *right})
+    places = [F.lit([columns.index(name) for name in side]) for side in (left, right)]
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    pair = F.col("pair")
+    a, b = (F.col("values")[side[pair]] for side in places)
     return (
-        rows.select(*series.keys, F.expr(f"inline(array({entries}))"))
-        .groupBy(*series.keys, "col_a", "col_b")
-        .agg(F.regr_count(a, b).alias("n"), pearson(a, b).alias("corr"))
+        rows.select(*series.keys, values.alias("values"))
+        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(left) - 1))))
+        .withColumns({"a": F.when(b.isNotNull(), a), "b": F.when(a.isNotNull(), b)})
+        .groupBy(*series.keys, pair)
+        .agg(
+            F.lit(list(left))[pair].alias("col_a"),
+            F.lit(list(right))[pair].alias("col_b"),
+            F.count("a").alias("n"),
+            pearson(F.col("a"), F.col("b")).alias("corr"),
+        )
+        .drop("pair")
     )
 
 
@@ -88,7 +98,7 @@ def feature_label_correlation(
     return (
         features.withColumns(labels)
         .where(F.isnotnull("next_close"))
-        .unpivot([*series.keys, *labels], list(FEATURES), "feature", "value")
+        .select(*series.keys, *labels, stacked(FEATURES, "feature", "value"))
         .groupBy(*series.keys, "feature")
         .agg(
             F.count("*").alias("n"),

@@ -58,33 +58,39 @@ def with_percent_changes(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return bars.withColumns(_percent_changes(series))
 
 
-def with_moves(bars: DataFrame, series: Series = DAILY, column: str = "close") -> DataFrame:
-    """Add `delta`, the change from the previous row, and its two sides `gain` and `loss`."""
+def price_moves(column: str, series: Series = DAILY) -> dict[str, Column]:
+    """By name: `delta`, the change from the previous row, and its two sides `gain` and `loss`."""
     delta = price_delta(column, series)
     gain, loss = gain_loss(delta)
-    return bars.withColumns({"delta": delta, "gain": gain, "loss": loss})
+    return {"delta": delta, "gain": gain, "loss": loss}
+
+
+def rsi_averages(period: int = RSI_PERIOD) -> dict[str, Average]:
+    """The smoothed `price_moves` by name. Both start from 0, as the first row has no change."""
+    return {"avg_gain": wilder_average("gain", period), "avg_loss": wilder_average("loss", period)}
 
 
 def with_rsi(
+    bars: DataFrame, series: Series = DAILY, column: str = "close", period: int = RSI_PERIOD
+) -> DataFrame:
+    """Add `rsi` and its parts: `delta`, `gain`, `loss`, `avg_gain` and `avg_loss`."""
+    return with_indicators(bars, series, column, sma_spans=(), ema_spans=(), rsi_period=period)
+
+
+def with_indicators(
     bars: DataFrame,
     series: Series = DAILY,
     column: str = "close",
-    period: int = RSI_PERIOD,
-    ema_spans: Iterable[int] = (),
+    sma_spans: Iterable[int] = AVERAGE_SPANS,
+    ema_spans: Iterable[int] = AVERAGE_SPANS,
+    rsi_period: int = RSI_PERIOD,
+    **alongside: Column,
 ) -> DataFrame:
-    """Add `rsi` and its parts: `delta`, `gain`, `loss`, `avg_gain` and `avg_loss`.
-
-    Both averages start from 0, as the first row has no change. `ema_spans` adds exponential
-    averages of the column in the same passes, which is cheaper than adding them separately.
-    """
-    moves = with_moves(bars, series, column)
-    averages = {
-        "avg_gain": wilder_average("gain", period),
-        "avg_loss": wilder_average("loss", period),
-        **_exponential_averages(column, ema_spans, series),
-    }
+    """Add both kinds of average, the RSI and any window columns `alongside`, in shared passes."""
+    windows = {**price_moves(column, series), **_simple_averages(column, sma_spans, series)}
+    averages = {**rsi_averages(rsi_period), **_exponential_averages(column, ema_spans, series)}
     strength = rsi(F.col("avg_gain"), F.col("avg_loss"))
-    return smooth(moves, averages, series).withColumn("rsi", strength)
+    return smooth(bars, averages, series, {**windows, **alongside}).withColumn("rsi", strength)
 
 
 def with_returns(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -104,15 +110,8 @@ def with_volatility(
 
 def with_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add the 14 model features to every bar, null where they cannot be computed yet."""
-    smoothed = with_rsi(bars, series, ema_spans=AVERAGE_SPANS).drop(*RSI_PARTS)
-    # The plain windows come last: Spark would copy the smoothing into a filter right above it.
-    return smoothed.withColumns(
-        {
-            **_simple_averages("close", AVERAGE_SPANS, series),
-            **_percent_changes(series),
-            **calendar_fields(series.order[0]),
-        }
-    )
+    indicators = with_indicators(bars, series, **_percent_changes(series))
+    return indicators.withColumns(calendar_fields(series.order[0])).drop(*RSI_PARTS)
 
 
 def select_features(rows: DataFrame, series: Series = DAILY, keep: Iterable[str] = ()) -> DataFrame:

@@ -10,12 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.bars import distinct_trades
-from candlemill.operators.indicators import (
-    AVERAGE_SPANS,
-    RSI_PERIOD,
-    with_moving_averages,
-    with_rsi,
-)
+from candlemill.operators.indicators import AVERAGE_SPANS, RSI_PERIOD, with_indicators
 from candlemill.operators.smoothing import ema, wilder_average
 from candlemill.series import TRADES, Series
 from candlemill.workspace import materialize
@@ -76,10 +71,9 @@ def trade_indicators(
     chunks = overlapping_chunks(numbered, chunk_rows, lead_in)
 
     chunk = replace(TRADES.split_by("chunk"), order=("position",))
-    smoothed = with_rsi(chunks, chunk, "price", rsi_period, ema_spans)
     indicators = [f"sma_{sma_span}", *(f"ema_{span}" for span in ema_spans), "rsi"]
     return (
-        with_moving_averages(smoothed, chunk, "price", [sma_span])
+        with_indicators(chunks, chunk, "price", [sma_span], ema_spans, rsi_period)
         .where(~F.col("is_lead_in"))
         .select("trade_id", "symbol", "position", "price", *indicators)
     )

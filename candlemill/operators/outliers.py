@@ -5,12 +5,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.statistics import FENCE_WIDTH, fence_columns, fence_side, quartiles
+from candlemill.functions.statistics import (
+    FENCE_WIDTH,
+    SKETCH_ACCURACY,
+    fence_columns,
+    fence_side,
+    quartiles,
+)
 from candlemill.functions.windows import following, row_position
 from candlemill.operators.bars import distinct_trades, valid_trades
 from candlemill.operators.distributions import sorted_returns
 from candlemill.operators.indicators import with_returns
-from candlemill.operators.profiling import SKETCH_ACCURACY
 from candlemill.schemas import BIGINT, DOUBLE, INT, schema_of
 from candlemill.series import DAILY, Series
 from candlemill.workspace import materialize

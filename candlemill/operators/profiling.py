@@ -1,21 +1,19 @@
 """Counts and summary statistics of bars and features."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import day_of_week, month_of_year
 from candlemill.functions.numbers import finite_or_null, is_finite
+from candlemill.functions.reshaping import stacked
+from candlemill.functions.statistics import SKETCH_ACCURACY, quantile_of
 from candlemill.operators.cleaning import drop_incomplete, is_complete
 from candlemill.operators.indicators import with_features, with_returns
 from candlemill.schemas import FEATURES, OTHER_PRICES, PRICES
 from candlemill.series import DAILY, Series
 
 ENGINEERED = ("date", *OTHER_PRICES, *FEATURES)
-QUARTILES = [0.25, 0.5, 0.75]
-# A sketch of this accuracy misses the wanted rank by at most one part in so many.
-SKETCH_ACCURACY = 2_500
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
 def column_profile(bars: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -41,37 +39,42 @@ def summary_stats(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     Dates count in days since 1970. A statistic that infinities leave undefined is null.
     """
     complete = drop_incomplete(with_features(bars, series), ENGINEERED)
-    values = complete.withColumn("date", F.unix_date("date")).unpivot(
-        list(series.keys), list(ENGINEERED), "column_name", "value"
+    # Sorting a series' values as one array is several times faster than `percentile`.
+    arrays = (F.expr(f"sort_array(collect_list(double({name}))) AS {name}") for name in ENGINEERED)
+    columns = (
+        complete.withColumn("date", F.unix_date("date"))
+        .groupBy(*series.keys)
+        .agg(*arrays)
+        .unpivot(list(series.keys), list(ENGINEERED), "column_name", "sorted")
     )
-    quartiles = F.percentile("value", QUARTILES)
-    deviation = F.when(F.col("column_name") != "date", finite_or_null(F.stddev_samp("value")))
-    return values.groupBy(*series.keys, "column_name").agg(
-        F.count("*").alias("n"),
-        F.nullif(F.avg("value"), F.lit(math.nan)).alias("mean"),
-        deviation.alias("std"),
-        *_five_numbers(quartiles),
+    values, n, mean = F.col("sorted"), F.size("sorted"), F.col("mean")
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + x)
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + (x - mean) * (x - mean))
+    return columns.withColumn("mean", total / n).select(
+        *series.keys,
+        "column_name",
+        n.cast("bigint").alias("n"),
+        F.nanvl(mean, F.lit(None)).alias("mean"),
+        F.when(
+            F.col("column_name") != "date", finite_or_null(F.sqrt(F.try_divide(squares, n - 1)))
+        ).alias("std"),
+        F.element_at(values, 1).alias("min_value"),
+        *(finite_or_null(quantile_of(values, p)).alias(name) for name, p in QUARTILES.items()),
+        F.element_at(values, -1).alias("max_value"),
     )
 
 
 def market_summary(features: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Each feature's finite values over all series together, with quartiles from a sketch."""
     values = features.unpivot([], list(FEATURES), "feature", "value").where(is_finite("value"))
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
     return values.groupBy("feature").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
-        *_five_numbers(F.percentile_approx("value", QUARTILES, accuracy)),
-    )
-
-
-def _five_numbers(quartiles: Column) -> list[Column]:
-    return [
         F.min("value").alias("min_value"),
-        finite_or_null(quartiles[0]).alias("q1"),
-        finite_or_null(quartiles[1]).alias("median"),
-        finite_or_null(quartiles[2]).alias("q3"),
+        *(sketch[i].alias(name) for i, name in enumerate(QUARTILES)),
         F.max("value").alias("max_value"),
-    ]
+    )
 
 
 def bar_quality(bars: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def calendar_seasonality(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     return (
         with_returns(bars, series)
         .withColumns(slots)
-        .unpivot([*series.keys, "log_ret", "volume"], list(slots), "unit", "slot")
+        .select(*series.keys, "log_ret", "volume", stacked(slots, "unit", "slot"))
         .groupBy(*series.keys, "unit", "slot")
         .agg(
             F.count("*").alias("n_bars"),

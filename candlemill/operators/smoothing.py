@@ -60,8 +60,17 @@ def wilder_average(column: str, period: int) -> Average:
     return Average(column, 1 / period, dense=True)
 
 
-def smooth(rows: DataFrame, averages: Mapping[str, Average], series: Series = DAILY) -> DataFrame:
-    """Add one column per entry of `averages`. They all share the same passes over the rows."""
+def smooth(
+    rows: DataFrame,
+    averages: Mapping[str, Average],
+    series: Series = DAILY,
+    alongside: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add one column per entry of `averages`. They all share the same passes over the rows.
+
+    `alongside` holds further window columns of the series. They are added in the first of those
+    passes instead of passes of their own, in time to be averaged themselves.
+    """
     block_rows = min(average.rows_until(SMALLEST_PRODUCT) for average in averages.values())
     in_block = series.split_by("_block").so_far()
     earlier = series.whole.orderBy("_block").rangeBetween(_oldest_block(averages, block_rows), -1)
@@ -74,14 +83,17 @@ def smooth(rows: DataFrame, averages: Mapping[str, Average], series: Series = DA
         sums[f"_sum_{name}"] = F.expr(f"sum({add} / `_kept_{name}`)").over(in_block)
     is_block_end = F.expr(f"(_position + 1) % {block_rows} = 0")
     block_ends = F.collect_list(F.when(is_block_end, F.struct(*products, *sums)))
+    # As plain columns, the folds would be copied into every later filter that mentions one.
+    smoothed = f"inline(array(struct({', '.join(map(_smoothed, averages))})))"
 
     return (
-        rows.withColumn("_position", row_position(series))
-        .withColumns({"_block": F.expr(f"_position div {block_rows}"), **ages})
+        rows.withColumns({**(alongside or {}), "_position": row_position(series), **ages})
+        .withColumn("_block", F.expr(f"_position div {block_rows}"))
         .withColumns(products)
         .withColumns(sums)
         .withColumn("_earlier", block_ends.over(earlier))
-        .withColumns({name: _smoothed(name) for name in averages})
+        .drop(*averages)
+        .selectExpr("*", smoothed)
         .drop("_position", "_block", "_earlier", *ages, *products, *sums)
     )
 
@@ -99,8 +111,8 @@ def _oldest_block(averages: Mapping[str, Average], block_rows: int) -> int:
 
 def _age(column: str, series: Series) -> Column:
     """How many rows ago the previous value of `column` was; null if there was none."""
-    seen_at = F.expr(f"if(`{column}` IS NULL, NULL, _position)")
-    return F.col("_position") - last_known(seen_at, 1, series)
+    position = row_position(series)
+    return position - last_known(F.when(F.isnotnull(column), position), 1, series)
 
 
 def _step(average: Average) -> tuple[str, str]:
@@ -117,9 +129,9 @@ def _step(average: Average) -> tuple[str, str]:
     )
 
 
-def _smoothed(name: str) -> Column:
-    """The average on a row: the earlier blocks folded up, then its own block so far."""
+def _smoothed(name: str) -> str:
+    """SQL for the average on a row: the earlier blocks folded up, then its own block so far."""
     kept, total = f"`_kept_{name}`", f"`_sum_{name}`"
     fold = f"(y, block) -> block.{kept} * coalesce(y + block.{total}, y, block.{total})"
     entering = f"aggregate(_earlier, double(NULL), {fold})"
-    return F.expr(f"{kept} * coalesce({entering} + coalesce({total}, 0D), {total})")
+    return f"{kept} * coalesce({entering} + coalesce({total}, 0D), {total}) AS `{name}`"

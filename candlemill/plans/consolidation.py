@@ -51,7 +51,7 @@ def consolidate_snapshots(uploads: DataFrame, history: SnapshotHistory) -> None:
     has added cannot be taken back, so their symbols are rebuilt from the stored snapshots.
     """
     log = history.merges.read()
-    current = current_uploads(_unmerged(uploads, log))
+    current = current_uploads(_unmerged(uploads, log) if history.merges.exists() else uploads)
     with cached(file_status(current)) as status:
         history.merges.upsert(status.withColumn("merged", F.lit(False)))
         with cached(file_bars(current, usable_files(status)).select(SNAPSHOT_BARS.names)) as bars:
@@ -62,9 +62,9 @@ def consolidate_snapshots(uploads: DataFrame, history: SnapshotHistory) -> None:
 
 
 def _unmerged(uploads: DataFrame, log: DataFrame) -> DataFrame:
-    offered = uploads.groupBy("object_key").agg(F.max("upload_id").alias("offered"))
+    offered = uploads.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
     logged = log.groupBy("object_key").agg(F.max(F.struct("upload_id", "merged")).alias("last"))
-    is_due = "last IS NULL OR offered > last.upload_id OR offered = last.upload_id AND NOT last.merged"
+    is_due = F.isnull("last") | (F.struct("upload_id", F.lit(True).alias("merged")) > F.col("last"))
     return uploads_of(uploads, offered.join(logged, "object_key", "left").where(is_due))
 
 

@@ -1,7 +1,5 @@
 """The exploration of landed snapshots: the tables behind every chart, and one summary row each."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,14 @@ from candlemill.sources.tables import write_table
 from candlemill.workspace import cached
 
 
-def explore(uploads: DataFrame, folder: str, run_date: dt.date | None = None) -> DataFrame:
-    """Explore each symbol's snapshot of `run_date`, or its newest, and return the summary.
+def explore(uploads: DataFrame, folder: str) -> DataFrame:
+    """Explore each symbol's newest snapshot among `uploads`, and return the summary.
 
     Writes `file_status`, `series`, `histogram`, `density`, `correlations`, `outliers` and
     `summary` under `folder`. They all share one shuffle of the bars. Outliers are reported,
     never removed.
     """
-    with cached(with_volatility(checked_snapshot(uploads, folder, run_date))) as bars:
+    with cached(with_volatility(checked_snapshot(uploads, folder))) as bars:
         charts = {
             "series": bars.select("symbol", "date", "close", "volume", "log_ret", "volatility"),
             "histogram": histogram(bars),

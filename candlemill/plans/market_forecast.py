@@ -7,17 +7,23 @@ test samples and the `errors` on both splits.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.models.market import StepRegression
-from candlemill.models.scoring import Predictor, prediction_errors, score_samples
+from candlemill.models.scoring import (
+    PREDICTIONS,
+    Predictor,
+    forecast_latest,
+    prediction_errors,
+    score_samples,
+)
 from candlemill.models.strips import sample_strips
-from candlemill.operators.scaling import scale_features
+from candlemill.operators.scaling import scale_with_bounds
 from candlemill.operators.sequences import DEFAULT_SAMPLING, TEST, TRAIN, Sampling
-from candlemill.plans.training_set import store_bounds
-from candlemill.schemas import DOUBLE, DOUBLES, INT, schema_of
-from candlemill.sources.tables import small_table, write_table
+from candlemill.plans.training_set import load_bounds, store_bounds
+from candlemill.schemas import DOUBLE, DOUBLES, FORECAST, INT, schema_of
+from candlemill.sources.tables import no_rows, small_table, write_table
 from candlemill.workspace import cached, materialize
 
 MODEL = schema_of(
@@ -38,26 +44,38 @@ def train_market_forecaster(
     """
     spark = features.sparkSession
     with cached(features):
-        store_bounds(features, folder)
-        strips = materialize(sample_strips(scale_features(features), sampling.window))
+        scaled = scale_with_bounds(features, store_bounds(features, folder))
+        strips = materialize(sample_strips(scaled, sampling.window))
 
     coefficients = regression.fit(strips, sampling)
     settings = sampling.window, sampling.train_share, regression.penalty, regression.max_step
-    write_table(small_table(spark, [(*settings, coefficients)], MODEL), f"{folder}/model")
-
-    covered = strips.where(F.lit(coefficients is not None))
-    score = partial(score_samples, covered, load_market_forecaster(spark, folder), sampling.window)
-    tested = write_table(score(sampling.train_share, 1), f"{folder}/predictions")
-    both = (
-        score(0, sampling.train_share)
-        .withColumn("split", F.lit(TRAIN))
-        .unionByName(tested.withColumn("split", F.lit(TEST)))
-    )
+    models = [] if coefficients is None else [(*settings, coefficients)]
+    write_table(small_table(spark, models, MODEL), f"{folder}/model")
+    return _test_stored_model(strips, folder)
+
+
+def forecast_with_market_model(features: DataFrame, folder: str) -> DataFrame:
+    """The close that follows each symbol's newest row, by the stored model and bounds."""
+    spark = features.sparkSession
+    if (model := _stored_model(spark, folder)) is None:
+        return no_rows(spark, FORECAST)
+    return forecast_latest(features, load_bounds(spark, folder), _predictor(model), model.window)
+
+
+def _test_stored_model(strips: DataFrame, folder: str) -> DataFrame:
+    if (model := _stored_model(strips.sparkSession, folder)) is None:
+        return no_rows(strips.sparkSession, PREDICTIONS)
+    score = partial(score_samples, strips, _predictor(model), model.window)
+    fitted = score(0, model.train_share)
+    tested = write_table(score(model.train_share, 1), f"{folder}/predictions")
+    both = fitted.withColumn("split", F.lit(TRAIN)).union(tested.withColumn("split", F.lit(TEST)))
     write_table(prediction_errors(both, "split"), f"{folder}/errors")
     return tested
 
 
-def load_market_forecaster(spark: SparkSession, folder: str) -> Predictor:
-    """The stored model, for `score_samples` and `score_windows`."""
-    model = spark.read.schema(MODEL).parquet(f"{folder}/model").first()
+def _stored_model(spark: SparkSession, folder: str) -> Row | None:
+    return spark.read.schema(MODEL).parquet(f"{folder}/model").first()
+
+
+def _predictor(model: Row) -> Predictor:
     return partial(StepRegression.predict, np.array(model.coefficients))

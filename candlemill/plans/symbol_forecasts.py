@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from candlemill.models.least_squares import DEFAULT_PENALTY
 from candlemill.models.symbol_ridge import COEFFICIENTS, SymbolModels, fit_symbol_models
+from candlemill.operators.scaling import scale_with_bounds
 from candlemill.operators.sequences import DEFAULT_SAMPLING, Sampling
 from candlemill.plans.training_set import load_bounds, store_bounds
-from candlemill.schemas import BAR_KEY, BIGINT, DOUBLE, STRING, schema_of
+from candlemill.schemas import BIGINT, DOUBLE, FORECAST, STRING, schema_of
 from candlemill.series import DAILY
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.tables import write_table
 from candlemill.workspace import cached
 
 TEST_FORECASTS = schema_of(symbol=STRING, actual_close=DOUBLE, predicted_close=DOUBLE)
-FORECASTS = schema_of(
-    BAR_KEY, close=DOUBLE, predicted_close=DOUBLE, n_test=BIGINT, test_rmse=DOUBLE
-)
+RATED_FORECASTS = schema_of(FORECAST, n_test=BIGINT, test_rmse=DOUBLE)
 
 
 def train_symbol_models(
@@ -31,7 +30,7 @@ def train_symbol_models(
     """Fit and store the models, and return their forecasts for the test samples."""
     with cached(features):
         bounds = store_bounds(features, folder)
-        fitted = fit_symbol_models(features, sampling, penalty)
+        fitted = fit_symbol_models(scale_with_bounds(features, bounds), sampling, penalty)
         models = SymbolModels(write_table(fitted, f"{folder}/coefficients"), bounds)
         tested = models.forecast_test_samples(features, sampling)
         return write_table(tested, f"{folder}/test_forecasts")
@@ -45,7 +44,7 @@ def load_symbol_models(spark: SparkSession, folder: str) -> SymbolModels:
 
 def forecast_table(spark: SparkSession, path: str) -> KeyedTable:
     """All forecasts made so far, by symbol and by the date of the bar that they follow."""
-    return KeyedTable(spark, path, FORECASTS, DAILY.columns)
+    return KeyedTable(spark, path, RATED_FORECASTS, DAILY.columns)
 
 
 def predict_next_close(features: DataFrame, model_folder: str, path: str) -> DataFrame:

@@ -4,3 +4,22 @@ Each runs an operator or a whole job with its default settings and returns the r
 job stores goes to a new folder under `spark.checkpoint.dir`. The `sql` folder states most of
 the results once more as plain DuckDB SQL, against which the tests compare them.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from candlemill.queries import exploration, features, forecasting, streams, training, zones
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name."""
+    return {
+        name: query
+        for module in (zones, features, training, exploration, forecasting, streams)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

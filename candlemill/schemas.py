@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 STRING = T.StringType()
 DOUBLE = T.DoubleType()
+FLOAT = T.FloatType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 BOOLEAN = T.BooleanType()
@@ -39,6 +40,9 @@ FEATURE_VALUES = schema_of(
     month_num=INT,
 )
 
+# A symbol's newest bar and the close that a model expects on the bar after it.
+FORECAST = schema_of(BAR_KEY, close=DOUBLE, predicted_close=DOUBLE)
+
 FEATURES = tuple(FEATURE_VALUES.names)
 OHLCV = tuple(BAR_VALUES.names)
 PRICES = ("open", "high", "low", "close")

@@ -1,7 +1,6 @@
 """What makes rows a series: the columns that name it and the columns that order it."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Window, WindowSpec
 
@@ -27,16 +26,21 @@ class Series:
         """The columns that identify a row."""
         return self.keys + self.order
 
-    @cached_property
+    @property
     def whole(self) -> WindowSpec:
         """Every row of the series."""
         return Window.partitionBy(*self.keys)
 
-    @cached_property
+    @property
     def ordered(self) -> WindowSpec:
         """The series from its oldest row to its newest."""
         return self.whole.orderBy(*self.order)
 
+    @property
+    def start_to_end(self) -> WindowSpec:
+        """Like `whole`, but sharing its sort and its pass with the windows that need an order."""
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def trailing(self, rows: int) -> WindowSpec:
         """The current row and those before it, `rows` in all."""
         return self.ordered.rowsBetween(1 - rows, Window.currentRow)

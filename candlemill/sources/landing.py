@@ -31,10 +31,14 @@ from candlemill.series import Series
 from candlemill.sources.paths import absolute_path, glob
 from candlemill.sources.snapshot_csv import FIELD_LINE, csv_rows, file_bars, file_status
 from candlemill.sources.tables import no_rows
+from candlemill.workspace import setting
 
 SNAPSHOT_FOLDER = ("snapshot_date", "ticker")
 EXTRACTED_FILE = r"\A(snapshot_date=([\d-]+)/ticker=\w*-(\p{XDigit}*))/[^/]+\z"
+CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LANDING_SUFFIX}"}
+WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 LISTED_FILE = schema_of(name=STRING, upload_id=BIGINT, body=STRING)
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_landing(snapshots: DataFrame, folder: str) -> None:
@@ -42,12 +46,9 @@ def write_landing(snapshots: DataFrame, folder: str) -> None:
 
     Files are staged out of sight and moved into place whole.
     """
-    readable = F.regexp_replace(F.substring("symbol", 1, 24), r"\W", "_")
-    placed = snapshots.withColumn("ticker", F.concat_ws("-", readable, F.hex("symbol")))
-    is_first = row_position(Series(SNAPSHOT_FOLDER)) == 0
     (
-        placed.withColumn("is_first", is_first)
-        .select(*SNAPSHOT_FOLDER, F.inline(csv_rows(F.col("is_first"))))
+        snapshots.withColumn("position", row_position(Series(("snapshot_date", "symbol"))))
+        .select("snapshot_date", _ticker_folder(), F.inline(csv_rows(F.col("position") == 0)))
         .sortWithinPartitions(*SNAPSHOT_FOLDER, "line_order", FIELD_LINE)
         .drop("line_order")
         .write.partitionBy(*SNAPSHOT_FOLDER)
@@ -57,12 +58,20 @@ def write_landing(snapshots: DataFrame, folder: str) -> None:
     )
 
 
+def extracted_key() -> Column:
+    """The `object_key` under which the snapshot of a `symbol` and `snapshot_date` is read back."""
+    pattern = f"{LANDING_PREFIX}snapshot_date=%s/ticker=%s{LANDING_SUFFIX}"
+    key = F.format_string(pattern, F.col("snapshot_date").cast("string"), _ticker_folder())
+    return key.alias("object_key")
+
+
 def read_landing(
     spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None
 ) -> DataFrame:
     """The uploads in a landing folder. With `run_dates`, only those runs' folders are listed.
 
-    A file's modification time serves as its `upload_id`. Spark does not list files of 0 bytes.
+    A file's modification time serves as its `upload_id`, and it is opened only if its `body` is
+    needed. Spark does not list files of 0 bytes.
     """
     patterns = [folder]
     if run_dates is not None:
@@ -70,9 +79,9 @@ def read_landing(
     paths = [path for pattern in patterns for path in glob(spark, pattern)]
     if not paths:
         return _identify(no_rows(spark, LISTED_FILE))
-    files = spark.read.text(
-        paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}"
-    )
+    # Spark would list each snapshot's folder in a task of its own.
+    with setting(spark, LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+        files = spark.read.load(paths, "binaryFile", WHOLE_FILE, **CSV_FILES)
     return _identify(_relative_to(files, folder))
 
 
@@ -80,36 +89,40 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_0
     """The uploads in a landing folder as a stream, one for each path that appears."""
     # A rerun of the extraction may replace a file between its listing and its reading.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
-    files = reader.text(
-        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_SUFFIX}"
-    )
+    files = reader.load(folder, "binaryFile", WHOLE_FILE, **CSV_FILES)
     return _identify(_relative_to(files, folder))
 
 
+def _ticker_folder() -> Column:
+    readable = F.regexp_replace(F.substring("symbol", 1, 24), r"\W", "_")
+    return F.concat_ws("-", readable, F.hex("symbol")).alias("ticker")
+
+
 def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    # A file's address is percent-encoded, but a '+' in it is no space.
+    # Only filters on `_metadata` skip files. Its path is percent-encoded, but '+' is no space.
     encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     path = F.url_decode(F.regexp_replace(encoded, r"\A[^:/]+:(//[^/]*)?", ""))
     root = absolute_path(files.sparkSession, folder)
     return files.select(
         F.substr(path, F.lit(len(f"{root}/") + 1)).alias("name"),
-        F.unix_millis("_metadata.file_modification_time").alias("upload_id"),
-        F.col("value").alias("body"),
+        F.unix_millis("modificationTime").alias("upload_id"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
 def _identify(files: DataFrame) -> DataFrame:
-    def part(group: int) -> Column:
-        return F.when(F.rlike("name", F.lit(EXTRACTED_FILE)), F.regexp_extract("name", EXTRACTED_FILE, group))
-
+    is_extracted = F.col("name").rlike(EXTRACTED_FILE)
+    snapshot_folder, run_date, hex_symbol = (
+        F.when(is_extracted, F.regexp_extract("name", EXTRACTED_FILE, group)) for group in (1, 2, 3)
+    )
     # Part files get new names on every run, so an extracted snapshot is known by its folder.
-    name = F.coalesce(F.concat(part(1), F.lit(LANDING_SUFFIX)), "name")
+    name = F.coalesce(F.concat(snapshot_folder, F.lit(LANDING_SUFFIX)), "name")
     key = F.concat(F.lit(LANDING_PREFIX), name)
     return files.select(
         key.alias("object_key"),
         "upload_id",
-        F.coalesce(part(2).try_cast("date"), run_date_of(key)).alias("snapshot_date"),
-        F.unhex(part(3)).cast("string").alias("named_symbol"),
+        F.coalesce(run_date.try_cast("date"), run_date_of(key)).alias("snapshot_date"),
+        F.unhex(hex_symbol).cast("string").alias("named_symbol"),
         "body",
     )
 
@@ -143,16 +156,13 @@ def snapshot_bars(current: DataFrame, status: DataFrame) -> DataFrame:
     return bars.select("symbol", "snapshot_date", "date", *OHLCV)
 
 
-def of_run(uploads: DataFrame, run_date: dt.date | None) -> DataFrame:
-    """The uploads of one run, or all without a `run_date`."""
-    return uploads if run_date is None else uploads.where(F.col("snapshot_date") == run_date)
-
-
 def read_snapshot(
     uploads: DataFrame, run_date: dt.date | None = None, symbols: Iterable[str] | None = None
 ) -> DataFrame:
     """The history of `symbols`, or of all, as of `run_date` or else each one's newest usable run."""
-    current = current_uploads(of_run(uploads, run_date))
+    if run_date is not None:
+        uploads = uploads.where(F.col("snapshot_date") == run_date)
+    current = current_uploads(uploads)
     status = file_status(current)
     if symbols is not None:
         status = status.where(F.col("symbol").isin(list(symbols)))

@@ -53,14 +53,15 @@ def file_status(uploads: DataFrame) -> DataFrame:
     has_header = F.col("has_header")
     n_bad = F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")).otherwise(F.col("n_malformed")))
     reason = F.when(~has_header, "header").when(n_bad > 0, "rows")
-    return per_date.groupBy(*FILE.names, "has_header").agg(
+    per_file = per_date.groupBy(*FILE.names, "has_header").agg(
         F.when(reason.isNull(), OK).otherwise(FAILED).alias("status"),
         reason.alias("reason"),
         F.when(has_header, F.sum("n_rows")).alias("n_rows"),
         F.when(has_header, n_bad).alias("n_bad"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-    ).drop("has_header")
+    )
+    return per_file.drop("has_header")
 
 
 def file_bars(uploads: DataFrame, status: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def flatten_header(uploads: DataFrame) -> DataFrame:
     """Split each body into `lines` and reduce its header to `symbol` and the fields' positions."""
 
     def cells_of_only(first_cell: str) -> Column:
-        found = f"filter(lines, line -> substring_index(line, ',', 1) = '{first_cell}')"
+        found = f"filter(worded, line -> substring_index(line, ',', 1) = '{first_cell}')"
         return F.expr(f"if(array_size({found}) = 1, split({found}[0], ','), NULL)")
 
     fields, ticker = F.col("fields"), F.get("tickers", 1)
@@ -90,6 +91,7 @@ def flatten_header(uploads: DataFrame) -> DataFrame:
         has_header &= F.array_size(F.array_remove(fields, field)) == F.array_size(fields) - 1
     return (
         uploads.withColumn("lines", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"))
+        .withColumn("worded", F.expr("filter(lines, line -> line >= 'A')"))
         .withColumns({"fields": cells_of_only(FIELD_LINE), "tickers": cells_of_only(TICKER_LINE)})
         .withColumns(
             {
@@ -99,7 +101,7 @@ def flatten_header(uploads: DataFrame) -> DataFrame:
                 **{f"at_{name}": F.array_position(fields, name).cast("int") for name in FIELDS},
             }
         )
-        .drop("body", "fields", "tickers")
+        .drop("body", "worded", "fields", "tickers")
     )
 
 

@@ -9,11 +9,15 @@ from pyspark.sql.types import StructType
 from candlemill.operators.cleaning import clean_prices
 from candlemill.schemas import INPUT_TABLES
 
-# Whatever the cluster's defaults: a table is replaced whole, and restarts can tell that it was.
 WRITE_OPTIONS = {
+    # Whatever the cluster's defaults: a table is replaced whole, and restarts can tell that it was.
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # Computed numbers hardly repeat, so dictionaries are built only for the types below.
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size": str(128 * 1024),
 }
+DICTIONARY_TYPES = ("string", "date", "int")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +48,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A few rows of results, such as a model or its scores, as a table of one partition."""
+    """A few rows, such as a model, its scores or a job's arguments, as one partition."""
     if not rows:
         return no_rows(spark, schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -55,5 +59,7 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
     """Make `rows` the table at `path`, and return it as read back."""
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path, mode=mode)
+    repetitive = (name for name, kind in rows.dtypes if kind in DICTIONARY_TYPES)
+    options = {**WRITE_OPTIONS, **{f"parquet.enable.dictionary#{name}": True for name in repetitive}}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -52,8 +52,9 @@ def handle_arrivals(
     def clean(notices: DataFrame) -> None:
         current = current_uploads(uploads_of(list_uploads(), notices))
         with cached(file_status(current)) as status:
-            written = write_trusted(current, status, zone)
-            arrival_outcomes(zone).upsert(_outcomes(notices, status, written))
+            published = write_trusted(current, status, zone)
+            recorded = zone.status.upsert(status)
+        arrival_outcomes(zone).upsert(_outcomes(notices, recorded, published))
 
     return run.start(notices_per_object(events, bucket), clean)
 

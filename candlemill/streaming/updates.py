@@ -14,20 +14,11 @@ from candlemill.operators.indicators import latest_features, usable_features
 from candlemill.operators.lookup import matching
 from candlemill.plans.history import merge_updates
 from candlemill.plans.symbol_forecasts import load_symbol_models
-from candlemill.schemas import (
-    BAR_KEY,
-    BIGINT,
-    DATE,
-    DOUBLE,
-    FEATURE_VALUES,
-    STRING,
-    schema_of,
-)
+from candlemill.schemas import BIGINT, DATE, FEATURE_VALUES, FORECAST, STRING, schema_of
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.streaming.batches import StreamRun
 
 LATEST_INDICATORS = schema_of(schema_of(symbol=STRING, n_bars=BIGINT, date=DATE), FEATURE_VALUES)
-LIVE_FORECASTS = schema_of(BAR_KEY, close=DOUBLE, predicted_close=DOUBLE)
 
 
 def upsert_bars(updates: DataFrame, history: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -49,7 +40,7 @@ def track_latest_indicators(
 
 def live_forecasts(spark: SparkSession, path: str) -> KeyedTable:
     """One row per modelled symbol with the forecast that follows its newest usable bar."""
-    return KeyedTable(spark, path, LIVE_FORECASTS, ("symbol",))
+    return KeyedTable(spark, path, FORECAST, ("symbol",))
 
 
 def serve_next_close(

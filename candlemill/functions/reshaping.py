@@ -1,4 +1,4 @@
-"""Turning columns into rows."""
+"""Generators, which turn one row into several."""
 
 from collections.abc import Iterable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def count_to(count: int) -> Column:
+    """One row for each number from 0 to `count` - 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def stacked(columns: Iterable[str], name: str, value: str) -> Column:
     """One row per column, with the column's `name` and its `value`.
 

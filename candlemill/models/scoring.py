@@ -55,7 +55,7 @@ def score_samples(
 
 
 def prediction_errors(scored: DataFrame, *by: str) -> DataFrame:
-    """The scaled root mean squared error of `score_samples`, and that of repeating the last close."""
+    """The scaled root mean squared errors of `score_samples` and of repeating the last close."""
     return scored.groupBy(*by).agg(
         F.count("*").alias("n"),
         F.expr("sqrt(avg(pow(y_pred - y, 2)))").alias("rmse"),

@@ -78,7 +78,7 @@ def indicators_as_of(
 
 
 def _versions(bars: DataFrame, updates: DataFrame, run_time: dt.timedelta) -> DataFrame:
-    """Each version of a close that a run could see, with the day it is `known_on`, if not always."""
+    """Each version of a close that a run could see, and the day it is `known_on` if not always."""
     day = F.col("published_at").cast("date")
     in_time = F.col("published_at") <= day.cast("timestamp_ntz") + run_time
     dated = clean_prices(updates).withColumn("known_on", F.when(in_time, day).otherwise(day + 1))

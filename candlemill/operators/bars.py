@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.windows import percent_change
 from candlemill.operators.ordering import latest_version
-from candlemill.schemas import OHLCV
+from candlemill.schemas import BIGINT, OHLCV, PRICES, TIMESTAMP, schema_of
 from candlemill.series import DAILY, TRADES, Series
 
 TRADE_COLUMNS = ("trade_id", "symbol", "traded_at", "price", "quantity")
+TRADE_ORDER = schema_of(traded_at=TIMESTAMP, trade_id=BIGINT)
+# The trades that gave a bar its open and its close, which a late trade may yet displace.
+BAR_ENDS = schema_of(first_trade=TRADE_ORDER, last_trade=TRADE_ORDER)
 PERIODS = ("week", "month")
 
 
@@ -26,29 +29,48 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
 
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One bar per symbol and day that has a valid trade."""
-    return _roll_up(trades, F.col("traded_at").cast("date").alias("date"))
+    return combine_bars(as_bars(distinct_trades(trades)), "date").drop(*BAR_ENDS.names)
 
 
 def interval_bars(trades: DataFrame, interval: str = "5 minutes") -> DataFrame:
     """One bar per symbol and `bar_start`, a whole multiple of `interval`, with a valid trade."""
-    bars = _roll_up(trades, F.window("traded_at", interval).alias("bar_start"))
+    period = F.window("traded_at", interval).alias("bar_start")
+    bars = combine_bars(as_bars(distinct_trades(trades)), period).drop(*BAR_ENDS.names)
     return bars.withColumn("bar_start", F.col("bar_start.start"))
 
 
-def _roll_up(trades: DataFrame, period: Column) -> DataFrame:
-    # All six aggregates combine before the shuffle, so a busy symbol burdens no single task.
-    sequence = F.struct(*TRADES.order)
-    return (
-        distinct_trades(trades)
-        .groupBy("symbol", period)
-        .agg(
-            F.min_by("price", sequence).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", sequence).alias("close"),
-            F.sum("quantity").alias("volume"),
-            F.count("*").alias("n_trades"),
-        )
+def trading_day() -> Column:
+    """The `date` to which a trade belongs."""
+    return F.col("traded_at").cast("date").alias("date")
+
+
+def as_bars(trades: DataFrame) -> DataFrame:
+    """Each trade as a bar of its own, for `combine_bars`."""
+    return trades.select(
+        "symbol",
+        "traded_at",
+        trading_day(),
+        *(F.col("price").alias(name) for name in PRICES),
+        F.col("quantity").alias("volume"),
+        F.lit(1).cast("bigint").alias("n_trades"),
+        *(F.struct(*TRADES.order).alias(name) for name in BAR_ENDS.names),
+    )
+
+
+def combine_bars(parts: DataFrame, period: Column | str) -> DataFrame:
+    """Merge bars made of different trades into one per symbol and `period`, in any order.
+
+    Every aggregate combines before the shuffle, so a busy symbol burdens no single task.
+    """
+    return parts.groupBy("symbol", period).agg(
+        F.min_by("open", "first_trade").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_trade").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
     )
 
 

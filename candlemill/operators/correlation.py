@@ -6,7 +6,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.reshaping import stacked
+from candlemill.functions.reshaping import count_to, stacked
 from candlemill.functions.statistics import pearson
 from candlemill.functions.windows import following
 from candlemill.operators.scaling import MIN_RANGE
@@ -31,7 +31,7 @@ def correlate_columns(
     a, b = (F.col("values")[side[pair]] for side in places)
     return (
         rows.select(*series.keys, values.alias("values"))
-        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(left) - 1))))
+        .withColumn("pair", count_to(len(left)))
         .withColumns({"a": F.when(b.isNotNull(), a), "b": F.when(a.isNotNull(), b)})
         .groupBy(*series.keys, pair)
         .agg(

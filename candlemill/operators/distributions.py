@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.reshaping import count_to
 from candlemill.functions.statistics import normal_density, spread
 from candlemill.operators.indicators import with_returns
 from candlemill.series import DAILY, Series
@@ -68,7 +69,7 @@ def histogram(returns: DataFrame, bins: int = HISTOGRAM_BINS, series: Series = D
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
     number = F.col("bin")
-    return counted.withColumn("bin", _count_to(bins)).select(
+    return counted.withColumn("bin", count_to(bins)).select(
         *series.keys,
         number,
         (start + number * width).alias("bin_lo"),
@@ -98,7 +99,7 @@ def density(
         _scott_bandwidth(F.stddev_samp(value).over(whole), n).alias("bandwidth"),
     )
     # The least return visits every point, so that points which no kernel reaches appear too.
-    reached = _spread_over_grid(kernels, points, everywhere=F.col("centre") == F.col("start"))
+    reached = _spread_over_grid(kernels, points, everywhere="centre = start")
     total = F.sum("height")
     return reached.groupBy(*series.keys, "point").agg(
         F.first("x").alias("x"),
@@ -150,27 +151,24 @@ def market_density(returns: DataFrame, points: int = DENSITY_POINTS) -> DataFram
     )
 
 
-def _count_to(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def _scott_bandwidth(deviation: Column, n: Column) -> Column:
     return deviation * F.pow(n, -0.2)
 
 
-def _spread_over_grid(kernels: DataFrame, points: int, everywhere: Column | None = None) -> DataFrame:
+def _spread_over_grid(kernels: DataFrame, points: int, everywhere: str = "false") -> DataFrame:
     """One row for each grid `point` within a kernel's reach, with the kernel's `height` there."""
     centre, start, step, bandwidth = map(F.col, ("centre", "start", "step", "bandwidth"))
-    reach = bandwidth * F.sqrt(-2 * F.log(bandwidth * NEGLIGIBLE_DENSITY))
-    if everywhere is not None:
-        reach = F.when(everywhere, step * points).otherwise(reach)
+    fades_at = bandwidth * F.sqrt(-2 * F.log(bandwidth * NEGLIGIBLE_DENSITY))
+    reach = F.when(F.expr(everywhere), step * points).otherwise(fades_at)
 
-    def point_at(x: Column) -> Column:
-        return F.least(F.greatest(F.rint((x - start) / step), F.lit(0)), F.lit(points - 1)).cast("int")
+    def nearest_point(x: Column) -> Column:
+        steps = F.greatest(F.rint((x - start) / step), F.lit(0))
+        return F.least(steps, F.lit(points - 1)).cast("int")
 
+    reached = F.sequence(nearest_point(centre - reach), nearest_point(centre + reach))
     x = start + F.col("point") * step
     return (
         kernels.where(step > 0)
-        .withColumn("point", F.explode(F.sequence(point_at(centre - reach), point_at(centre + reach))))
+        .withColumn("point", F.explode(reached))
         .withColumns({"x": x, "height": normal_density(x, centre, bandwidth)})
     )

@@ -130,7 +130,7 @@ def usable_features(bars: DataFrame, series: Series = DAILY, keep: Iterable[str]
 
 
 def latest_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """One row per series: its length `n_bars` and the features of its newest bar, nulls included."""
+    """One row per series: its length `n_bars` and its newest bar's features, nulls included."""
     counted = with_features(bars, series).withColumn("n_bars", series_length(series))
     return series_tail(counted, 1, series).select(*series.keys, "n_bars", *series.order, *FEATURES)
 

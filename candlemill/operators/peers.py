@@ -3,7 +3,7 @@
 Every pair is judged on its own common dates, which rules out indexes and sketches: an exact
 answer has to look at all pairs. They are never rows, though. Symbols are hashed into blocks,
 each task multiplies the return matrices of two blocks, and only a few best peers per symbol
-leave it. Tasks have one fixed size; a larger market only adds more of them.
+leave it. Such a tile has a bounded size; a larger market only adds more of them.
 """
 
 import math
@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.reshaping import count_to
 from candlemill.functions.statistics import spread
 from candlemill.operators.distributions import present_returns
 from candlemill.schemas import BIGINT, DOUBLE, STRING, schema_of
 from candlemill.workspace import materialize
 
 CANDIDATES = schema_of(symbol=STRING, peer=STRING, n_days=BIGINT, corr=DOUBLE)
+MAX_TASKS = 100_000
 # A variance below this share of the sum of squares it was taken from has lost too many digits.
 CANCELLATION = 1e-5
 # Correlations that agree to so many decimals tie, whatever the order in which they were summed.
@@ -42,15 +44,16 @@ def peer_correlation(
         .where((F.size("returns") >= min_days) & (F.col("spread") > 0))
         .select("symbol", "returns.day", "returns.log_ret")
     )
-    blocks = max(1, math.ceil(histories.count() / block_symbols))
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(histories.count() / block_symbols), math.isqrt(2 * cores))
     tiles = (
         histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("other", count_to(blocks))
         .withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other"))
     )
     # A tile is little data but much arithmetic, so tiles must not be coalesced by their size.
     candidates = (
-        tiles.repartition(blocks * (blocks + 1), "tile")
+        tiles.repartition(min(blocks * (blocks + 1) // 2, MAX_TASKS), "tile")
         .groupBy("tile")
         .applyInArrow(lambda tile: _best_in_tile(tile, peers, min_days), CANDIDATES)
     )

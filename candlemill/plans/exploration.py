@@ -1,5 +1,7 @@
 """The exploration of landed snapshots: the tables behind every chart, and one summary row each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from candlemill.operators.outliers import iqr_outliers, outlier_count
 from candlemill.plans.training_set import checked_snapshot
 from candlemill.schemas import PRICES
 from candlemill.sources.tables import write_table
-from candlemill.workspace import cached
+from candlemill.workspace import cached, side_by_side
 
 
 def explore(uploads: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +30,8 @@ def explore(uploads: DataFrame, folder: str) -> DataFrame:
             "correlations": correlation_matrix(bars),
             "outliers": iqr_outliers(bars),
         }
-        stored = {name: write_table(rows, f"{folder}/{name}") for name, rows in charts.items()}
+        writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in charts.items())
+        stored = dict(zip(charts, side_by_side(bars.sparkSession, writes), strict=True))
         return write_table(_summary(bars, stored["correlations"]), f"{folder}/summary")
 
 

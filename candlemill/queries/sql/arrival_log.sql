@@ -4,7 +4,8 @@ WITH events AS (
     FROM arrival_events
 ),
 records AS (
-    SELECT event_id, sent_at, generate_subscripts(records, 1) - 1 AS place, unnest(records) AS record
+    SELECT event_id, sent_at, generate_subscripts(records, 1) - 1 AS place,
+        unnest(records) AS record
     FROM events
 )
 SELECT event_id, place::INT AS record_idx, sent_at,

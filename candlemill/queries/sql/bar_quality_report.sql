@@ -12,6 +12,6 @@ WITH report AS (
     GROUP BY ALL
 )
 SELECT *,
-    (SELECT count(DISTINCT date) FROM price_bars WHERE date BETWEEN first_date AND last_date) - n_bars
-        AS n_absent_days
+    (SELECT count(DISTINCT date) FROM price_bars WHERE date BETWEEN first_date AND last_date)
+        - n_bars AS n_absent_days
 FROM report

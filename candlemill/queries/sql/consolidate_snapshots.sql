@@ -3,4 +3,5 @@ SELECT symbol, date, open, high, low, close, volume, snapshot_date,
 FROM $uploaded_bars
 WHERE is_current AND snapshot_date IS NOT NULL
 WINDOW bar AS (PARTITION BY symbol, date)
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY snapshot_date DESC, upload_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY snapshot_date DESC, upload_id DESC)
+    = 1

@@ -1,6 +1,7 @@
 WITH bars AS MATERIALIZED (SELECT symbol AS series, * FROM $latest_snapshot),
 extent AS (
-    SELECT symbol, snapshot_date, count(*) AS n_bars, min(date) AS first_date, max(date) AS last_date,
+    SELECT symbol, snapshot_date, count(*) AS n_bars,
+        min(date) AS first_date, max(date) AS last_date,
         last(volatility ORDER BY date) AS last_volatility
     FROM $log_returns
     GROUP BY ALL

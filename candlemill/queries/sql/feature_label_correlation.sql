@@ -1,6 +1,7 @@
 WITH bars AS $vendor_bars,
 pairs AS (
-    SELECT symbol, features, lead(close) OVER w AS next_close, lead(variation_pct) OVER w AS next_change
+    SELECT symbol, features,
+        lead(close) OVER w AS next_close, lead(variation_pct) OVER w AS next_change
     FROM $usable_rows
     WINDOW w AS (PARTITION BY symbol ORDER BY date)
     QUALIFY next_close IS NOT NULL

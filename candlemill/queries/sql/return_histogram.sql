@@ -6,7 +6,8 @@ ranges AS (
     GROUP BY symbol
 ),
 bins AS (
-    SELECT symbol, bin::INT AS bin, lowest + bin * width AS bin_lo, lowest + (bin + 1) * width AS bin_hi
+    SELECT symbol, bin::INT AS bin,
+        lowest + bin * width AS bin_lo, lowest + (bin + 1) * width AS bin_hi
     FROM ranges, range(50) AS numbers(bin)
 )
 SELECT bins.*, count(log_ret) AS n

@@ -18,7 +18,8 @@ sorted AS (
 files AS MATERIALIZED (
     SELECT upload_id, object_key, is_current, data_lines,
         price_lines[1] AS fields, ticker_lines[1][2] AS symbol,
-        if(regexp_full_match(folder, '\d\d-\d\d-\d{4}'), try_strptime(folder, '%d-%m-%Y')::DATE, NULL) AS snapshot_date,
+        if(regexp_full_match(folder, '\d\d-\d\d-\d{4}'),
+            try_strptime(folder, '%d-%m-%Y')::DATE, NULL) AS snapshot_date,
         coalesce(
             len(price_lines) = 1 AND len(ticker_lines) = 1 AND symbol <> ''
             AND list_sort([f FOR f IN fields IF f IN ('Open', 'High', 'Low', 'Close', 'Volume')])
@@ -41,4 +42,5 @@ SELECT files.*,
     if(has_header, coalesce(bad, 0), NULL) AS n_bad,
     CASE WHEN NOT has_header THEN 'header' WHEN n_bad > 0 THEN 'rows' END AS reason,
     if(reason IS NULL, 200, 500) AS status
-FROM files LEFT JOIN (SELECT upload_id, count(*) AS bad FROM bad_lines GROUP BY ALL) USING (upload_id)
+FROM files
+LEFT JOIN (SELECT upload_id, count(*) AS bad FROM bad_lines GROUP BY ALL) USING (upload_id)

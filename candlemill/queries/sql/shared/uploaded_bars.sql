@@ -9,7 +9,8 @@ SELECT upload_id AS series, upload_id, is_current, object_key, symbol, snapshot_
         AS volume
 FROM (
     SELECT *, [
-        if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(cell AS DOUBLE)),
+        if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+            AND isfinite(try_cast(cell AS DOUBLE)),
             try_cast(cell AS DOUBLE), NULL)
         FOR cell IN cells
     ] AS numbers

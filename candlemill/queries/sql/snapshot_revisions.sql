@@ -5,7 +5,8 @@ WITH snapshots AS MATERIALIZED (
 ),
 steps AS (
     SELECT symbol, snapshot_date,
-        lag(snapshot_date) OVER (PARTITION BY symbol ORDER BY snapshot_date) AS previous_snapshot_date
+        lag(snapshot_date) OVER (PARTITION BY symbol ORDER BY snapshot_date)
+            AS previous_snapshot_date
     FROM (SELECT DISTINCT symbol, snapshot_date FROM snapshots)
     QUALIFY previous_snapshot_date IS NOT NULL
 ),

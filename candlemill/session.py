@@ -18,6 +18,10 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A row of the upload log holds a whole file, so the usual 4,096 rows could fill a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # One feature plan fills the usual cache of 100, and a stream would compile it for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

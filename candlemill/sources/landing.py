@@ -159,7 +159,7 @@ def snapshot_bars(current: DataFrame, status: DataFrame) -> DataFrame:
 def read_snapshot(
     uploads: DataFrame, run_date: dt.date | None = None, symbols: Iterable[str] | None = None
 ) -> DataFrame:
-    """The history of `symbols`, or of all, as of `run_date` or else each one's newest usable run."""
+    """The history of `symbols`, or of all, as of `run_date` or each one's newest usable run."""
     if run_date is not None:
         uploads = uploads.where(F.col("snapshot_date") == run_date)
     current = current_uploads(uploads)

@@ -106,7 +106,7 @@ def flatten_header(uploads: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """One row per line, with its `cells` and `date`. A file without a header keeps one empty row."""
+    """One row per line, with its `cells` and `date`. A file without a header keeps one row."""
     first_cell = F.substring_index("line", ",", 1)
     is_data = (F.col("line") != "") & ~first_cell.isin(FIELD_LINE, TICKER_LINE, INDEX_LINE)
     return (

@@ -60,6 +60,7 @@ def write_table(
 ) -> DataFrame:
     """Make `rows` the table at `path`, and return it as read back."""
     repetitive = (name for name, kind in rows.dtypes if kind in DICTIONARY_TYPES)
-    options = {**WRITE_OPTIONS, **{f"parquet.enable.dictionary#{name}": True for name in repetitive}}
-    rows.write.options(**options).partitionBy(*partition_by).parquet(path, mode=mode)
+    dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
+    writer = rows.write.options(**WRITE_OPTIONS, **dictionaries).partitionBy(*partition_by)
+    writer.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

@@ -1,26 +1,32 @@
 """Jobs on the live trade feed.
 
 A trade may come days late or be repeated at any time, so no watermark could bound a stream's
-state. The jobs keep none: what they must remember lies in Parquet by trading day, and a batch
-reads only the days it touches. Copies are exact and so always fall on the same day.
+state. The jobs keep none: the trades they have seen lie in Parquet by trading day, and a batch
+reads only the ids of the days it touches. Copies are exact and so always fall on the same day.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from candlemill.operators.bars import daily_bars, valid_trades
+from candlemill.operators.bars import (
+    BAR_ENDS,
+    as_bars,
+    combine_bars,
+    distinct_trades,
+    trading_day,
+    valid_trades,
+)
+from candlemill.operators.lookup import matching
 from candlemill.operators.outliers import iqr_fences, outlying_trades
 from candlemill.schemas import BAR_KEY, BAR_VALUES, BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
-from candlemill.series import DAILY
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.paths import glob, is_written
 from candlemill.sources.tables import no_rows, write_table
 from candlemill.streaming.batches import StreamRun
 from candlemill.workspace import cached
 
-DAILY_BARS = schema_of(BAR_KEY, BAR_VALUES, n_trades=BIGINT)
+LIVE_BARS = schema_of(BAR_KEY, BAR_VALUES, BAR_ENDS, n_trades=BIGINT, batch=STRING)
 FENCES = schema_of(symbol=STRING, lower_fence=DOUBLE, upper_fence=DOUBLE)
 ALERTS = schema_of(
     trade_id=BIGINT, symbol=STRING, traded_at=TIMESTAMP, price=DOUBLE, side=STRING, fence=DOUBLE
@@ -28,31 +34,40 @@ ALERTS = schema_of(
 
 
 def live_bars(spark: SparkSession, folder: str) -> KeyedTable:
-    """The daily bars that `maintain_daily_bars` keeps under `folder`."""
-    return KeyedTable(spark, f"{folder}/bars", DAILY_BARS, DAILY.columns)
+    """The daily bars under `folder`, with what `maintain_daily_bars` needs to extend them."""
+    return KeyedTable(spark, f"{folder}/bars", LIVE_BARS, ("date", "symbol"))
+
+
+def read_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily bars under `folder`, in the columns of their batch counterpart."""
+    return live_bars(spark, folder).read().drop("batch", *BAR_ENDS.names)
 
 
 def maintain_daily_bars(trades: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Start or resume rolling trades up into `live_bars`. A late trade revises its day's bar.
+    """Start or resume adding trades to their day's stored bar, each once and however late.
 
-    A batch is archived, and the bars it touches are rebuilt from the archive. A replayed batch
-    only adds copies there, which count once like any others.
+    Bars and seen ids both carry the name of the batch that wrote them. A replayed batch thus
+    finds the same new trades as before, and skips the bars that it has already extended.
     """
-    spark, archive = trades.sparkSession, f"{folder}/trades"
+    bars, seen = live_bars(trades.sparkSession, folder), f"{folder}/seen"
 
-    def roll_up(batch: DataFrame) -> None:
-        _append_by_day(batch, archive)
-        with cached(_dated(batch).select(*DAILY.columns).distinct()) as touched:
-            archived = _dated(_read_days(spark, archive, batch.schema, touched))
-            revised = archived.join(touched, list(DAILY.columns), "left_semi")
-            live_bars(spark, folder).upsert(daily_bars(revised))
+    def extend(batch: DataFrame, name: str) -> None:
+        earlier = [path for path in _day_folders(batch, seen, "/*") if not path.endswith(name)]
+        with cached(_unseen(distinct_trades(batch), earlier)) as new:
+            ids = new.select("trade_id", trading_day(), F.lit(name).alias("batch"))
+            writer = _by_day(ids, "batch").option("partitionOverwriteMode", "dynamic")
+            writer.parquet(seen, mode="overwrite")
+            with cached(combine_bars(as_bars(new), "date")) as parts:
+                _add_parts(bars, parts, name)
 
-    return run.start(valid_trades(trades), roll_up)
+    return run.start_named(valid_trades(trades), extend)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that `alert_on_outliers` has appended under `folder`."""
-    return _read_paths(spark, glob(spark, f"{folder}/alerts"), ALERTS)
+    if not glob(spark, f"{folder}/alerts"):
+        return no_rows(spark, ALERTS)
+    return spark.read.schema(ALERTS).parquet(f"{folder}/alerts").select(ALERTS.names)
 
 
 def alert_on_outliers(
@@ -68,28 +83,33 @@ def alert_on_outliers(
     fences = spark.read.schema(FENCES).parquet(f"{folder}/fences")
 
     def alert(batch: DataFrame) -> None:
-        raised = _read_days(spark, alerts, ALERTS, _dated(batch))
-        _append_by_day(outlying_trades(batch, fences).join(raised, "trade_id", "left_anti"), alerts)
+        new = _unseen(outlying_trades(batch, fences), _day_folders(batch, alerts))
+        _by_day(new.select("*", trading_day())).parquet(alerts, mode="append")
 
     return run.start(valid_trades(trades), alert)
 
 
-def _dated(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("date", F.col("traded_at").cast("date"))
+def _add_parts(bars: KeyedTable, parts: DataFrame, batch: str) -> None:
+    stored = matching(bars.read(), parts.select(*bars.keys))
+    pending = parts.join(stored.where(F.col("batch") == batch), list(bars.keys), "left_anti")
+    extended = combine_bars(pending.unionByName(stored.drop("batch")), "date")
+    bars.upsert(extended.withColumn("batch", F.lit(batch)))
 
 
-def _append_by_day(trades: DataFrame, path: str) -> None:
-    # Rebalancing gives the quiet days one file each and splits the current day across tasks.
-    _dated(trades).hint("rebalance", "date").write.partitionBy("date").parquet(path, mode="append")
+def _day_folders(trades: DataFrame, path: str, below: str = "") -> list[str]:
+    """The folders under `path` for the days of `trades`. No other day's folder is listed."""
+    days = ",".join(str(day) for (day,) in trades.select(trading_day()).distinct().collect())
+    return glob(trades.sparkSession, f"{path}/date={{{days}}}{below}")
 
 
-def _read_days(spark: SparkSession, path: str, schema: StructType, dated: DataFrame) -> DataFrame:
-    """The stored trades of the days in `dated`. No other day's folder is even listed."""
-    days = ",".join(str(day) for (day,) in dated.select("date").distinct().collect())
-    return _read_paths(spark, glob(spark, f"{path}/date={{{days}}}"), schema)
+def _unseen(trades: DataFrame, folders: list[str]) -> DataFrame:
+    if not folders:
+        return trades
+    stored = trades.sparkSession.read.schema(schema_of(trade_id=BIGINT)).parquet(*folders)
+    # Finding the few repeats first lets Spark broadcast a small batch and not shuffle whole days.
+    return trades.join(stored.join(trades, "trade_id", "left_semi"), "trade_id", "left_anti")
 
 
-def _read_paths(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    if not paths:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(*paths).select(schema.names)
+def _by_day(rows: DataFrame, *further: str) -> DataFrameWriter:
+    # Rebalancing gives the quiet days one file each and splits the current day across tasks.
+    return rows.hint("rebalance", "date").write.partitionBy("date", *further)

@@ -1,14 +1,19 @@
-"""Intermediate results, kept where they survive the loss of an executor."""
+"""Running the steps of a job, with intermediate results that survive the loss of an executor."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -53,6 +58,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [each.result() for each in running]
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Use a session setting for the length of a block, unless the user has chosen it already."""

@@ -22,7 +22,8 @@ from tests.support import (
 )
 
 LAST_DAY = "2024-09-30"
-ODD_SYMBOLS = ["", " pad ", "0700", "700", "a,b", 'q"x', "A/B", "%41", "Ç+ =^&", "abc", "ABC", "ABC.SA"]
+LOOKALIKES = ["0700", "700", "abc", "ABC", "ABC.SA"]
+ODD_SYMBOLS = ["", " pad ", "a,b", 'q"x', "A/B", "%41", "Ç+ =^&", *LOOKALIKES]
 HEADER = "Price,Close,High,Low,Open,Volume\nTicker,ODD,ODD,ODD,ODD,ODD\nDate,,,,,\n"
 
 

@@ -27,9 +27,10 @@ def rmse(errors):
 
 def usable_rows(tables, updated=False):
     """Each symbol's finite feature rows in date order, before or after the vendor's updates."""
-    names = ("refresh_feature_table", "merged_bars") if updated else ("feature_table", "vendor_bars")
-    features, bars = (sql_result(name, tables).to_pandas() for name in names)
-    rows = features.merge(bars.dropna(subset=["open", "high", "low"])[["symbol", "date"]])
+    features = sql_result("refresh_feature_table" if updated else "feature_table", tables)
+    bars = sql_result("merged_bars" if updated else "vendor_bars", tables).to_pandas()
+    priced = bars.dropna(subset=["open", "high", "low"])
+    rows = features.to_pandas().merge(priced[["symbol", "date"]])
     rows = rows[np.isfinite(rows[COLUMNS]).all(axis=1)].sort_values("date")
     return dict(list(rows.groupby("symbol")))
 
@@ -51,8 +52,11 @@ class SymbolModel:
 
 
 def symbol_models(tables):
-    sized = ((symbol, rows, (len(rows) - 15) * 4 // 5) for symbol, rows in usable_rows(tables).items())
-    return {symbol: SymbolModel(rows, n_train) for symbol, rows, n_train in sized if n_train >= 30}
+    return {
+        symbol: SymbolModel(rows, n_train)
+        for symbol, rows in usable_rows(tables).items()
+        if (n_train := (len(rows) - 15) * 4 // 5) >= 30
+    }
 
 
 def ridge_test_forecasts(tables):
@@ -60,7 +64,8 @@ def ridge_test_forecasts(tables):
         model.test_labels.assign(predicted_close=model.predict(model.test_inputs))
         for model in symbol_models(tables).values()
     ]
-    return _forecast_table(forecasts).rename_columns({"date": "label_date", "close": "actual_close"})
+    labels = {"date": "label_date", "close": "actual_close"}
+    return _forecast_table(forecasts).rename_columns(labels)
 
 
 def latest_ridge_forecasts(tables, updated=False):

@@ -30,7 +30,8 @@ def test_a_missing_option_is_reported_before_spark_starts(capsys):
 def test_what_is_extracted_can_be_cleaned_explored_and_trained_on(spark, tmp_path):
     deliver(tmp_path, "price_bars", bar_rows("A B", random_walk(200, 1)))
     landing = f"--landing {tmp_path}/landing"
-    run(f"extract --tables {tmp_path} {landing} --symbols 'A B' --run-date 2024-06-28 --until 2024-07-01")
+    days = "--run-date 2024-06-28 --until 2024-07-01"
+    run(f"extract --tables {tmp_path} {landing} --symbols 'A B' {days}")
     run(f"clean {landing} --trusted {tmp_path}/trusted")
     run(f"explore-landing {landing} --out {tmp_path}/report --run-date 2024-06-28")
     run(f"training-set-from-landing {landing} --out {tmp_path}/set --window 5 --train-share 0.5")

@@ -89,7 +89,8 @@ def test_a_peer_that_is_constant_on_the_common_days_is_none(spark):
     rows = bar_rows("STEADY", random_walk(70, 1) + [2.0**i for i in range(70)], end="2024-09-30")
     rows += bar_rows("RECENT", random_walk(65, 2), end="2024-09-30")
     rows += bar_rows("OTHER", random_walk(140, 3), end="2024-09-30")
-    pairs = {frozenset((r.symbol, r.peer)) for r in peer_correlation(bars_of(spark, rows)).collect()}
+    peers = peer_correlation(bars_of(spark, rows)).collect()
+    pairs = {frozenset((row.symbol, row.peer)) for row in peers}
     assert pairs == {frozenset(("STEADY", "OTHER")), frozenset(("RECENT", "OTHER"))}
 
 
@@ -147,13 +148,15 @@ def test_no_t_distribution_fits_better_than_the_one_found(spark, tables):
     }
     fits = exploration.fit_return_tails(spark, tables).collect()
     assert sorted(fit.symbol for fit in fits) == sorted(returns)
-    rng = np.random.default_rng(0)
+    nudges = np.random.default_rng(0).normal(size=(600, 3)) * np.geomspace(1e-4, 2, 600)[:, None]
     for fit in fits:
         values = returns[fit.symbol]
-        assert fit.normal_loglik == approx(loglik(values, values.mean(), values.std(), 1e8), abs=1e-4)
+        z = (values - values.mean()) / values.std()
+        normal = np.mean(-0.5 * z**2 - math.log(values.std() * math.sqrt(math.tau)))
+        assert fit.normal_loglik == approx(normal)
         assert fit.t_loglik == approx(loglik(values, fit.t_location, fit.t_scale, fit.t_dof))
         assert 2 <= fit.t_dof <= 100
-        for shift, stretch, fatten in rng.normal(size=(600, 3)) * np.geomspace(1e-4, 2, 600)[:, None]:
+        for shift, stretch, fatten in nudges:
             dof = np.clip(fit.t_dof * math.exp(3 * fatten), 2, 100)
             other = fit.t_location + shift * fit.t_scale, fit.t_scale * math.exp(stretch), dof
             assert loglik(values, *other) <= fit.t_loglik + 1e-8

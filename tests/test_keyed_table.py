@@ -43,8 +43,9 @@ def test_all_rows_of_a_key_are_replaced_together(stored):
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(stored):
     stored.overwrite(rows(stored, ("a", 1)))
+    failing = rows(stored, ("a", 2)).withColumn("value", F.raise_error("stopped").cast(INT))
     with pytest.raises(Exception, match="stopped"):
-        stored.upsert(rows(stored, ("a", 2)).withColumn("value", F.raise_error("stopped").cast(INT)))
+        stored.upsert(failing)
     assert content(stored) == [("a", 1)]
 
     stored.upsert(rows(stored, ("a", 2)))

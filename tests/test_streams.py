@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from candlemill.operators.indicators import usable_features
 from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
 from candlemill.plans.history import open_history
 from candlemill.plans.symbol_forecasts import train_symbol_models
+from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.landing import logged_uploads
 from candlemill.sources.tables import read_bars, read_feed, read_table
 from candlemill.sources.trusted import TrustedZone
@@ -75,7 +77,23 @@ def play(spark, awkward_tables, tmp_path):
 def test_daily_bars(spark, awkward_tables, play, out, run):
     bars = trades.live_bars(spark, out)
     play("trades", lambda feed: trades.maintain_daily_bars(feed, out, run), stop_at=bars)
-    assert_same_rows(bars.read(), sql_result("daily_bars", awkward_tables))
+    assert_same_rows(trades.read_daily_bars(spark, out), sql_result("daily_bars", awkward_tables))
+
+
+def test_trades_count_once_after_a_late_stop_and_a_lost_checkpoint(spark, awkward_tables, out, run):
+    feed, upsert = read_feed(spark, awkward_tables, "trades", files_per_batch=1), KeyedTable.upsert
+
+    def upsert_then_stop(table, rows):
+        upsert(table, rows)
+        raise OSError("stopped for the test")
+
+    with mock.patch.object(KeyedTable, "upsert", upsert_then_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            trades.maintain_daily_bars(feed, out, run).awaitTermination()
+    for resumed in (run, StreamRun(f"{run.checkpoint}-2")):
+        trades.maintain_daily_bars(feed, out, resumed).awaitTermination()
+        bars = trades.read_daily_bars(spark, out)
+        assert_same_rows(bars, sql_result("daily_bars", awkward_tables))
 
 
 def test_alerts_are_not_repeated_even_if_all_trades_are(spark, awkward_tables, play, out, run):

@@ -40,8 +40,8 @@ def is_decimal(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """The number in `text`; null if there is none or it is too large."""
-    return F.when(is_decimal(text), finite_or_null(text.try_cast("double")))
+    """The number in `text`; null if there is none, and infinite if it is too large."""
+    return F.when(is_decimal(text), text.try_cast("double"))
 
 
 def parse_whole_number(text: Column) -> Column:

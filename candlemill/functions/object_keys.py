@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import parse_day_first_date
+from candlemill.functions.dates import parse_date, parse_day_first_date
 
 # The naming scheme of the zones: landing/<run date>/raw_<symbol without the exchange>.csv
 LANDING_PREFIX = "landing/"
@@ -13,6 +13,8 @@ EXCHANGE_SUFFIX = ".SA"
 LANDING_SUFFIX = ".csv"
 # The replacements, in order, that turn a landing key into its trusted key.
 TRUSTED_RENAMES = (("landing", "trusted"), (".csv", ".parquet"), ("raw_", "clean_"))
+# A file that extraction wrote: its snapshot's folder, with the run date and the symbol in hex.
+EXTRACTED_FILE = r"\A(landing/snapshot_date=([\d-]+)/ticker=\w*-(\p{XDigit}*))/part-[^/]+\z"
 
 
 def landing_key(symbol: Column | str, snapshot_date: Column | str) -> Column:
@@ -38,9 +40,35 @@ def is_landing_csv(key: Column) -> Column:
     return key.startswith(LANDING_PREFIX) & key.endswith(LANDING_SUFFIX)
 
 
+def ticker_folder(symbol: Column | str) -> Column:
+    """A readable folder name that is safe on every file system and shared by no other symbol."""
+    readable = F.regexp_replace(F.substring(symbol, 1, 24), r"\W", "_")
+    return F.concat_ws("-", readable, F.hex(symbol))
+
+
+def extracted_key(symbol: Column | str, snapshot_date: Column | str) -> Column:
+    """The `stable_key` of the snapshot that extraction writes for a symbol and run date."""
+    pattern = f"{LANDING_PREFIX}snapshot_date=%s/ticker=%s{LANDING_SUFFIX}"
+    day = F.date_format(snapshot_date, "yyyy-MM-dd")
+    return F.format_string(pattern, day, ticker_folder(symbol))
+
+
+def stable_key(key: Column) -> Column:
+    """The key that a snapshot keeps across reruns, which give extracted files new names."""
+    return F.regexp_replace(key, EXTRACTED_FILE, f"$1{LANDING_SUFFIX}")
+
+
+def symbol_of(key: Column) -> Column:
+    """The exact symbol in the key of an extracted file; null for any other key."""
+    spelled = F.unhex(F.regexp_extract(key, EXTRACTED_FILE, 3)).cast("string")
+    return F.when(key.rlike(EXTRACTED_FILE), spelled)
+
+
 def run_date_of(key: Column) -> Column:
     """The run date that a key's second segment names, else null."""
-    return parse_day_first_date(F.split_part(key, F.lit("/"), F.lit(2)))
+    extracted_on = F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1)
+    delivered_on = F.split_part(key, F.lit("/"), F.lit(2))
+    return F.coalesce(parse_day_first_date(delivered_on), parse_date(extracted_on))
 
 
 def folder_of(key: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.object_keys import decode_key, folder_of, is_landing_csv
+from candlemill.functions.object_keys import decode_key, folder_of, is_landing_csv, stable_key
 
 DEFAULT_BUCKET = "prices"
 CREATED_EVENT_PREFIX = "ObjectCreated:"
@@ -78,7 +78,7 @@ def notices_per_object(events: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataF
         arrival_records(events, bucket)
         .where("triggers")
         .dropDuplicates(["event_id", "record_idx"])
-        .groupBy("object_key")
+        .groupBy(stable_key(F.col("object_key")).alias("object_key"))
         .agg(
             F.count("*").alias("n_notices"),
             F.min("sent_at").alias("first_sent_at"),
@@ -107,7 +107,7 @@ def reconcile_arrivals(
     """
     uploaded = (
         uploads.where(is_landing_csv(F.col("object_key")))
-        .groupBy("object_key")
+        .groupBy(stable_key(F.col("object_key")).alias("object_key"))
         .agg(F.count("*").alias("n_uploads"), F.max("modified_at").alias("last_upload_at"))
     )
     state = (

@@ -17,8 +17,7 @@ from candlemill.functions.numbers import gain_loss, rsi
 from candlemill.functions.windows import following, lagged
 from candlemill.operators.cleaning import clean_prices
 from candlemill.operators.indicators import price_moves, rsi_averages
-from candlemill.operators.ordering import latest_version
-from candlemill.operators.sequences import numbered
+from candlemill.operators.ordering import latest_version, numbered
 from candlemill.operators.smoothing import ema, smooth
 from candlemill.operators.updates import VERSION
 from candlemill.series import DAILY, Series

@@ -16,11 +16,11 @@ from candlemill.functions.windows import (
     percent_change,
     price_delta,
     rolling_volatility,
+    row_position,
     series_length,
     sma,
 )
 from candlemill.operators.cleaning import drop_incomplete, is_usable
-from candlemill.operators.ordering import series_tail
 from candlemill.operators.smoothing import Average, ema, smooth, wilder_average
 from candlemill.schemas import FEATURES
 from candlemill.series import DAILY, Series
@@ -108,9 +108,9 @@ def with_volatility(
     return with_returns(bars, series).withColumn("volatility", volatility)
 
 
-def with_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
+def with_features(bars: DataFrame, series: Series = DAILY, **alongside: Column) -> DataFrame:
     """Add the 14 model features to every bar, null where they cannot be computed yet."""
-    indicators = with_indicators(bars, series, **_percent_changes(series))
+    indicators = with_indicators(bars, series, **_percent_changes(series), **alongside)
     return indicators.withColumns(calendar_fields(series.order[0])).drop(*RSI_PARTS)
 
 
@@ -131,8 +131,9 @@ def usable_features(bars: DataFrame, series: Series = DAILY, keep: Iterable[str]
 
 def latest_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """One row per series: its length `n_bars` and its newest bar's features, nulls included."""
-    counted = with_features(bars, series).withColumn("n_bars", series_length(series))
-    return series_tail(counted, 1, series).select(*series.keys, "n_bars", *series.order, *FEATURES)
+    rows = with_features(bars, series, position=row_position(series), n_bars=series_length(series))
+    newest = rows.where(F.col("position") == F.col("n_bars") - 1)
+    return newest.select(*series.keys, "n_bars", *series.order, *FEATURES)
 
 
 def _simple_averages(column: str, spans: Iterable[int], series: Series) -> dict[str, Column]:

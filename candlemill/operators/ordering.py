@@ -1,7 +1,7 @@
-"""The first and last rows of series and groups.
+"""Rows by their place in a series or group.
 
-Each is a filter on a row number, which Spark applies before the shuffle as well as after it.
-So a task sends on only a few rows of a group, however large the group is.
+Heads and tails are filters on a row number, which Spark applies before the shuffle as well as
+after it. So a task sends on only a few rows of a group, however large the group is.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import calendar_fields
-from candlemill.functions.windows import row_position
+from candlemill.functions.windows import row_position, series_length
 from candlemill.series import DAILY, Series
 
 
+def numbered(rows: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Add each row's `position` from 0 and the length of its series, `n_rows`."""
+    return rows.withColumns({"position": row_position(series), "n_rows": series_length(series)})
+
+
 def series_head(rows: DataFrame, count: int, series: Series = DAILY) -> DataFrame:
     """The `count` oldest rows of each series, with their `position` from 0."""
     ranked = rows.withColumn("position", F.row_number().over(series.ordered))

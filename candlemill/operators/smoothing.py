@@ -76,25 +76,24 @@ def smooth(
     earlier = series.whole.orderBy("_block").rangeBetween(_oldest_block(averages, block_rows), -1)
 
     ages = {f"_age_{column}": _age(column, series) for column in _with_gaps(averages)}
-    products, sums = {}, {}
+    products, sums, smoothed = {}, {}, {}
     for name, average in averages.items():
         keep, add = _step(average)
-        products[f"_kept_{name}"] = F.product(F.expr(keep)).over(in_block)
-        sums[f"_sum_{name}"] = F.expr(f"sum({add} / `_kept_{name}`)").over(in_block)
-    is_block_end = F.expr(f"(_position + 1) % {block_rows} = 0")
-    block_ends = F.collect_list(F.when(is_block_end, F.struct(*products, *sums)))
-    # As plain columns, the folds would be copied into every later filter that mentions one.
-    smoothed = f"inline(array(struct({', '.join(map(_smoothed, averages))})))"
+        kept, total = f"_kept_{name}", f"_sum_{name}"
+        products[kept] = F.product(F.expr(keep)).over(in_block)
+        sums[total] = F.expr(f"sum({add} / `{kept}`)").over(in_block)
+        entering = F.expr(f"first(if(_offset = 0, {_fold(kept, total)}, NULL))").over(in_block)
+        smoothed[name] = F.coalesce(entering + F.zeroifnull(total), total) * F.col(kept)
+    block_end = F.when(F.col("_offset") == block_rows - 1, F.struct(*products, *sums))
 
     return (
         rows.withColumns({**(alongside or {}), "_position": row_position(series), **ages})
-        .withColumn("_block", F.expr(f"_position div {block_rows}"))
+        .selectExpr("*", f"_position div {block_rows} _block", f"_position % {block_rows} _offset")
         .withColumns(products)
         .withColumns(sums)
-        .withColumn("_earlier", block_ends.over(earlier))
-        .drop(*averages)
-        .selectExpr("*", smoothed)
-        .drop("_position", "_block", "_earlier", *ages, *products, *sums)
+        .withColumn("_earlier", F.collect_list(block_end).over(earlier))
+        .withColumns(smoothed)
+        .drop("_position", "_block", "_offset", "_earlier", *ages, *products, *sums)
     )
 
 
@@ -129,9 +128,7 @@ def _step(average: Average) -> tuple[str, str]:
     )
 
 
-def _smoothed(name: str) -> str:
-    """SQL for the average on a row: the earlier blocks folded up, then its own block so far."""
-    kept, total = f"`_kept_{name}`", f"`_sum_{name}`"
-    fold = f"(y, block) -> block.{kept} * coalesce(y + block.{total}, y, block.{total})"
-    entering = f"aggregate(_earlier, double(NULL), {fold})"
-    return f"{kept} * coalesce({entering} + coalesce({total}, 0D), {total}) AS `{name}`"
+def _fold(kept: str, total: str) -> str:
+    """SQL for the average that the earlier blocks hand on; null before the first value."""
+    step = f"block.`{kept}` * coalesce(y + block.`{total}`, y, block.`{total}`)"
+    return f"aggregate(_earlier, double(NULL), (y, block) -> {step})"

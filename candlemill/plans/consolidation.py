@@ -56,8 +56,8 @@ def consolidate_snapshots(uploads: DataFrame, history: SnapshotHistory) -> None:
         history.merges.upsert(status.withColumn("merged", F.lit(False)))
         with cached(file_bars(current, usable_files(status)).select(SNAPSHOT_BARS.names)) as bars:
             history.snapshots.replace(status, bars)
-            tainted = log.join(status, "object_key", "left_semi").select("symbol").dropna()
-            _update_symbols(history, bars, usable_files(status).select("symbol"), tainted)
+            redone = log.join(status, "object_key", "left_semi")
+            _update_symbols(history, bars, _symbols(usable_files(status)), _symbols(redone))
         history.merges.upsert(status.withColumn("merged", F.lit(True)))
 
 
@@ -68,9 +68,14 @@ def _unmerged(uploads: DataFrame, log: DataFrame) -> DataFrame:
     return uploads_of(uploads, offered.join(logged, "object_key", "left").where(is_due))
 
 
+def _symbols(files: DataFrame) -> DataFrame:
+    return files.select("symbol").dropna().distinct()
+
+
 def _update_symbols(
     history: SnapshotHistory, new_bars: DataFrame, touched: DataFrame, tainted: DataFrame
 ) -> None:
+    """In one commit, add the new bars to the `touched` symbols and rebuild the `tainted` ones."""
     stored = matching(history.bars.read(), touched)
     extended = stored.unionByName(as_sightings(new_bars)).join(tainted, "symbol", "left_anti")
     rebuilt = as_sightings(matching(history.snapshots.read(), tainted))

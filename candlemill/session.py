@@ -2,11 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # One feature plan fills the usual cache of 100, and a stream would compile it for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,10 +26,6 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A row of the upload log holds a whole file, so the usual 4,096 rows could fill a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # One feature plan fills the usual cache of 100, and a stream would compile it for each batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -32,13 +34,15 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. `settings` and `spark-submit --conf` win over the defaults.
+    """Start or join a session. `settings` always win, and the cluster's own win over `DEFAULTS`.
 
-    No result depends on these defaults: every job also runs in a session made elsewhere.
+    No result depends on any of them: every job also runs in a session made elsewhere.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    submitted = SparkConf()
-    defaults = {key: value for key, value in DEFAULTS.items() if not submitted.contains(key)}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

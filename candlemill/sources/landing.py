@@ -12,7 +12,7 @@ exchange never overwrite each other, and every file system can hold the name.
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import (
@@ -21,6 +21,9 @@ from candlemill.functions.object_keys import (
     folder_of,
     is_landing_csv,
     run_date_of,
+    stable_key,
+    symbol_of,
+    ticker_folder,
 )
 from candlemill.functions.windows import row_position
 from candlemill.operators.lookup import matching
@@ -34,10 +37,9 @@ from candlemill.sources.tables import no_rows
 from candlemill.workspace import setting
 
 SNAPSHOT_FOLDER = ("snapshot_date", "ticker")
-EXTRACTED_FILE = r"\A(snapshot_date=([\d-]+)/ticker=\w*-(\p{XDigit}*))/[^/]+\z"
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LANDING_SUFFIX}"}
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-LISTED_FILE = schema_of(name=STRING, upload_id=BIGINT, body=STRING)
+LISTED_FILE = schema_of(object_key=STRING, upload_id=BIGINT, body=STRING)
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -46,9 +48,10 @@ def write_landing(snapshots: DataFrame, folder: str) -> None:
 
     Files are staged out of sight and moved into place whole.
     """
+    ticker = ticker_folder("symbol").alias("ticker")
     (
         snapshots.withColumn("position", row_position(Series(("snapshot_date", "symbol"))))
-        .select("snapshot_date", _ticker_folder(), F.inline(csv_rows(F.col("position") == 0)))
+        .select("snapshot_date", ticker, F.inline(csv_rows(F.col("position") == 0)))
         .sortWithinPartitions(*SNAPSHOT_FOLDER, "line_order", FIELD_LINE)
         .drop("line_order")
         .write.partitionBy(*SNAPSHOT_FOLDER)
@@ -58,13 +61,6 @@ def write_landing(snapshots: DataFrame, folder: str) -> None:
     )
 
 
-def extracted_key() -> Column:
-    """The `object_key` under which the snapshot of a `symbol` and `snapshot_date` is read back."""
-    pattern = f"{LANDING_PREFIX}snapshot_date=%s/ticker=%s{LANDING_SUFFIX}"
-    key = F.format_string(pattern, F.col("snapshot_date").cast("string"), _ticker_folder())
-    return key.alias("object_key")
-
-
 def read_landing(
     spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None
 ) -> DataFrame:
@@ -78,11 +74,11 @@ def read_landing(
         patterns = [f"{folder}/{{{day:%d-%m-%Y},snapshot_date={day}}}" for day in run_dates]
     paths = [path for pattern in patterns for path in glob(spark, pattern)]
     if not paths:
-        return _identify(no_rows(spark, LISTED_FILE))
+        return logged_uploads(no_rows(spark, LISTED_FILE))
     # Spark would list each snapshot's folder in a task of its own.
     with setting(spark, LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
         files = spark.read.load(paths, "binaryFile", WHOLE_FILE, **CSV_FILES)
-    return _identify(_relative_to(files, folder))
+    return logged_uploads(_as_log(files, folder))
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -90,51 +86,17 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_0
     # A rerun of the extraction may replace a file between its listing and its reading.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
     files = reader.load(folder, "binaryFile", WHOLE_FILE, **CSV_FILES)
-    return _identify(_relative_to(files, folder))
-
-
-def _ticker_folder() -> Column:
-    readable = F.regexp_replace(F.substring("symbol", 1, 24), r"\W", "_")
-    return F.concat_ws("-", readable, F.hex("symbol")).alias("ticker")
-
-
-def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    # Only filters on `_metadata` skip files. Its path is percent-encoded, but '+' is no space.
-    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(F.regexp_replace(encoded, r"\A[^:/]+:(//[^/]*)?", ""))
-    root = absolute_path(files.sparkSession, folder)
-    return files.select(
-        F.substr(path, F.lit(len(f"{root}/") + 1)).alias("name"),
-        F.unix_millis("modificationTime").alias("upload_id"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def _identify(files: DataFrame) -> DataFrame:
-    is_extracted = F.col("name").rlike(EXTRACTED_FILE)
-    snapshot_folder, run_date, hex_symbol = (
-        F.when(is_extracted, F.regexp_extract("name", EXTRACTED_FILE, group)) for group in (1, 2, 3)
-    )
-    # Part files get new names on every run, so an extracted snapshot is known by its folder.
-    name = F.coalesce(F.concat(snapshot_folder, F.lit(LANDING_SUFFIX)), "name")
-    key = F.concat(F.lit(LANDING_PREFIX), name)
-    return files.select(
-        key.alias("object_key"),
-        "upload_id",
-        F.coalesce(run_date.try_cast("date"), run_date_of(key)).alias("snapshot_date"),
-        F.unhex(hex_symbol).cast("string").alias("named_symbol"),
-        "body",
-    )
+    return logged_uploads(_as_log(files, folder))
 
 
 def logged_uploads(log: DataFrame) -> DataFrame:
     """The landing uploads in a table or stream that records every object put into the bucket."""
     key = F.col("object_key")
     return log.where(is_landing_csv(key)).select(
-        key,
+        stable_key(key).alias("object_key"),
         "upload_id",
         run_date_of(key).alias("snapshot_date"),
-        F.lit(None).cast("string").alias("named_symbol"),
+        symbol_of(key).alias("named_symbol"),
         "body",
     )
 
@@ -150,6 +112,14 @@ def uploads_of(uploads: DataFrame, keys: DataFrame) -> DataFrame:
     return matching(uploads, keys.select(key), prune_by=[key, folder_of(key)])
 
 
+def fetch_landed(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
+    """The files of a landing folder with an `object_key` in `keys`, listing only their runs."""
+    runs = keys.select(run_date_of(F.col("object_key"))).distinct()
+    run_dates = [day for (day,) in runs.collect()]
+    listed = read_landing(spark, folder, None if None in run_dates else run_dates)
+    return uploads_of(listed, keys)
+
+
 def snapshot_bars(current: DataFrame, status: DataFrame) -> DataFrame:
     """The bars of each symbol's newest usable file. Bars of different files are never mixed."""
     bars = file_bars(current, latest_files(status))
@@ -167,3 +137,15 @@ def read_snapshot(
     if symbols is not None:
         status = status.where(F.col("symbol").isin(list(symbols)))
     return snapshot_bars(current, status)
+
+
+def _as_log(files: DataFrame, folder: str) -> DataFrame:
+    # Only filters on `_metadata` skip files. Its path is percent-encoded, but '+' is no space.
+    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(F.regexp_replace(encoded, r"\A[^:/]+:(//[^/]*)?", ""))
+    name = F.substr(path, F.lit(len(f"{absolute_path(files.sparkSession, folder)}/") + 1))
+    return files.select(
+        F.concat(F.lit(LANDING_PREFIX), name).alias("object_key"),
+        F.unix_millis("modificationTime").alias("upload_id"),
+        F.col("content").cast("string").alias("body"),
+    )

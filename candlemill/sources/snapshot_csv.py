@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import parse_date
 from candlemill.functions.numbers import is_decimal, parse_double, parse_whole_number
+from candlemill.operators.cleaning import clean_prices
 from candlemill.schemas import BAR_VALUES, BIGINT, DATE, DOUBLE, FAILED, INT, OK, STRING, schema_of
 
 # The first cells of the three header lines, and the fields in the order they are written.
@@ -69,13 +70,12 @@ def file_bars(uploads: DataFrame, status: DataFrame) -> DataFrame:
 
     `uploads` holds one upload per key. Files that `status` leaves out are not parsed.
     """
-    valid = uploads.select("object_key", "named_symbol", "body").join(
-        status.where(F.col("status") == OK), "object_key"
-    )
+    verdicts = status.where(F.col("status") == OK).drop("upload_id", "snapshot_date")
+    lines = _lines(flatten_header(uploads.join(verdicts, "object_key"))).where("is_data")
     values = (
         PARSERS[field.dataType](_cell(field.name.title())).alias(field.name) for field in BAR_VALUES
     )
-    return _lines(flatten_header(valid)).where("is_data").select(*status.columns, "date", *values)
+    return clean_prices(lines.select(*status.columns, "date", *values))
 
 
 def flatten_header(uploads: DataFrame) -> DataFrame:

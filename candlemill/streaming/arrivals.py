@@ -12,7 +12,7 @@ from candlemill.operators.lookup import matching
 from candlemill.plans.cleaning import write_trusted
 from candlemill.schemas import BIGINT, FAILED, INT, OK, STRING, TIMESTAMP, schema_of
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.landing import current_uploads, uploads_of
+from candlemill.sources.landing import current_uploads
 from candlemill.sources.snapshot_csv import file_status
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming.batches import StreamRun
@@ -38,19 +38,19 @@ def arrival_outcomes(zone: TrustedZone) -> KeyedTable:
 
 def handle_arrivals(
     events: DataFrame,
-    list_uploads: Callable[[], DataFrame],
+    fetch: Callable[[DataFrame], DataFrame],
     zone: TrustedZone,
     run: StreamRun,
     bucket: str = DEFAULT_BUCKET,
 ) -> StreamingQuery:
     """Start or resume cleaning every object that a notification names.
 
-    `list_uploads` is called for each batch and gives the landing zone as it is then. An
-    unreadable event, a missing object or a bad file holds up no other.
+    `fetch` gives the uploads of a batch's keys, like `uploads_of` a table or `fetch_landed` from
+    a folder. An unreadable event, a missing object or a bad file holds up no other.
     """
 
     def clean(notices: DataFrame) -> None:
-        current = current_uploads(uploads_of(list_uploads(), notices))
+        current = current_uploads(fetch(notices))
         with cached(file_status(current)) as status:
             published = write_trusted(current, status, zone)
             recorded = zone.status.upsert(status)

@@ -1,6 +1,7 @@
 """Streams give the batch result however their rows are delivered, and wherever they are stopped."""
 
 import random
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -12,7 +13,7 @@ from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
 from candlemill.plans.history import open_history
 from candlemill.plans.symbol_forecasts import train_symbol_models
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.landing import logged_uploads
+from candlemill.sources.landing import fetch_landed, logged_uploads, uploads_of
 from candlemill.sources.tables import read_bars, read_feed, read_table
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming import arrivals, landing, trades, updates
@@ -25,6 +26,7 @@ from tests.support import (
     csv_body,
     day,
     deliver,
+    event_row,
     put_file,
     random_walk,
     sql_result,
@@ -140,7 +142,7 @@ def test_notified_cleaning(spark, awkward_tables, play, out, run):
     outcomes = arrivals.arrival_outcomes(zone)
     play(
         "arrival_events",
-        lambda feed: arrivals.handle_arrivals(feed, lambda: uploads, zone, run),
+        lambda feed: arrivals.handle_arrivals(feed, partial(uploads_of, uploads), zone, run),
         stop_at=outcomes,
     )
     expected = sql_result("arrivals_to_trusted", awkward_tables)
@@ -148,6 +150,21 @@ def test_notified_cleaning(spark, awkward_tables, play, out, run):
     assert zone.features.read().count() == sum(expected["n_feature_rows"].drop_null().to_pylist())
 
 
+def test_notified_cleaning_from_a_folder_of_both_layouts(spark, tmp_path, out, run):
+    folder, walk, zone = tmp_path / "landing", random_walk(40, 1), TrustedZone(spark, out)
+    put_file(folder / "01-07-2024/raw_A B.csv", csv_body("A B", walk))
+    wanted = scheduled_snapshots(spark, ["C,D"], [day("2024-07-02")])
+    land_snapshots(wanted, bars_of(spark, bar_rows("C,D", walk)), str(folder))
+    keys = [str(file.relative_to(tmp_path)) for file in folder.rglob("*.csv")]
+    put_file(folder / "01-07-2024/raw_UNANNOUNCED.csv", csv_body("UNANNOUNCED", walk))
+
+    deliver(tmp_path, "arrival_events", [event_row(1, *keys)])
+    events = read_feed(spark, str(tmp_path), "arrival_events")
+    fetch = partial(fetch_landed, spark, str(folder))
+    arrivals.handle_arrivals(events, fetch, zone, run).awaitTermination()
+    assert dict(zone.features.read().groupBy("symbol").count().collect()) == {"A B": 11, "C,D": 11}
+
+
 def test_only_a_newer_valid_upload_replaces_features(spark, tmp_path, out, run):
     zone, walk = TrustedZone(spark, out), random_walk(40, 1)
 

@@ -20,7 +20,7 @@ OPTIONS = {
     "trusted": {"help": "folder of the trusted zone"},
     "history": {"help": "folder of the stored bar history, created from price_bars if absent"},
     "model": {"help": "folder of the stored model"},
-    "out": {"help": "folder for the result"},
+    "out": {"help": "folder under which the results are stored"},
     "run_date": {"help": "the day of the run", **DAY},
     "until": {"help": "also run every later weekday up to this one", **DAY},
     "symbols": {"help": "the symbols to extract, else those in extract_requests", "nargs": "+"},

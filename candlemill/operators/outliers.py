@@ -103,7 +103,11 @@ def _trim(values: np.ndarray) -> tuple[int, int, float, float, float | None]:
 
 
 def outlying_trades(trades: DataFrame, fences: DataFrame) -> DataFrame:
-    """Each valid trade priced outside its symbol's fences, once, with the `fence` it crossed."""
+    """Each valid trade priced outside its symbol's fences, once, with the `fence` it crossed.
+
+    No later step needs a symbol's trades together, which leaves Spark free to split a busy
+    symbol across tasks if the fences are too many to broadcast.
+    """
     fence = F.when(F.col("side") == "low", F.col("lower_fence")).otherwise(F.col("upper_fence"))
     return (
         valid_trades(trades)
@@ -111,7 +115,7 @@ def outlying_trades(trades: DataFrame, fences: DataFrame) -> DataFrame:
         .withColumn("side", fence_side("price"))
         .where(F.isnotnull("side"))
         .select("trade_id", "symbol", "traded_at", "price", "side", fence.alias("fence"))
-        .distinct()
+        .dropDuplicates(["trade_id"])
     )
 
 

@@ -3,8 +3,8 @@
 Every row updates an average as `y = keep * y + add`. With `K` the running product of `keep`,
 that unrolls to `y = K * sum(add / K)`: two running aggregates. `K` would underflow on a long
 series, so it restarts in blocks of about a thousand rows, and each row then adds what the
-earlier blocks hand on. The result equals the row-by-row recursion up to rounding, and the rows
-stay partitioned by series for whatever comes next.
+earlier blocks hand on. For values up to 1e80 the result equals the row-by-row recursion but for
+rounding, and the rows stay partitioned by series for whatever comes next.
 """
 
 import math
@@ -82,6 +82,7 @@ def smooth(
         kept, total = f"_kept_{name}", f"_sum_{name}"
         products[kept] = F.product(F.expr(keep)).over(in_block)
         sums[total] = F.expr(f"sum({add} / `{kept}`)").over(in_block)
+        # Only a block's first row folds the earlier blocks; the others take its result.
         entering = F.expr(f"first(if(_offset = 0, {_fold(kept, total)}, NULL))").over(in_block)
         smoothed[name] = F.coalesce(entering + F.zeroifnull(total), total) * F.col(kept)
     block_end = F.when(F.col("_offset") == block_rows - 1, F.struct(*products, *sums))

@@ -64,8 +64,10 @@ def consolidate_snapshots(uploads: DataFrame, history: SnapshotHistory) -> None:
 def _unmerged(uploads: DataFrame, log: DataFrame) -> DataFrame:
     offered = uploads.groupBy("object_key").agg(F.max("upload_id").alias("upload_id"))
     logged = log.groupBy("object_key").agg(F.max(F.struct("upload_id", "merged")).alias("last"))
-    is_due = F.isnull("last") | (F.struct("upload_id", F.lit(True).alias("merged")) > F.col("last"))
-    return uploads_of(uploads, offered.join(logged, "object_key", "left").where(is_due))
+    is_newer = F.isnull("last") | (F.col("upload_id") > F.col("last.upload_id"))
+    was_stopped = (F.col("upload_id") == F.col("last.upload_id")) & ~F.col("last.merged")
+    due = offered.join(logged, "object_key", "left").where(is_newer | was_stopped)
+    return uploads_of(uploads, due)
 
 
 def _symbols(files: DataFrame) -> DataFrame:

@@ -11,6 +11,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(path) or []]
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The names of a folder's entries, the name of a file, or nothing if there is neither."""
+    path, file_system = _locate(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end."""
     return bool(glob(spark, f"{folder}/{SUCCESS_MARKER}"))

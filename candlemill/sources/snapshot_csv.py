@@ -8,8 +8,8 @@
 Header lines are known by their first cell and fields by their name, so the order of neither
 matters. Commas separate cells, without quoting or trimming.
 
-The input is a table of uploads: `object_key`, `upload_id`, `snapshot_date`, `named_symbol` and
-the file's text as `body`.
+The input is a table of uploads: `object_key`, `upload_id`, `snapshot_date`, the file's text as
+`body`, and `named_symbol`, which overrides the ticker line if the key spells the symbol out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -91,6 +91,7 @@ def flatten_header(uploads: DataFrame) -> DataFrame:
         has_header &= F.array_size(F.array_remove(fields, field)) == F.array_size(fields) - 1
     return (
         uploads.withColumn("lines", F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n"))
+        # Dates sort before letters, so this cheaply leaves the few lines that may be headers.
         .withColumn("worded", F.expr("filter(lines, line -> line >= 'A')"))
         .withColumns({"fields": cells_of_only(FIELD_LINE), "tickers": cells_of_only(TICKER_LINE)})
         .withColumns(

@@ -8,8 +8,11 @@ from pyspark.sql.types import StructType
 
 from candlemill.operators.cleaning import clean_prices
 from candlemill.schemas import INPUT_TABLES
+from candlemill.sources.paths import SUCCESS_MARKER, names_in
 
+FILE_PREFIX = "candlemill"
 WRITE_OPTIONS = {
+    "mapreduce.output.basename": FILE_PREFIX,
     # Whatever the cluster's defaults: a table is replaced whole, and restarts can tell that it was.
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -18,6 +21,7 @@ WRITE_OPTIONS = {
     "parquet.page.size": str(128 * 1024),
 }
 DICTIONARY_TYPES = ("string", "date", "int")
+SPARK_BOOKKEEPING = (SUCCESS_MARKER, "_temporary")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,9 +62,22 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
-    """Make `rows` the table at `path`, and return it as read back."""
+    """Make `rows` the table at `path`, and return it as read back.
+
+    Only a table that this function wrote is ever replaced. Anything else at `path` is an error.
+    """
+    _refuse_foreign_files(rows.sparkSession, path, partition_by)
     repetitive = (name for name, kind in rows.dtypes if kind in DICTIONARY_TYPES)
     dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
     writer = rows.write.options(**WRITE_OPTIONS, **dictionaries).partitionBy(*partition_by)
     writer.parquet(path, mode=mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    own = f"{partition_by[0]}=" if partition_by else f"{FILE_PREFIX}-"
+    for name in names_in(spark, path):
+        if not name.startswith((own, *SPARK_BOOKKEEPING)):
+            raise FileExistsError(f"not replacing {path}: candlemill did not write {name}")
+        if partition_by and name.startswith(own):
+            _refuse_foreign_files(spark, f"{path}/{name}", partition_by[1:])

@@ -1,10 +1,14 @@
 """The linear models against brute force, and the forecaster on held-out samples."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pytest import approx
 
-from candlemill.models.market import window_length_search
+from candlemill.models.market import StepRegression, window_length_search
 from candlemill.models.totals import PIECE_LENGTH, sum_over_tasks
 from candlemill.operators.indicators import usable_features
 from candlemill.operators.scaling import scale_features
@@ -31,6 +35,12 @@ def test_arrays_add_up_across_tasks(spark):
     np.testing.assert_allclose(totals["ramp"], 100 * np.arange(length))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['candlemill'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(StepRegression.predict)
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_test_forecasts_of_the_symbol_models(spark, tables):
     expected = brute_force.ridge_test_forecasts(tables)
     assert_same_rows(forecasting.ridge_forecast(spark, tables), expected, 1e-7)

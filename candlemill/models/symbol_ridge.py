@@ -26,7 +26,10 @@ COEFFICIENTS = schema_of(symbol=STRING, n_train=BIGINT, coefficients=DOUBLES)
 def fit_symbol_models(
     scaled: DataFrame, sampling: Sampling = DEFAULT_SAMPLING, penalty: float = DEFAULT_PENALTY
 ) -> DataFrame:
-    """The intercept and 14 weights of each symbol that has enough train samples."""
+    """The intercept and 14 weights of each symbol that has enough train samples.
+
+    A symbol's samples, one per day at most and 240 KB for ten years, are solved in one task.
+    """
 
     @F.pandas_udf(DOUBLES)
     def fit(samples: pd.Series) -> pd.Series:

@@ -34,7 +34,7 @@ def fit_return_tails(
     """The mean log density of each series' returns under the best normal and the best t.
 
     Series in which one value makes up half of the returns or more are left out: their best t
-    collapses onto that value.
+    collapses onto that value. A fit iterates in one task, on one return per bar at most.
     """
 
     @F.pandas_udf(TAIL_FIT)

@@ -24,10 +24,15 @@ def is_complete(columns: Iterable[str] = FEATURES) -> Column:
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def flag_priced(bars: DataFrame) -> DataFrame:
+    """Reduce the open, high and low to all that models ask of them: `has_prices`."""
+    return bars.withColumn("has_prices", is_complete(OTHER_PRICES)).drop(*OTHER_PRICES)
+
+
 def is_usable() -> Column:
-    """Whether a model can learn from the row: its features and all its prices are finite."""
-    finite = (f"abs(double({name})) < double('inf')" for name in FEATURES + OTHER_PRICES)
-    return F.expr(" AND ".join(finite))
+    """Whether a model can learn from the row: its bar `has_prices` and its features are finite."""
+    finite = (f"abs(double({name})) < double('inf')" for name in FEATURES)
+    return F.expr(" AND ".join(["has_prices", *finite]))
 
 
 def drop_incomplete(rows: DataFrame, columns: Iterable[str] = FEATURES) -> DataFrame:

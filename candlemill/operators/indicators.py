@@ -20,7 +20,7 @@ from candlemill.functions.windows import (
     series_length,
     sma,
 )
-from candlemill.operators.cleaning import drop_incomplete, is_usable
+from candlemill.operators.cleaning import drop_incomplete, flag_priced, is_usable
 from candlemill.operators.smoothing import Average, ema, smooth, wilder_average
 from candlemill.schemas import FEATURES
 from candlemill.series import DAILY, Series
@@ -126,7 +126,8 @@ def feature_table(bars: DataFrame, series: Series = DAILY, keep: Iterable[str] =
 
 def usable_features(bars: DataFrame, series: Series = DAILY, keep: Iterable[str] = ()) -> DataFrame:
     """The feature rows fit for a model: all finite, and from a bar with all four prices."""
-    return select_features(with_features(bars, series).where(is_usable()), series, keep)
+    usable = with_features(flag_priced(bars), series).where(is_usable())
+    return select_features(usable, series, keep)
 
 
 def latest_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:

@@ -54,8 +54,8 @@ def outlier_count(rows: DataFrame, column: str = "close", series: Series = DAILY
 def iqr_outliers(rows: DataFrame, column: str = "close", series: Series = DAILY) -> DataFrame:
     """The rows strictly outside their series' fences, with their `position` and `side`."""
     fenced = with_fences(rows.withColumn("position", row_position(series)), column, series)
-    judged = fenced.select(*series.columns, "position", column, fence_side(column).alias("side"))
-    return judged.where(F.isnotnull("side"))
+    sided = fenced.select(*series.columns, "position", column, fence_side(column).alias("side"))
+    return sided.where(F.isnotnull("side"))
 
 
 def one_day_spikes(bars: DataFrame, series: Series = DAILY) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each symbol's most closely correlated peers, found exactly.
 
-Every pair is judged on its own common dates, which rules out indexes and sketches: an exact
+Every pair is compared on its own common dates, which rules out indexes and sketches: an exact
 answer has to look at all pairs. They are never rows, though. Symbols are hashed into blocks,
 each task multiplies the return matrices of two blocks, and only a few best peers per symbol
 leave it. Such a tile has a bounded size; a larger market only adds more of them.
@@ -87,11 +87,14 @@ def _best_in_tile(tile: pa.Table, peers: int, min_days: int) -> pa.Table:
 
 
 def _return_matrix(tile: pa.Table) -> np.ndarray:
-    """Symbols by days, NaN where there is no return."""
+    """Symbols by the days that at least two of them share, NaN where there is no return."""
     days, values = tile["day"].combine_chunks(), tile["log_ret"].combine_chunks()
-    calendar, column = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    matrix = np.full((len(tile), len(calendar)), np.nan)
-    matrix[days.value_parent_indices().to_numpy(), column] = values.flatten().to_numpy()
+    _, day, counts = np.unique(days.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared = counts > 1
+    kept = is_shared[day]
+    row, column = days.value_parent_indices().to_numpy(), (np.cumsum(is_shared) - 1)[day]
+    matrix = np.full((len(tile), is_shared.sum()), np.nan)
+    matrix[row[kept], column[kept]] = values.flatten().to_numpy()[kept]
     return matrix
 
 

@@ -39,7 +39,7 @@ def summary_stats(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     Dates count in days since 1970. A statistic that infinities leave undefined is null.
     """
     complete = drop_incomplete(with_features(bars, series), ENGINEERED)
-    # Sorting a series' values as one array is several times faster than `percentile`.
+    # The calendar bounds these arrays, and sorting them is far faster than `percentile`.
     arrays = (F.expr(f"sort_array(collect_list(double({name}))) AS {name}") for name in ENGINEERED)
     columns = (
         complete.withColumn("date", F.unix_date("date"))

@@ -1 +1 @@
-SELECT object_key, upload_id, status, reason, n_rows, n_bad FROM $judged_uploads WHERE is_current
+SELECT object_key, upload_id, status, reason, n_rows, n_bad FROM $checked_uploads WHERE is_current

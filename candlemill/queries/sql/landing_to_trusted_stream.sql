@@ -1,7 +1,7 @@
 WITH bars AS (
     FROM $uploaded_bars
     WHERE upload_id IN (
-        SELECT max(upload_id) FROM $judged_uploads WHERE status = 200 GROUP BY object_key
+        SELECT max(upload_id) FROM $checked_uploads WHERE status = 200 GROUP BY object_key
     )
 )
 SELECT object_key, upload_id, symbol, snapshot_date, date,

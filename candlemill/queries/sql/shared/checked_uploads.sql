@@ -1,4 +1,4 @@
--- Every upload of a landing CSV, with its header, its data lines as lists of cells and its verdict.
+-- Every upload of a landing CSV, with its header, its data lines as lists of cells and its status.
 WITH split AS (
     SELECT upload_id, object_key,
         upload_id = max(upload_id) OVER (PARTITION BY object_key) AS is_current,

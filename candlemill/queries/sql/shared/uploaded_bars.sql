@@ -16,7 +16,7 @@ FROM (
     ] AS numbers
     FROM (
         SELECT * EXCLUDE (data_lines), unnest(data_lines) AS cells
-        FROM $judged_uploads
+        FROM $checked_uploads
         WHERE status = 200
     )
 )

@@ -72,7 +72,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold the changes into a new full commit, sorted by key so that lookups can skip data."""
-        self.overwrite(self.read().repartition(self.keys[0]).sortWithinPartitions(*self.keys))
+        self.overwrite(self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove."""

@@ -34,7 +34,7 @@ FILE_STATUS = schema_of(
 
 
 def file_status(uploads: DataFrame) -> DataFrame:
-    """Judge each upload as a whole: `status` 200, or 500 with a `reason`. No content raises.
+    """Validate each upload as a whole: `status` 200, or 500 with a `reason`. No content raises.
 
     The reason is 'header' unless one line names every field once and one line names the symbol.
     It is 'rows' if `n_bad` lines have surplus cells, a bad or repeated date, or text for the
@@ -70,8 +70,8 @@ def file_bars(uploads: DataFrame, status: DataFrame) -> DataFrame:
 
     `uploads` holds one upload per key. Files that `status` leaves out are not parsed.
     """
-    verdicts = status.where(F.col("status") == OK).drop("upload_id", "snapshot_date")
-    lines = _lines(flatten_header(uploads.join(verdicts, "object_key"))).where("is_data")
+    valid = status.where(F.col("status") == OK).drop("upload_id", "snapshot_date")
+    lines = _lines(flatten_header(valid.join(uploads, "object_key"))).where("is_data")
     values = (
         PARSERS[field.dataType](_cell(field.name.title())).alias(field.name) for field in BAR_VALUES
     )

@@ -1,7 +1,8 @@
 """Parquet tables whose rows are replaced key by key, at a cost that follows the change.
 
-    <path>/full/commit=4/       all rows as of that commit
-    <path>/changes/commit=5/    the new rows of some keys, or marks that they have none
+    <path>/commit=4/kind=full/      all rows as of that commit
+    <path>/commit=5/kind=changes/   the new rows of some keys, or marks that they have none
+    <path>/commit=9/kind=folded/    all changes since the last full commit, in one
 
 Every write is one ordinary Parquet write to a new folder, and counts once Spark has marked it
 successful. Nothing is changed in place, so a stopped job leaves the table as it was and readers
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlemill.schemas import BIGINT, BOOLEAN, schema_of
-from candlemill.sources.paths import SUCCESS_MARKER, glob
+from candlemill.sources.paths import SUCCESS_MARKER, glob, size_of
 from candlemill.sources.tables import no_rows, write_table
 
+# The whole table is written anew only once its changes amount to this share of it.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table in which all rows that share the values of `keys` are replaced together.
 
-    Readers apply the changes to the last full commit, so after `max_changes` of them the table
-    is written in full again.
+    Readers apply the changes to the last full commit. So that they never open more than
+    `max_changes` folders of them, a write that reaches that number tidies up.
     """
 
     spark: SparkSession
@@ -33,20 +37,21 @@ class KeyedTable:
     schema: StructType
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
-    max_changes: int = 100
+    max_changes: int = 30
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits("full"))
+        return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the DataFrame returned."""
-        full, changes = self._current()
-        if full is None:
+        if not (folders := self._live_folders()):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self._folder("full", full))
-        if changes:
-            rows = self._apply(rows.withColumn("commit", F.lit(full)), changes)
+        rows = self.spark.read.schema(self.schema).parquet(folders[0])
+        if folders[1:]:
+            changes = self._read_changes(folders[1:])
+            versions = rows.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
+            rows = self._not_replaced(versions, changes)
         return rows.selectExpr(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
@@ -56,12 +61,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         """Let `rows` replace the stored rows of their keys; those that match only clear them."""
         marked = rows.withColumn("deleted", F.lit(False) if delete_where is None else delete_where)
-        full, changes = self._current()
-        if full is None:
+        if not (folders := self._live_folders()):
             return self.overwrite(marked.where("NOT deleted"))
         written = self._commit("changes", marked.selectExpr(*self.schema.names, "deleted"))
-        if len(changes) + 1 >= self.max_changes:
-            self.compact()
+        if len(folders) >= self.max_changes:
+            self._tidy_up()
         return written.where("NOT deleted").drop("deleted")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -70,42 +74,48 @@ class KeyedTable:
         kept = rows.withColumn("deleted", F.lit(False))
         return self.upsert(kept.unionByName(cleared, allowMissingColumns=True), F.col("deleted"))
 
-    def compact(self) -> None:
-        """Fold the changes into a new full commit, sorted by key so that lookups can skip data."""
-        self.overwrite(self.read().repartitionByRange(*self.keys).sortWithinPartitions(*self.keys))
-
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention job to remove."""
-        full, _ = self._current()
-        folders = glob(self.spark, self._folder("*", "*"))
-        return [folder for folder in folders if full is not None and _number(folder) < full]
-
-    def _apply(self, rows: DataFrame, commits: list[int]) -> DataFrame:
-        changes = (
-            self.spark.read.schema(schema_of(self.schema, deleted=BOOLEAN, commit=BIGINT))
-            .option("basePath", f"{self.path}/changes")
-            .parquet(*(self._folder("changes", commit) for commit in commits))
-        )
+        live = set(map(_number, self._live_folders()))
+        obsolete = set(range(max(live, default=0))) - live
+        return [folder for folder in self._started_commits() if _number(folder) in obsolete]
+
+    def _tidy_up(self) -> None:
+        full, *folders = self._live_folders()
+        if size_of(self.spark, folders) >= REWRITE_SHARE * size_of(self.spark, [full]):
+            kind, rows = "full", self.read()
+        else:
+            changes = self._read_changes(folders)
+            kind, rows = "folded", self._not_replaced(changes, changes)
+        # Sorted by key, so that lookups can skip most files.
+        self._commit(kind, rows.orderBy(*self.partition_by, *self.keys))
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema_of(self.schema, deleted=BOOLEAN, commit=BIGINT))
+        return reader.option("basePath", self.path).parquet(*folders).drop("kind")
+
+    def _not_replaced(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.keys).agg(F.max("commit").alias("newest"))
-        versions = rows.unionByName(changes.where("NOT deleted").drop("deleted"))
-        return versions.join(newest, list(self.keys), "left").where(
-            "newest IS NULL OR commit = newest"
-        )
+        compared = versions.join(newest, list(self.keys), "left")
+        return compared.where("newest IS NULL OR commit = newest").drop("commit", "newest")
 
     def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
-        started = map(_number, glob(self.spark, self._folder("*", "*")))
-        folder = self._folder(kind, max(started, default=0) + 1)
+        number = max(map(_number, self._started_commits()), default=0) + 1
+        folder = f"{self.path}/commit={number}/kind={kind}"
         return write_table(rows, folder, self.partition_by, mode="errorifexists")
 
-    def _current(self) -> tuple[int | None, list[int]]:
-        full = max(self._commits("full"), default=None)
-        return full, [commit for commit in self._commits("changes") if commit > (full or 0)]
-
-    def _commits(self, kind: str) -> list[int]:
-        return sorted(map(_number, glob(self.spark, f"{self._folder(kind, '*')}/{SUCCESS_MARKER}")))
-
-    def _folder(self, kind: str, commit: int | str) -> str:
-        return f"{self.path}/{kind}/commit={commit}"
+    def _started_commits(self) -> list[str]:
+        return glob(self.spark, f"{self.path}/commit=*")
+
+    def _live_folders(self) -> list[str]:
+        """The folder of the last full commit, then those that hold the changes since."""
+        live: list[str] = []
+        markers = glob(self.spark, f"{self.path}/commit=*/kind=*/{SUCCESS_MARKER}")
+        for marker in sorted(markers, key=_number):
+            folder = marker.removesuffix(f"/{SUCCESS_MARKER}")
+            still_needed = {"full": [], "folded": live[:1], "changes": live}
+            live = [*still_needed[folder.rpartition("=")[-1]], folder]
+        return live
 
 
 def _number(path: str) -> int:

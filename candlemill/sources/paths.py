@@ -18,6 +18,12 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def size_of(spark: SparkSession, folders: list[str]) -> int:
+    """The bytes in all files under `folders`."""
+    located = (_locate(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for path, file_system in located)
+
+
 def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a write to `folder` ran to its end."""
     return bool(glob(spark, f"{folder}/{SUCCESS_MARKER}"))

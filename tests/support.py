@@ -106,7 +106,9 @@ def deliver(data_dir, name, rows):
     """Add one file with `rows` to the folder of an input table."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(name, rows), folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def put_file(path, text):

@@ -1,5 +1,7 @@
 """Stored tables: replacing keys, surviving stops and folding changes."""
 
+import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -55,18 +57,37 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(stored):
 def test_files_without_a_success_marker_do_not_count(stored):
     stored.overwrite(rows(stored, ("a", 1)))
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows(stored, ("a", 9)).write.options(**unmarked).parquet(f"{stored.path}/full/commit=2")
+    rows(stored, ("a", 9)).write.options(**unmarked).parquet(f"{stored.path}/commit=2/kind=full")
     stored.upsert(rows(stored, ("b", 2)))
     assert content(stored) == [("a", 1), ("b", 2)]
 
 
-def test_changes_are_folded_into_a_full_commit(stored):
-    stored.overwrite(rows(stored, ("a", 1), ("b", 1)))
+@pytest.mark.parametrize(
+    "untouched, kinds, superseded",
+    [(0, {"kind=full"}, 4), (50_000, {"kind=full", "kind=folded"}, 3)],
+)
+def test_tidying_up_rewrites_the_table_only_for_large_changes(stored, untouched, kinds, superseded):
+    others = stored.spark.range(untouched).selectExpr("string(id)", "0")
+    stored.overwrite(rows(stored, ("a", 1), ("b", 1), ("c", 1)).union(others))
     stored.upsert(rows(stored, ("a", 2), ("b", 2)), delete_where=F.col("key") == "a")
     stored.upsert(rows(stored, ("a", 3), ("c", 3)))
     assert stored.superseded_folders() == []
     stored.upsert(rows(stored, ("c", 4)), delete_where=F.lit(True))
 
-    assert content(stored) == [("a", 3), ("b", 2)]
-    assert {Path(file).parent.name for file in stored.read().inputFiles()} == {"commit=5"}
-    assert len(stored.superseded_folders()) == 4
+    assert content(stored)[untouched:] == [("a", 3), ("b", 2)]
+    assert {Path(file).parent.name for file in stored.read().inputFiles()} == kinds
+    assert len(stored.superseded_folders()) == superseded
+    stored.upsert(rows(stored, ("b", 5)))
+    assert content(stored)[untouched:] == [("a", 3), ("b", 5)]
+
+
+def test_a_partitioned_table_behaves_like_a_dictionary(stored):
+    stored, draw = replace(stored, partition_by=("value",), max_changes=2), random.Random(0)
+    stored.overwrite(stored.spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    expected = {}
+    for step in range(7):
+        keys = draw.sample("abcde", step % 4)
+        new = {key: draw.choice([None, 1, 2]) for key in keys[1:]}
+        stored.replace(rows(stored, *((key, 0) for key in keys)), rows(stored, *new.items()))
+        expected = {key: value for key, value in expected.items() if key not in keys} | new
+        assert sorted(stored.read().where("key >= 'a'").collect()) == sorted(expected.items())

@@ -31,6 +31,7 @@ from tests.support import (
     random_walk,
     sql_result,
     stopping_at,
+    update_row,
     upload_row,
 )
 
@@ -120,6 +121,24 @@ def test_history_and_latest_indicators(spark, awkward_tables, play, history, out
     assert_same_rows(latest.read(), sql_result("stream_latest_indicators", awkward_tables))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, history, run, tmp_path):
+    def publish(update_id, close):
+        row = update_row(update_id, "LIVE", day("2024-10-01"), close, "2024-10-01T22:00")
+        deliver(tmp_path, "bar_updates", [row])
+
+    publish(2, 20.0)
+    feed = read_feed(spark, str(tmp_path), "bar_updates")
+    stream = updates.upsert_bars(feed, history, StreamRun(run.checkpoint, every="1 second"))
+    try:
+        for update_id in (3, 1):
+            stream.processAllAvailable()
+            publish(update_id, 10.0 * update_id)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert history.read().where("symbol = 'LIVE'").select("close").collect() == [(30.0,)]
+
+
 def test_forecasts(spark, awkward_tables, play, history, out, run, tmp_path):
     models = str(tmp_path / "models")
     train_symbol_models(usable_features(read_bars(spark, awkward_tables)), models)

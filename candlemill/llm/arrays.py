@@ -27,6 +27,13 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Copies of ranges of bytes, which may overlap."""
+    whole = data.tobytes()
+    bounds = zip(starts.tolist(), stops.tolist())
+    return pa.array([whole[start:stop] for start, stop in bounds], pa.binary())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The n + 1 offsets of n consecutive pieces."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -6,13 +6,15 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from candlemill.sources.tables import small_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 BLOCK_BYTES = 2 << 20
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 250
@@ -62,6 +64,15 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand Python small batches of texts, unless the user has chosen a size.
+
+    Workers keep the memory of their largest batch. No result depends on this setting.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def block_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """(first row, row count) of consecutive blocks of at most `limit`, or of one larger row."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -89,6 +100,7 @@ def map_texts(
 
     Each task calls `make_kernel` once, and the kernel on one block of texts after the other.
     """
+    bound_batches(rows.sparkSession)
     added = arrow_schema(results)
     schema = StructType(rows.drop("text").schema.fields + StructType.fromDDL(results).fields)
 
@@ -107,7 +119,7 @@ def map_texts(
 def salted_join(
     rows: DataFrame, facts: DataFrame, key: str, weight: str, spread: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` with a stored table of one row per key, splitting the heavy keys over tasks.
+    """Join `rows` with a stored table of `facts` about keys, splitting the heavy keys over tasks.
 
     `weight` is the column of `facts` that counts the key's rows, and `spread` a column of `rows`
     that differs among them. The `HOT_KEYS` heaviest keys are salted, so none that is left whole
@@ -116,8 +128,8 @@ def salted_join(
     spark = rows.sparkSession
     most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col(weight) / ROWS_PER_SALT), F.lit(most_salts)).alias("salts")
-    heavy = facts.where(F.col(weight) > ROWS_PER_SALT).orderBy(F.desc(weight)).limit(HOT_KEYS)
-    heavy = heavy.select(key, salts)
+    heavy = facts.where(F.col(weight) > ROWS_PER_SALT).select(key, weight).distinct()
+    heavy = heavy.orderBy(F.desc(weight)).limit(HOT_KEYS).select(key, salts)
     found = heavy.collect()
     if not found:
         return rows.join(facts, key, how)

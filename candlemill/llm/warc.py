@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import warc_format
-from candlemill.llm.frames import BLOCK_BYTES, arrow_schema, column, digest, salted_join, utf8
+from candlemill.llm.frames import (
+    BLOCK_BYTES,
+    arrow_schema,
+    bound_batches,
+    column,
+    digest,
+    salted_join,
+    utf8,
+)
 from candlemill.llm.scratch import hadoop_path, scratch
 
 SUFFIX = ".warc.zst"
@@ -84,6 +92,7 @@ def write_archives(
     long page makes its archive longer. Other columns are ignored, and an empty table leaves a
     folder without records.
     """
+    bound_batches(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(column(page_id).cast("long").alias("id"), column(url).cast("string").alias("url"))
     rows = pages.select(page.alias("page"), utf8(html).alias("payload"))

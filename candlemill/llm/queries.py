@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from candlemill.llm import bpe, url_rules, vocabularies
 from candlemill.llm.fertility import judge_quality
 from candlemill.llm.html_text import extract_main_text
+from candlemill.llm.jaccard_join import near_duplicate_groups
 from candlemill.llm.licenses import scan_licenses
 from candlemill.llm.phrase_index import find_contamination
+from candlemill.llm.repeated_spans import remove_repeats
 from candlemill.llm.sharding import assign_shards
 from candlemill.llm.url_rules import ALLOW, BLOCK, ListRule
 from candlemill.llm.warc import read_archives, write_archives
@@ -62,6 +64,17 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "byte_offset")
 
 
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is repeated anywhere, and a digest of what is left."""
+    return remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names or quotes."""
     found = scan_licenses(read(spark, data_dir, "documents"))
@@ -84,6 +97,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in windows of benchmark items, and of which items."""
     found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

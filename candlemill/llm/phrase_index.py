@@ -34,8 +34,11 @@ class Search:
 
 def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The postings (term, text_key, position) of all words. Store them once for many searches."""
-    words = F.posexplode(_words(text)).alias("position", "word")
-    postings = docs.select(_text_key(text, doc_id), words)
+    # In a step of its own, or Spark would hash the whole text again for each of its words.
+    rows = docs.select(_text_key(text, doc_id), _words(text).alias("words"))
+    # An inner explode would add a filter that cuts each text into words twice more.
+    words = F.posexplode_outer("words").alias("position", "word")
+    postings = rows.select("text_key", words).where(F.isnotnull("position"))
     return postings.select(ascii_lower(F.col("word")).alias("term"), "text_key", "position")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import ascii_lower, broadcast_if_small, carried, column, unpacked
-from candlemill.llm.scratch import scratch, stored
+from candlemill.llm.scratch import Store, scratch, stored
 
 # ASCII letters and digits, and every character beyond ASCII.
 WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -65,7 +65,7 @@ def find_contamination(
     """
     with scratch(docs.sparkSession, "phrase-index") as store:
         index = store(build_index(docs, text, doc_id)) if index is None else index
-        windows = store(_with_probes(store(_windows(items, search)), index, search))
+        windows = store(_with_probes(store(_windows(items, search)), index, search, store))
         # Neighbouring windows mostly have the same rarest terms, and share one intersection.
         probes = windows.select("probe").distinct()
         probes = store(probes.withColumn("probe_id", F.monotonically_increasing_id()))
@@ -112,16 +112,16 @@ def _windows(items: DataFrame, search: Search) -> DataFrame:
     return rows.groupBy("terms").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
-def _with_probes(windows: DataFrame, index: DataFrame, search: Search) -> DataFrame:
+def _with_probes(windows: DataFrame, index: DataFrame, search: Search, store: Store) -> DataFrame:
     """Add the `probe` of a window: its rarest terms, each with its distance from the rarest.
 
     A window with a term that the corpus lacks cannot occur, and is left out.
     """
     terms = windows.select("terms", "item_ids", F.posexplode("terms").alias("offset", "term"))
     wanted = broadcast_if_small(terms.select("term").distinct())
-    frequencies = index.join(wanted, "term", "left_semi").groupBy("term").count()
+    frequencies = store(index.join(wanted, "term", "left_semi").groupBy("term").count())
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
-    ranked = terms.join(frequencies, "term").groupBy("terms", "item_ids")
+    ranked = terms.join(broadcast_if_small(frequencies), "term").groupBy("terms", "item_ids")
     ranked = ranked.agg(by_rarity.alias("ranked")).where(F.size("ranked") == F.size("terms"))
     first = F.col("ranked")[0]["offset"]
     probe = F.transform(

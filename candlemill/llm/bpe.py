@@ -14,13 +14,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm import arrays
-from candlemill.llm.frames import block_bounds, carried, map_texts, unpacked, utf8
+from candlemill.llm.frames import carried, map_texts, unpacked, utf8
 from candlemill.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
 REPLAY_BYTES = 8 << 20
@@ -77,50 +76,57 @@ def _halves(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    round_trip: bool = False,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per row: `ids`, the tokens of the whole text without special tokens, and `n_tokens`.
+    """Per row: `n_tokens` and `ids`, the tokens of the whole text without special tokens.
+
+    With `round_trip`, the same pass adds `packed`, the ids as the little-endian unsigned 32-bit
+    integers that data loaders map, and `decoded`, the bytes that the ids decode to.
 
     A null or empty text has no tokens. Texts and words may be of any length. Where a pair overlaps
     itself, as in "aaa", the leftmost merges first. Repeated rows are encoded alike, columns outside
     `keep` are ignored, and an empty table gives no rows.
     """
-    rows = docs.select(carried(keep), utf8(text).alias("text"))
 
     def kernel(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": encode_block(texts, vocabulary)}
-
-    rows = map_texts(rows, lambda: kernel, "ids array<int>", REPLAY_BYTES)
-    return unpacked(rows.withColumn("n_tokens", F.size("ids").cast("long")), ["n_tokens", "ids"])
+        ids = encode_block(texts, vocabulary)
+        found = {"n_tokens": ids.value_lengths(), "ids": ids}
+        if round_trip:
+            found |= {"packed": _packed(ids), "decoded": decode_block(ids, vocabulary)}
+        return found
+
+    results = "n_tokens long, ids array<int>"
+    if round_trip:
+        results += ", packed binary, decoded binary"
+    rows = docs.select(carried(keep), utf8(text).alias("text"))
+    rows = map_texts(rows, lambda: kernel, results, REPLAY_BYTES)
+    return unpacked(rows, rows.columns[1:])
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for. A null list gives no bytes; an unknown id is an error."""
-    tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = [pa.array([], pa.binary())]
-        for start, count in block_bounds(lengths, DECODE_TOKENS):
-            data, offsets = arrays.flat_bytes(tokens.take(lists.slice(start, count).flatten()))
-            rows = offsets[arrays.offsets_of(lengths[start : start + count])]
-            parts.append(arrays.binary_array(data, rows).cast(pa.binary()))
-        return pa.concat_arrays(parts)
+        return decode_block(lists, vocabulary)
 
     return decoded(ids)
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that data loaders map."""
+def decode_block(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each list of ids of one block."""
+    data, offsets = arrays.flat_bytes(vocabulary.tokens.take(ids.flatten()))
+    rows = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+    return arrays.binary_array(data, offsets[rows]).cast(pa.binary())
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        data = lists.flatten().to_numpy().astype("<i4", copy=False).view(np.uint8)
-        return arrays.binary_array(data, 4 * offsets).cast(pa.binary())
 
-    return packed(ids)
+def _packed(ids: pa.ListArray) -> pa.Array:
+    data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+    return arrays.binary_array(data, 4 * arrays.offsets_of(ids.value_lengths().to_numpy()))
 
 
 def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

@@ -123,12 +123,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The `ids` of each document in the multilingual vocabulary, and digests to verify them by."""
     path = vocabularies.tokenizer_file(vocabularies.MULTILINGUAL_RANKS, tokenizer_dir)
-    vocabulary = bpe.Vocabulary.load(path)
-    return bpe.encode(docs, vocabulary).select(
+    return bpe.encode(docs, bpe.Vocabulary.load(path), round_trip=True).select(
         "doc_id",
         "n_tokens",
-        _sha256(bpe.packed_ids("ids")).alias("ids_sha256"),
-        _sha256(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+        _sha256(F.col("packed")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )
 

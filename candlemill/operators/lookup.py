@@ -1,23 +1,33 @@
 """Reading only the part of a large table that a small batch concerns."""
 
-from collections.abc import Sequence
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_FILTER_VALUES = 200
+KEY_RANGES = 32
 
 
-def matching(rows: DataFrame, wanted: DataFrame, prune_by: Sequence[Column] = ()) -> DataFrame:
-    """The rows that equal a row of `wanted` in its columns, which must not be null.
+def covering(wanted: DataFrame, column: str) -> Column:
+    """A filter that holds for every value that `column` has in `wanted`, and for few others.
 
-    A join alone would read every file. So the first of `prune_by`, by default the first column,
-    that takes only a few values in `wanted` also becomes a filter, by which the scan skips
-    partitions, files and row groups.
+    It is always the same thing, `KEY_RANGES` ranges that are as narrow as the values allow. A join
+    alone would read every file; by this filter a scan skips files, row groups and pages.
     """
-    for column in prune_by or [F.col(wanted.columns[0])]:
-        values = wanted.select(column).distinct().take(MAX_FILTER_VALUES + 1)
-        if len(values) <= MAX_FILTER_VALUES:
-            rows = rows.where(column.isin([value for (value,) in values]))
-            break
-    return rows.join(wanted, wanted.columns, "left_semi")
+    ranged = wanted.select(column).dropna().distinct().repartitionByRange(KEY_RANGES, column)
+    ends = ranged.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
+    return reduce(operator.or_, (F.col(column).between(a, b) for _, a, b in ends), F.lit(False))
+
+
+def among(wanted: DataFrame, column: str) -> Column:
+    """A filter for exactly the values, null included, that a calendar `column` has in `wanted`."""
+    values = {value for (value,) in wanted.select(column).distinct().collect()}
+    is_listed = F.col(column).isin(sorted(values - {None}))
+    return is_listed | F.isnull(column) if None in values else is_listed
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of `wanted` in its columns, pruned by the first of them."""
+    pruned = rows.where(covering(wanted, wanted.columns[0]))
+    return pruned.join(wanted, wanted.columns, "left_semi")

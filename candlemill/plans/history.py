@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.cleaning import is_complete
 from candlemill.operators.indicators import feature_table, with_features
-from candlemill.operators.lookup import matching
 from candlemill.operators.updates import latest_updates, pending_changes
 from candlemill.schemas import (
     BAR_KEY,
@@ -28,22 +27,24 @@ def open_history(path: str, first_load: DataFrame) -> KeyedTable:
 
     Each bar records which update it came from, so that an older one can never overwrite it.
     """
-    history = KeyedTable(first_load.sparkSession, path, HISTORY, DAILY.columns)
+    history = KeyedTable(first_load.sparkSession, path, HISTORY, DAILY.columns, by_month_of="date")
     if not history.exists():
         unversioned = {
             "action": F.lit("kept"),
             "update_id": F.lit(None).cast(BIGINT),
             "published_at": F.lit(None).cast(TIMESTAMP),
         }
-        clustered = first_load.repartition("symbol").sortWithinPartitions(*DAILY.columns)
-        history.overwrite(clustered.withColumns(unversioned))
+        history.overwrite(first_load.withColumns(unversioned))
     return history
 
 
 def merge_updates(history: KeyedTable, updates: DataFrame) -> None:
-    """Upsert the updates that are newer than what is stored. Only those rows are written."""
+    """Upsert the updates that are newer than what is stored.
+
+    Only the months of the updated bars are read, and only the changed rows are written.
+    """
     with cached(latest_updates(updates)) as latest:
-        stored = matching(history.read(), latest.select(*DAILY.columns))
+        stored = history.lookup(latest.select(*DAILY.columns))
         history.upsert(pending_changes(stored, latest))
 
 
@@ -63,6 +64,6 @@ def refresh_features(features: KeyedTable, history: KeyedTable, updates: DataFra
     """
     merge_updates(history, updates)
     with cached(updates.groupBy("symbol").agg(F.min("date").alias("changed_from"))) as touched:
-        recomputed = with_features(matching(history.read(), touched.select("symbol")))
+        recomputed = with_features(history.lookup(touched.select("symbol")))
         changed = recomputed.join(touched, "symbol").where(F.col("date") >= F.col("changed_from"))
         features.upsert(changed, delete_where=~is_complete())

@@ -1,24 +1,29 @@
 """Parquet tables whose rows are replaced key by key, at a cost that follows the change.
 
-    <path>/commit=4/kind=full/      all rows as of that commit
-    <path>/commit=5/kind=changes/   the new rows of some keys, or marks that they have none
-    <path>/commit=9/kind=folded/    all changes since the last full commit, in one
-
-Every write is one ordinary Parquet write to a new folder, and counts once Spark has marked it
-successful. Nothing is changed in place, so a stopped job leaves the table as it was and readers
-never see half a write. One job at a time may write to a table.
+    <path>/commit=4/attempt=.../kind=full/      all rows as of that commit
+    <path>/commit=5/attempt=.../kind=changes/   the new rows of some keys, or marks of having none
+    <path>/commit=9/attempt=.../kind=folded/    all changes since the last full commit, in one
+    <path>/_log/9                               the folders that make up version 9
+
+Every write is one ordinary Parquet write to a new folder, and counts once the log names it. Nothing
+is changed in place, so a stopped job leaves the table as it was and readers never see half a write.
+Of two writes that overlap, the later to finish fails.
 """
 
 import re
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.schemas import BIGINT, BOOLEAN, schema_of
-from candlemill.sources.paths import SUCCESS_MARKER, glob, size_of
-from candlemill.sources.tables import no_rows, write_table
+from candlemill.operators.lookup import among, covering
+from candlemill.schemas import BIGINT, BOOLEAN, DATE, STRING, schema_of
+from candlemill.sources.commit_log import CommitLog
+from candlemill.sources.paths import glob, size_of
+from candlemill.sources.tables import few_listing_tasks, no_rows, write_table
 
 # The whole table is written anew only once its changes amount to this share of it.
 REWRITE_SHARE = 0.25
@@ -29,7 +34,8 @@ class KeyedTable:
     """A stored table in which all rows that share the values of `keys` are replaced together.
 
     Readers apply the changes to the last full commit. So that they never open more than
-    `max_changes` folders of them, a write that reaches that number tidies up.
+    `max_changes` folders of them, a write that reaches that number tidies up. `by_month_of` names a
+    date among the keys, by whose month full commits are partitioned.
     """
 
     spark: SparkSession
@@ -38,6 +44,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     max_changes: int = 30
+    by_month_of: str | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -45,32 +52,43 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the DataFrame returned."""
-        if not (folders := self._live_folders()):
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(folders[0])
-        if folders[1:]:
-            changes = self._read_changes(folders[1:])
-            versions = rows.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
-            rows = self._not_replaced(versions, changes)
-        return rows.selectExpr(*self.schema.names)
+        return self._current(self._live_folders(), lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted`, which has some or all of the keys.
+
+        Files are pruned by the first of them, by its months, and by those partition columns that
+        `wanted` has, which must follow from the keys. Only then are versions compared.
+        """
+        keys = [name for name in self.keys if name in wanted.columns]
+        pruned, wanted = covering(wanted, keys[0]), self._with_month(wanted)
+        for name in self._partitions("full"):
+            if name in wanted.columns:
+                pruned &= among(wanted, name)
+        return self._current(
+            self._live_folders(), lambda rows: rows.where(pruned).join(wanted, keys, "left_semi")
+        )
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Like every write, returns what it stored as read back."""
-        return self._commit("full", rows.selectExpr(*self.schema.names))
+        return self._commit("full", rows.selectExpr(*self.schema.names), *self._log.latest())
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         """Let `rows` replace the stored rows of their keys; those that match only clear them."""
         marked = rows.withColumn("deleted", F.lit(False) if delete_where is None else delete_where)
-        if not (folders := self._live_folders()):
-            return self.overwrite(marked.where("NOT deleted"))
-        written = self._commit("changes", marked.selectExpr(*self.schema.names, "deleted"))
-        if len(folders) >= self.max_changes:
+        marked = marked.selectExpr(*self.schema.names, "deleted")
+        version, live = self._log.latest()
+        if not live:
+            return self._commit("full", marked.where("NOT deleted").drop("deleted"), version, live)
+        written = self._commit("changes", marked, version, live)
+        if len(live) >= self.max_changes:
             self._tidy_up()
         return written.where("NOT deleted").drop("deleted")
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Upsert `rows`, and in the same commit clear those of `keys` that have none."""
-        cleared = keys.select(*self.keys, F.lit(True).alias("deleted"))
+        placed = [name for name in self.partition_by if name in keys.columns]
+        cleared = keys.select(*self.keys, *placed, F.lit(True).alias("deleted"))
         kept = rows.withColumn("deleted", F.lit(False))
         return self.upsert(kept.unionByName(cleared, allowMissingColumns=True), F.col("deleted"))
 
@@ -78,44 +96,67 @@ class KeyedTable:
         """The folders that no new reader needs, for a retention job to remove."""
         live = set(map(_number, self._live_folders()))
         obsolete = set(range(max(live, default=0))) - live
-        return [folder for folder in self._started_commits() if _number(folder) in obsolete]
+        started = glob(self.spark, f"{self.path}/commit=*")
+        return [folder for folder in started if _number(folder) in obsolete]
 
-    def _tidy_up(self) -> None:
-        full, *folders = self._live_folders()
-        if size_of(self.spark, folders) >= REWRITE_SHARE * size_of(self.spark, [full]):
-            kind, rows = "full", self.read()
-        else:
-            changes = self._read_changes(folders)
-            kind, rows = "folded", self._not_replaced(changes, changes)
-        # Sorted by key, so that lookups can skip most files.
-        self._commit(kind, rows.orderBy(*self.partition_by, *self.keys))
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_log")
 
-    def _read_changes(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(self.schema, deleted=BOOLEAN, commit=BIGINT))
-        return reader.option("basePath", self.path).parquet(*folders).drop("kind")
+    def _live_folders(self, live: list[str] | None = None) -> list[str]:
+        """The folder of the last full commit, then those that hold the changes since."""
+        return [f"{self.path}/{name}" for name in live or self._log.latest()[1]]
+
+    def _current(self, folders: list[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        rows = narrow(self._read(folders[:1]))
+        if folders[1:]:
+            changes = narrow(self._read(folders[1:]))
+            rows = self._not_replaced(rows.unionByName(changes.where("NOT deleted")), changes)
+        return rows.selectExpr(*self.schema.names)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        month = {"month": DATE} if self.by_month_of else {}
+        schema = schema_of(self.schema, deleted=BOOLEAN, commit=BIGINT, attempt=STRING, **month)
+        with few_listing_tasks(self.spark):
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.drop("attempt", "kind")
 
     def _not_replaced(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self.keys).agg(F.max("commit").alias("newest"))
         compared = versions.join(newest, list(self.keys), "left")
         return compared.where("newest IS NULL OR commit = newest").drop("commit", "newest")
 
-    def _commit(self, kind: str, rows: DataFrame) -> DataFrame:
-        number = max(map(_number, self._started_commits()), default=0) + 1
-        folder = f"{self.path}/commit={number}/kind={kind}"
-        return write_table(rows, folder, self.partition_by, mode="errorifexists")
-
-    def _started_commits(self) -> list[str]:
-        return glob(self.spark, f"{self.path}/commit=*")
-
-    def _live_folders(self) -> list[str]:
-        """The folder of the last full commit, then those that hold the changes since."""
-        live: list[str] = []
-        markers = glob(self.spark, f"{self.path}/commit=*/kind=*/{SUCCESS_MARKER}")
-        for marker in sorted(markers, key=_number):
-            folder = marker.removesuffix(f"/{SUCCESS_MARKER}")
-            still_needed = {"full": [], "folded": live[:1], "changes": live}
-            live = [*still_needed[folder.rpartition("=")[-1]], folder]
-        return live
+    def _tidy_up(self) -> None:
+        version, live = self._log.latest()
+        full, *folders = self._live_folders(live)
+        if size_of(self.spark, folders) >= REWRITE_SHARE * size_of(self.spark, [full]):
+            kind, rows = "full", self.read()
+        else:
+            changes = self._read(folders)
+            kind, rows = "folded", self._not_replaced(changes, changes)
+        # Sorted by key, so that lookups can skip most files.
+        self._commit(kind, rows.orderBy(*self.partition_by, *self.keys), version, live)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        if self.by_month_of not in rows.columns:
+            return rows
+        return rows.withColumn("month", F.trunc(self.by_month_of, "month"))
+
+    def _partitions(self, kind: str) -> tuple[str, ...]:
+        by_month = self.by_month_of and kind == "full"
+        return (*self.partition_by, "month") if by_month else self.partition_by
+
+    def _commit(self, kind: str, rows: DataFrame, version: int, live: list[str]) -> DataFrame:
+        rows, partitions = self._with_month(rows), self._partitions(kind)
+        if "month" in partitions:
+            rows = rows.hint("rebalance", "month").sortWithinPartitions(*partitions, *self.keys)
+        name = f"commit={version + 1}/attempt={uuid.uuid4().hex}/kind={kind}"
+        written = write_table(rows, f"{self.path}/{name}", partitions, mode="errorifexists")
+        still_needed = {"full": [], "folded": live[:1], "changes": live}
+        self._log.append(version + 1, [*still_needed[kind], name])
+        return written.drop("month") if self.by_month_of else written
 
 
 def _number(path: str) -> int:

@@ -1,26 +1,29 @@
 """Questions to the file system behind a path, whichever Hadoop connector serves it."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match `pattern`."""
-    path, file_system = _locate(spark, pattern)
+    path, file_system = locate(spark, pattern)
     return [entry.getPath().toString() for entry in file_system.globStatus(path) or []]
 
 
 def names_in(spark: SparkSession, location: str) -> list[str]:
     """The names of a folder's entries, the name of a file, or nothing if there is neither."""
-    path, file_system = _locate(spark, location)
+    path, file_system = locate(spark, location)
     entries = file_system.listStatus(path) if file_system.exists(path) else []
     return [entry.getPath().getName() for entry in entries]
 
 
 def size_of(spark: SparkSession, folders: list[str]) -> int:
     """The bytes in all files under `folders`."""
-    located = (_locate(spark, folder) for folder in folders)
+    located = (locate(spark, folder) for folder in folders)
     return sum(file_system.getContentSummary(path).getLength() for path, file_system in located)
 
 
@@ -29,12 +32,65 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     return bool(glob(spark, f"{folder}/{SUCCESS_MARKER}"))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    path, file_system = locate(spark, location)
+    return file_system.exists(path)
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    path, file_system = locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, location: str, text: str) -> bool:
+    """Let a small file appear whole at `location`. False if there is one already."""
+    path, file_system = locate(spark, location)
+    staged = path.suffix(f".{uuid.uuid4().hex}.staged")
+    stream = file_system.create(staged, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(path) and file_system.rename(staged, path)
+
+
+def listed_files(rows: DataFrame) -> list[str]:
+    """`rows.inputFiles()`, fetched from the JVM in one call instead of one for each file."""
+    sequences = rows.sparkSession._jvm.scala.collection.immutable.ArraySeq
+    listed = sequences.unsafeWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return listed.split("\n") if listed else []
+
+
+def modified_at(spark: SparkSession, uri: str) -> int:
+    """When one of the `listed_files` was last written, in milliseconds since 1970."""
+    path, file_system = locate(spark, spark._jvm.java.net.URI(uri))
+    return file_system.getFileStatus(path).getModificationTime()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """`location` as a URI with its scheme and host, which means the same on every machine."""
+    path, file_system = locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a `qualified` location."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The path of `location` from the root of its file system, without scheme or host."""
-    path, file_system = _locate(spark, location)
+    path, file_system = locate(spark, location)
     return file_system.makeQualified(path).toUri().getPath().rstrip("/")
 
 
-def _locate(spark: SparkSession, location: str) -> tuple:
+def locate(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's own form of a path, and the file system that serves it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,6 +1,7 @@
 """Plain Parquet tables: the inputs, in batch or as a stream, and results written as a whole."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from candlemill.operators.cleaning import clean_prices
 from candlemill.schemas import INPUT_TABLES
 from candlemill.sources.paths import SUCCESS_MARKER, names_in
+from candlemill.workspace import setting
 
 FILE_PREFIX = "candlemill"
 WRITE_OPTIONS = {
@@ -22,6 +24,9 @@ WRITE_OPTIONS = {
 }
 DICTIONARY_TYPES = ("string", "date", "int")
 SPARK_BOOKKEEPING = (SUCCESS_MARKER, "_temporary")
+# By default a stream ignores files a week older than its newest, as moved or restored ones are.
+EVERY_FILE = {"maxFileAge": "36500d"}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,13 +43,18 @@ def read_feed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """An input table as a stream, which goes on with every file added to its folder."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**EVERY_FILE)
     # A stream's path must be a folder or a pattern. The braces make a pattern of a single file.
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
         f"{data_dir}/{{{name}.parquet}}"
     )
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the readers made in a block list folders in a task per core, not in one per folder."""
+    return setting(spark, LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -71,7 +81,8 @@ def write_table(
     dictionaries = {f"parquet.enable.dictionary#{name}": "true" for name in repetitive}
     writer = rows.write.options(**WRITE_OPTIONS, **dictionaries).partitionBy(*partition_by)
     writer.parquet(path, mode=mode)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    with few_listing_tasks(rows.sparkSession):
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:

@@ -17,7 +17,6 @@ from candlemill.operators.bars import (
     trading_day,
     valid_trades,
 )
-from candlemill.operators.lookup import matching
 from candlemill.operators.outliers import iqr_fences, outlying_trades
 from candlemill.schemas import BAR_KEY, BAR_VALUES, BIGINT, DOUBLE, STRING, TIMESTAMP, schema_of
 from candlemill.sources.keyed_table import KeyedTable
@@ -90,7 +89,7 @@ def alert_on_outliers(
 
 
 def _add_parts(bars: KeyedTable, parts: DataFrame, batch: str) -> None:
-    stored = matching(bars.read(), parts.select(*bars.keys))
+    stored = bars.lookup(parts.select(*bars.keys))
     pending = parts.join(stored.where(F.col("batch") == batch), list(bars.keys), "left_anti")
     extended = combine_bars(pending.unionByName(stored.drop("batch")), "date")
     bars.upsert(extended.withColumn("batch", F.lit(batch)))

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        # Tests run many tiny plans, on which the optimizing compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a result which depends on the time zone fails its test.
         "spark.sql.session.timeZone": "Pacific/Auckland",

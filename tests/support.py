@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import os
+import time
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
@@ -102,18 +104,26 @@ def bars_of(spark, rows):
     return clean_prices(table(spark, "price_bars", rows))
 
 
-def deliver(data_dir, name, rows):
+def deliver(data_dir, name, rows, days_old=0):
     """Add one file with `rows` to the folder of an input table."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream must not see the file before it is complete.
     pq.write_table(arrow_table(name, rows), folder / ".incoming")
+    backdate(folder / ".incoming", days_old)
     (folder / ".incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
-def put_file(path, text):
+def put_file(path, text, days_old=0):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text)
+    incoming = path.with_name(".incoming")
+    incoming.write_text(text)
+    backdate(incoming, days_old)
+    incoming.replace(path)
+
+
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
 @contextmanager

@@ -3,13 +3,15 @@
 import random
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from candlemill.schemas import INT, STRING, schema_of
+from candlemill.sources import commit_log
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.tables import small_table
+from candlemill.sources.tables import small_table, write_table
 
 SCHEMA = schema_of(key=STRING, value=INT)
 
@@ -91,3 +93,27 @@ def test_a_partitioned_table_behaves_like_a_dictionary(stored):
         stored.replace(rows(stored, *((key, 0) for key in keys)), rows(stored, *new.items()))
         expected = {key: value for key, value in expected.items() if key not in keys} | new
         assert sorted(stored.read().where("key >= 'a'").collect()) == sorted(expected.items())
+
+
+def test_of_two_overlapping_writes_the_later_fails_and_changes_nothing(stored):
+    stored.overwrite(rows(stored, ("a", 1)))
+
+    def write_while_another_commits(*arguments, **options):
+        with mock.patch("candlemill.sources.keyed_table.write_table", write_table):
+            stored.upsert(rows(stored, ("b", 2)))
+        return write_table(*arguments, **options)
+
+    with (
+        mock.patch("candlemill.sources.keyed_table.write_table", write_while_another_commits),
+        pytest.raises(commit_log.ConcurrentWriteError),
+    ):
+        stored.upsert(rows(stored, ("a", 9)))
+    assert content(stored) == [("a", 1), ("b", 2)]
+
+
+def test_the_newest_of_many_versions_is_found_by_a_few_probes(spark, tmp_path):
+    for version in range(1, 3001):
+        (tmp_path / str(version)).write_text(f"entry-{version}")
+    with mock.patch.object(commit_log, "exists", wraps=commit_log.exists) as probe:
+        assert commit_log.CommitLog(spark, str(tmp_path)).latest() == (3000, ["entry-3000"])
+    assert probe.call_count <= 24

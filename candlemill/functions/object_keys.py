@@ -13,8 +13,10 @@ EXCHANGE_SUFFIX = ".SA"
 LANDING_SUFFIX = ".csv"
 # The replacements, in order, that turn a landing key into its trusted key.
 TRUSTED_RENAMES = (("landing", "trusted"), (".csv", ".parquet"), ("raw_", "clean_"))
-# A file that extraction wrote: its snapshot's folder, with the run date and the symbol in hex.
-EXTRACTED_FILE = r"\A(landing/snapshot_date=([\d-]+)/ticker=\w*-(\p{XDigit}*))/part-[^/]+\z"
+# A file that extraction wrote: its snapshot's folder, with the symbol in hex after a '-', or the
+# digest of a symbol that is too long for a file name after a '~'.
+EXTRACTED_FILE = r"\A(landing/snapshot_date=[\d-]+/ticker=\w*([-~])(\p{XDigit}*))/part-[^/]+\z"
+MAX_SPELLED_BYTES = 100
 
 
 def landing_key(symbol: Column | str, snapshot_date: Column | str) -> Column:
@@ -40,10 +42,17 @@ def is_landing_csv(key: Column) -> Column:
     return key.startswith(LANDING_PREFIX) & key.endswith(LANDING_SUFFIX)
 
 
+def is_too_long(symbol: Column | str) -> Column:
+    """Whether a symbol cannot be spelled out in a folder name. Its file then holds it, encoded."""
+    return F.octet_length(symbol) > MAX_SPELLED_BYTES
+
+
 def ticker_folder(symbol: Column | str) -> Column:
     """A readable folder name that is safe on every file system and shared by no other symbol."""
     readable = F.regexp_replace(F.substring(symbol, 1, 24), r"\W", "_")
-    return F.concat_ws("-", readable, F.hex(symbol))
+    digested = F.concat_ws("~", readable, F.sha2(symbol, 256))
+    spelled = F.concat_ws("-", readable, F.hex(symbol))
+    return F.when(is_too_long(symbol), digested).otherwise(spelled)
 
 
 def extracted_key(symbol: Column | str, snapshot_date: Column | str) -> Column:
@@ -58,17 +67,21 @@ def stable_key(key: Column) -> Column:
     return F.regexp_replace(key, EXTRACTED_FILE, f"$1{LANDING_SUFFIX}")
 
 
-def symbol_of(key: Column) -> Column:
-    """The exact symbol in the key of an extracted file; null for any other key."""
-    spelled = F.unhex(F.regexp_extract(key, EXTRACTED_FILE, 3)).cast("string")
-    return F.when(key.rlike(EXTRACTED_FILE), spelled)
+def symbol_of(key: Column, ticker_cell: Column) -> Column:
+    """The exact symbol of an extracted file; null for any other key."""
+    form, digits = (F.regexp_extract(key, EXTRACTED_FILE, group) for group in (2, 3))
+    spelled = F.unhex(digits).cast("string")
+    return F.when(form == "-", spelled).when(form == "~", F.try_url_decode(ticker_cell))
 
 
 def run_date_of(key: Column) -> Column:
     """The run date that a key's second segment names, else null."""
-    extracted_on = F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1)
-    delivered_on = F.split_part(key, F.lit("/"), F.lit(2))
-    return F.coalesce(parse_day_first_date(delivered_on), parse_date(extracted_on))
+    return parse_day_first_date(F.split_part(key, F.lit("/"), F.lit(2)))
+
+
+def extraction_date_of(key: Column) -> Column:
+    """The run date of an extracted file; null for any other key."""
+    return parse_date(F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1))
 
 
 def folder_of(key: Column) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.object_keys import decode_key, folder_of, is_landing_csv, stable_key
+from candlemill.functions.object_keys import decode_key, folder_of, is_landing_csv
 
 DEFAULT_BUCKET = "prices"
 CREATED_EVENT_PREFIX = "ObjectCreated:"
+NOTICE_KEY = ("object_key", "event_id", "record_idx")
 
 # Records stay text at first, so that one of an odd shape does not spoil its neighbours.
 PAYLOAD = "struct<Records: array<string>>"
@@ -68,17 +69,16 @@ def _records(payload: Column) -> Column:
     return F.when(_is_one_value(payload), F.from_json(payload, PAYLOAD, STRICT_JSON)["Records"])
 
 
-def notices_per_object(events: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """How often and when each landing file was announced, batch or stream.
+def landing_notices(events: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """The records that announce a landing file, batch or stream. Repeated events repeat them."""
+    return arrival_records(events, bucket).where("triggers").select(*NOTICE_KEY, "sent_at")
 
-    A stream keeps one small state entry per notice. It has no watermark, because a repeat must
-    be recognised and a late notice counted however long after the first they come.
-    """
+
+def notices_per_object(notices: DataFrame) -> DataFrame:
+    """How often and when each landing file was announced, a repeated notice counting once."""
     return (
-        arrival_records(events, bucket)
-        .where("triggers")
-        .dropDuplicates(["event_id", "record_idx"])
-        .groupBy(stable_key(F.col("object_key")).alias("object_key"))
+        notices.dropDuplicates(list(NOTICE_KEY))
+        .groupBy("object_key")
         .agg(
             F.count("*").alias("n_notices"),
             F.min("sent_at").alias("first_sent_at"),
@@ -107,7 +107,7 @@ def reconcile_arrivals(
     """
     uploaded = (
         uploads.where(is_landing_csv(F.col("object_key")))
-        .groupBy(stable_key(F.col("object_key")).alias("object_key"))
+        .groupBy("object_key")
         .agg(F.count("*").alias("n_uploads"), F.max("modified_at").alias("last_upload_at"))
     )
     state = (
@@ -116,7 +116,8 @@ def reconcile_arrivals(
         .when(F.col("last_sent_at") < F.col("last_upload_at"), "stale")
         .otherwise("ok")
     )
-    return uploaded.join(notices_per_object(events, bucket), "object_key", "full").select(
+    announced = notices_per_object(landing_notices(events, bucket))
+    return uploaded.join(announced, "object_key", "full").select(
         "object_key",
         F.coalesce("n_uploads", F.lit(0)).alias("n_uploads"),
         F.coalesce("n_notices", F.lit(0)).alias("n_notices"),

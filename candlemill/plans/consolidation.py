@@ -10,8 +10,7 @@ from candlemill.operators.snapshots import as_sightings, consolidate, usable_fil
 from candlemill.schemas import BAR_KEY, BAR_VALUES, BIGINT, BOOLEAN, DATE, schema_of
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.landing import current_uploads, uploads_of
-from candlemill.sources.snapshot_csv import FILE, file_bars, file_status
-from candlemill.sources.trusted import UPLOAD_KEY
+from candlemill.sources.snapshot_csv import FILE, UPLOAD_KEY, file_bars, file_status
 from candlemill.workspace import cached
 
 MERGES = schema_of(FILE, merged=BOOLEAN)
@@ -78,7 +77,7 @@ def _update_symbols(
     history: SnapshotHistory, new_bars: DataFrame, touched: DataFrame, tainted: DataFrame
 ) -> None:
     """In one commit, add the new bars to the `touched` symbols and rebuild the `tainted` ones."""
-    stored = matching(history.bars.read(), touched)
+    stored = history.bars.lookup(touched)
     extended = stored.unionByName(as_sightings(new_bars)).join(tainted, "symbol", "left_anti")
     rebuilt = as_sightings(matching(history.snapshots.read(), tainted))
     history.bars.replace(tainted, consolidate(extended.unionByName(rebuilt)))

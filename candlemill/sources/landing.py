@@ -6,20 +6,22 @@ A folder may hold both of these layouts:
     <landing>/snapshot_date=2024-09-30/ticker=AAA3_SA-4141.../part.csv  written by extraction
 
 The second spells the symbol out in hexadecimal. So symbols that differ only by case or by the
-exchange never overwrite each other, and every file system can hold the name.
+exchange never overwrite each other, and every file system can hold the name. Only the readers of a
+folder know that layout; the keys in a table of uploads are always taken as they are.
 """
 
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import (
     LANDING_PREFIX,
     LANDING_SUFFIX,
-    folder_of,
+    extraction_date_of,
     is_landing_csv,
+    landing_key,
     run_date_of,
     stable_key,
     symbol_of,
@@ -28,30 +30,38 @@ from candlemill.functions.object_keys import (
 from candlemill.functions.windows import row_position
 from candlemill.operators.lookup import matching
 from candlemill.operators.ordering import latest_version
-from candlemill.operators.snapshots import latest_files
+from candlemill.operators.snapshots import RECENCY, latest_files, usable_files
 from candlemill.schemas import BIGINT, OHLCV, STRING, schema_of
 from candlemill.series import Series
-from candlemill.sources.paths import absolute_path, glob
-from candlemill.sources.snapshot_csv import FIELD_LINE, csv_rows, file_bars, file_status
-from candlemill.sources.tables import no_rows
-from candlemill.workspace import setting
+from candlemill.sources.paths import absolute_path, glob, listed_files, modified_at
+from candlemill.sources.snapshot_csv import (
+    FIELD_LINE,
+    UPLOAD_KEY,
+    csv_rows,
+    file_bars,
+    file_status,
+    ticker_cell,
+)
+from candlemill.sources.tables import EVERY_FILE, few_listing_tasks, no_rows, small_table
+from candlemill.workspace import materialize
 
 SNAPSHOT_FOLDER = ("snapshot_date", "ticker")
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LANDING_SUFFIX}"}
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-LISTED_FILE = schema_of(object_key=STRING, upload_id=BIGINT, body=STRING)
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTED_FILE = schema_of(uri=STRING, upload_id=BIGINT, body=STRING)
 
 
 def write_landing(snapshots: DataFrame, folder: str) -> None:
     """Write one CSV file per symbol and run date, in date order, replacing only those.
 
-    Files are staged out of sight and moved into place whole.
+    A row without a date is no bar; it only has its file written. Files are staged out of sight and
+    moved into place whole.
     """
     ticker = ticker_folder("symbol").alias("ticker")
     (
         snapshots.withColumn("position", row_position(Series(("snapshot_date", "symbol"))))
         .select("snapshot_date", ticker, F.inline(csv_rows(F.col("position") == 0)))
+        .where(F.isnotnull(FIELD_LINE))
         .sortWithinPartitions(*SNAPSHOT_FOLDER, "line_order", FIELD_LINE)
         .drop("line_order")
         .write.partitionBy(*SNAPSHOT_FOLDER)
@@ -67,36 +77,52 @@ def read_landing(
     """The uploads in a landing folder. With `run_dates`, only those runs' folders are listed.
 
     A file's modification time serves as its `upload_id`, and it is opened only if its `body` is
-    needed. Spark does not list files of 0 bytes.
+    needed. That of a file of 0 bytes is empty.
     """
+    filled = filled_uploads(spark, folder, run_dates)
+    return filled.union(empty_uploads(filled, folder))
+
+
+def filled_uploads(
+    spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None
+) -> DataFrame:
+    """`read_landing` without the files of 0 bytes, of which Spark makes no rows."""
     patterns = [folder]
     if run_dates is not None:
         patterns = [f"{folder}/{{{day:%d-%m-%Y},snapshot_date={day}}}" for day in run_dates]
     paths = [path for pattern in patterns for path in glob(spark, pattern)]
     if not paths:
-        return logged_uploads(no_rows(spark, LISTED_FILE))
-    # Spark would list each snapshot's folder in a task of its own.
-    with setting(spark, LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+        return _as_uploads(no_rows(spark, LISTED_FILE), folder)
+    with few_listing_tasks(spark):
         files = spark.read.load(paths, "binaryFile", WHOLE_FILE, **CSV_FILES)
-    return logged_uploads(_as_log(files, folder))
+    return _as_uploads(_as_listed(files), folder)
+
+
+def empty_uploads(filled: DataFrame, folder: str) -> DataFrame:
+    """The files that Spark listed for `filled_uploads` and then left out. No file is opened."""
+    spark = filled.sparkSession
+    listed = small_table(spark, [(uri,) for uri in listed_files(filled)], schema_of(uri=STRING))
+    listed = listed.withColumn("object_key", stable_key(_key_of(spark, folder)))
+    left_out = listed.join(filled, "object_key", "left_anti").collect()
+    files = [(row.uri, modified_at(spark, row.uri), "") for row in left_out]
+    return _as_uploads(small_table(spark, files, LISTED_FILE), folder)
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The uploads in a landing folder as a stream, one for each path that appears."""
+    """The uploads in a landing folder as a stream, one for each path that appears with content."""
     # A rerun of the extraction may replace a file between its listing and its reading.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
-    files = reader.load(folder, "binaryFile", WHOLE_FILE, **CSV_FILES)
-    return logged_uploads(_as_log(files, folder))
+    files = reader.load(folder, "binaryFile", WHOLE_FILE, **CSV_FILES, **EVERY_FILE)
+    return _as_uploads(_as_listed(files), folder)
 
 
 def logged_uploads(log: DataFrame) -> DataFrame:
     """The landing uploads in a table or stream that records every object put into the bucket."""
     key = F.col("object_key")
     return log.where(is_landing_csv(key)).select(
-        stable_key(key).alias("object_key"),
-        "upload_id",
+        *UPLOAD_KEY,
         run_date_of(key).alias("snapshot_date"),
-        symbol_of(key).alias("named_symbol"),
+        F.lit(None).cast(STRING).alias("named_symbol"),
         "body",
     )
 
@@ -108,16 +134,13 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 
 def uploads_of(uploads: DataFrame, keys: DataFrame) -> DataFrame:
     """The uploads with an `object_key` in `keys`, reading few other files or none."""
-    key = F.col("object_key")
-    return matching(uploads, keys.select(key), prune_by=[key, folder_of(key)])
+    return matching(uploads, keys.select("object_key"))
 
 
 def fetch_landed(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
-    """The files of a landing folder with an `object_key` in `keys`, listing only their runs."""
-    runs = keys.select(run_date_of(F.col("object_key"))).distinct()
-    run_dates = [day for (day,) in runs.collect()]
-    listed = read_landing(spark, folder, None if None in run_dates else run_dates)
-    return uploads_of(listed, keys)
+    """The files of a landing folder that `keys` names, by `stable_key`, listing only their runs."""
+    key = F.col("object_key")
+    return uploads_of(_runs_of(keys, folder), keys.select(stable_key(key).alias("object_key")))
 
 
 def snapshot_bars(current: DataFrame, status: DataFrame) -> DataFrame:
@@ -129,23 +152,69 @@ def snapshot_bars(current: DataFrame, status: DataFrame) -> DataFrame:
 def read_snapshot(
     uploads: DataFrame, run_date: dt.date | None = None, symbols: Iterable[str] | None = None
 ) -> DataFrame:
-    """The history of `symbols`, or of all, as of `run_date` or each one's newest usable run."""
-    if run_date is not None:
-        uploads = uploads.where(F.col("snapshot_date") == run_date)
-    current = current_uploads(uploads)
-    status = file_status(current)
-    if symbols is not None:
-        status = status.where(F.col("symbol").isin(list(symbols)))
-    return snapshot_bars(current, status)
-
-
-def _as_log(files: DataFrame, folder: str) -> DataFrame:
-    # Only filters on `_metadata` skip files. Its path is percent-encoded, but '+' is no space.
-    encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(F.regexp_replace(encoded, r"\A[^:/]+:(//[^/]*)?", ""))
-    name = F.substr(path, F.lit(len(f"{absolute_path(files.sparkSession, folder)}/") + 1))
+    """The history of `symbols`, or of all, as of `run_date` or each one's newest usable run.
+
+    Files are chosen by their keys, ids and ticker lines. Only each symbol's newest is shuffled and
+    validated, and its older ones only if that turns out to be unusable.
+    """
+    day = F.col("snapshot_date")
+    uploads = uploads.where(day.isNotNull() if run_date is None else day == run_date)
+    symbol = F.coalesce("named_symbol", ticker_cell("body")).alias("symbol")
+    files = current_uploads(uploads.select(*UPLOAD_KEY, day, symbol)).dropna(subset="symbol")
+    files = materialize(files if symbols is None else files.where(files.symbol.isin(list(symbols))))
+
+    def checked(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fetched = matching(uploads, chosen.select(*UPLOAD_KEY)).repartition("object_key")
+        status = materialize(usable_files(file_status(fetched)))
+        return status, snapshot_bars(fetched, status)
+
+    newest = latest_version(files, ["symbol"], [*RECENCY, "object_key"])
+    found, bars = checked(newest)
+    older = files.join(found, "symbol", "left_anti").join(newest, "object_key", "left_anti")
+    return bars if older.isEmpty() else bars.union(checked(older)[1])
+
+
+def read_by_landing_key(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """The bars of the file at `key`, or of the extracted snapshots that were reported under it."""
+    uploads = _runs_of(small_table(spark, [(key,)], schema_of(object_key=STRING)), folder)
+    reported = landing_key("named_symbol", "snapshot_date")
+    named = uploads.where((F.col("object_key") == key) | (reported == key))
+    return file_bars(named, file_status(named)).select("symbol", "snapshot_date", "date", *OHLCV)
+
+
+def _runs_of(keys: DataFrame, folder: str) -> DataFrame:
+    runs = keys.select(_run_date(F.col("object_key"))).distinct()
+    run_dates = [day for (day,) in runs.collect()]
+    return read_landing(keys.sparkSession, folder, None if None in run_dates else run_dates)
+
+
+def _run_date(key: Column) -> Column:
+    return F.coalesce(run_date_of(key), extraction_date_of(key))
+
+
+def _as_listed(files: DataFrame) -> DataFrame:
+    # Only filters on `_metadata` skip files.
     return files.select(
-        F.concat(F.lit(LANDING_PREFIX), name).alias("object_key"),
+        F.col("_metadata.file_path").alias("uri"),
         F.unix_millis("modificationTime").alias("upload_id"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def _key_of(spark: SparkSession, folder: str) -> Column:
+    """The object key of a file's `uri`, which is percent-encoded but in which '+' is no space."""
+    encoded = F.replace("uri", F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(F.regexp_replace(encoded, r"\A[^:/]+:(//[^/]*)?", ""))
+    name = F.substr(path, F.lit(len(f"{absolute_path(spark, folder)}/") + 1))
+    return F.concat(F.lit(LANDING_PREFIX), name)
+
+
+def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    key = _key_of(files.sparkSession, folder)
+    return files.select(
+        stable_key(key).alias("object_key"),
+        "upload_id",
+        _run_date(key).alias("snapshot_date"),
+        symbol_of(key, ticker_cell("body")).alias("named_symbol"),
+        "body",
+    )

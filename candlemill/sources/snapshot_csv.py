@@ -9,14 +9,17 @@ Header lines are known by their first cell and fields by their name, so the orde
 matters. Commas separate cells, without quoting or trimming.
 
 The input is a table of uploads: `object_key`, `upload_id`, `snapshot_date`, the file's text as
-`body`, and `named_symbol`, which overrides the ticker line if the key spells the symbol out.
+`body`, and `named_symbol`, which overrides the ticker line in a file that extraction wrote.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import parse_date
 from candlemill.functions.numbers import is_decimal, parse_double, parse_whole_number
+from candlemill.functions.object_keys import is_too_long
 from candlemill.operators.cleaning import clean_prices
 from candlemill.schemas import BAR_VALUES, BIGINT, DATE, DOUBLE, FAILED, INT, OK, STRING, schema_of
 
@@ -27,6 +30,7 @@ FIELDS = ("Close", "High", "Low", "Open", "Volume")
 STRICT_FIELDS = ("Close", "Volume")
 PARSERS = {DOUBLE: parse_double, BIGINT: parse_whole_number}
 
+UPLOAD_KEY = ("object_key", "upload_id")
 FILE = schema_of(object_key=STRING, upload_id=BIGINT, symbol=STRING, snapshot_date=DATE)
 FILE_STATUS = schema_of(
     FILE, status=INT, reason=STRING, n_rows=BIGINT, n_bad=BIGINT, first_date=DATE, last_date=DATE
@@ -65,19 +69,26 @@ def file_status(uploads: DataFrame) -> DataFrame:
     return per_file.drop("has_header")
 
 
-def file_bars(uploads: DataFrame, status: DataFrame) -> DataFrame:
+def file_bars(
+    uploads: DataFrame, status: DataFrame, key: Sequence[str] = ("object_key",)
+) -> DataFrame:
     """The typed bars of the files that `status` lists as valid, each with its file's status row.
 
-    `uploads` holds one upload per key. Files that `status` leaves out are not parsed.
+    `uploads` holds one upload per `key`. Files that `status` leaves out are not parsed.
     """
-    valid = status.where(F.col("status") == OK).drop("upload_id", "snapshot_date")
-    lines = _lines(flatten_header(valid.join(uploads, "object_key"))).where("is_data")
+    valid = status.where(F.col("status") == OK).drop(*{"upload_id", "snapshot_date"} - set(key))
+    lines = _lines(flatten_header(valid.join(uploads, list(key)))).where("is_data")
     values = (
         PARSERS[field.dataType](_cell(field.name.title())).alias(field.name) for field in BAR_VALUES
     )
     return clean_prices(lines.select(*status.columns, "date", *values))
 
 
+def ticker_cell(body: Column | str) -> Column:
+    """The symbol that a valid file names, found without splitting it into lines."""
+    return F.regexp_extract(body, rf"(?:\A|\n){TICKER_LINE},([^,\n]*?)(?:,|\r?\n|\z)", 1)
+
+
 def flatten_header(uploads: DataFrame) -> DataFrame:
     """Split each body into `lines` and reduce its header to `symbol` and the fields' positions."""
 
@@ -136,7 +147,20 @@ def csv_rows(is_first_bar: Column) -> Column:
 
     # A cell cannot hold every symbol. The exact one is in the name of the snapshot's folder.
     ticker = F.regexp_replace("symbol", r'[",\r\n]|\A\z', "_")
+    ticker = F.when(is_too_long("symbol"), F.url_encode("symbol")).otherwise(ticker)
     ticker_row = row(0, F.lit(TICKER_LINE), [ticker] * len(FIELDS))
     index_row = row(1, F.lit(INDEX_LINE), [F.lit(None)] * len(FIELDS))
     bar_row = row(2, F.col("date"), [F.col(field.lower()) for field in FIELDS])
     return F.when(is_first_bar, F.array(ticker_row, index_row, bar_row)).otherwise(F.array(bar_row))
+
+
+def written_extent(uploads: DataFrame) -> DataFrame:
+    """The `n_rows`, `first_date` and `last_date` of files made of `csv_rows`, without a shuffle."""
+    days = F.regexp_extract_all("body", F.lit(r"\n([0-9]{4}-[0-9-]{5}),"))
+    return uploads.withColumn("days", days).select(
+        F.col("named_symbol").alias("symbol"),
+        "snapshot_date",
+        F.size("days").cast(BIGINT).alias("n_rows"),
+        parse_date(F.array_min("days")).alias("first_date"),
+        parse_date(F.array_max("days")).alias("last_date"),
+    )

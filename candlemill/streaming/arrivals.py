@@ -1,20 +1,30 @@
-"""Jobs driven by the object store's arrival notifications."""
+"""Jobs driven by the object store's arrival notifications.
+
+A notice may be repeated or late by any time, so no watermark could bound a stream's state. The jobs
+keep none: the notices they have seen lie in Parquet by the run date of their file, and a batch
+reads only those of the runs that it names.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.object_keys import folder_of, trusted_key
-from candlemill.operators.arrivals import DEFAULT_BUCKET, folder_progress, notices_per_object
-from candlemill.operators.lookup import matching
+from candlemill.functions.object_keys import folder_of, run_date_of, trusted_key
+from candlemill.operators.arrivals import (
+    DEFAULT_BUCKET,
+    NOTICE_KEY,
+    folder_progress,
+    landing_notices,
+    notices_per_object,
+)
 from candlemill.plans.cleaning import write_trusted
-from candlemill.schemas import BIGINT, FAILED, INT, OK, STRING, TIMESTAMP, schema_of
+from candlemill.schemas import BIGINT, DATE, FAILED, INT, OK, STRING, TIMESTAMP, schema_of
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.sources.landing import current_uploads
 from candlemill.sources.snapshot_csv import file_status
-from candlemill.sources.trusted import TrustedZone
+from candlemill.sources.trusted import BY_RUN, TrustedZone
 from candlemill.streaming.batches import StreamRun
 from candlemill.workspace import cached
 
@@ -27,7 +37,14 @@ OUTCOMES = schema_of(
     n_feature_rows=BIGINT,
 )
 SENT = schema_of(first_sent_at=TIMESTAMP, last_sent_at=TIMESTAMP)
-ANNOUNCED_FILES = schema_of(SENT, folder=STRING, object_key=STRING, n_notices=BIGINT)
+NOTICES = schema_of(
+    folder=STRING,
+    object_key=STRING,
+    event_id=BIGINT,
+    record_idx=INT,
+    sent_at=TIMESTAMP,
+    snapshot_date=DATE,
+)
 PROGRESS = schema_of(schema_of(folder=STRING, n_notices=BIGINT, n_files=BIGINT), SENT)
 
 
@@ -42,21 +59,38 @@ def handle_arrivals(
     zone: TrustedZone,
     run: StreamRun,
     bucket: str = DEFAULT_BUCKET,
+    fetched_key: Callable[[Column], Column] = lambda key: key,
 ) -> StreamingQuery:
     """Start or resume cleaning every object that a notification names.
 
     `fetch` gives the uploads of a batch's keys, like `uploads_of` a table or `fetch_landed` from
-    a folder. An unreadable event, a missing object or a bad file holds up no other.
+    a folder. `fetched_key` tells under which key they come, for the latter `stable_key`. An
+    unreadable event, a missing object or a bad file holds up no other.
     """
+    seen = _seen_notices(zone.spark, zone.folder)
 
-    def clean(notices: DataFrame) -> None:
-        current = current_uploads(fetch(notices))
+    def clean(batch: DataFrame) -> None:
+        named = batch.withColumn("object_key", fetched_key(F.col("object_key")))
+        keys = _record(seen, named).select("folder", "object_key", *BY_RUN)
+        current = current_uploads(fetch(keys))
         with cached(file_status(current)) as status:
             published = write_trusted(current, status, zone)
             recorded = zone.status.upsert(status)
+        notices = notices_per_object(seen.lookup(keys))
         arrival_outcomes(zone).upsert(_outcomes(notices, recorded, published))
 
-    return run.start(notices_per_object(events, bucket), clean)
+    return run.start(landing_notices(events, bucket), clean)
+
+
+def _seen_notices(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/notices", NOTICES, ("folder", *NOTICE_KEY), BY_RUN)
+
+
+def _record(seen: KeyedTable, notices: DataFrame) -> DataFrame:
+    """Store a batch of notices. A repeated or replayed one only replaces itself."""
+    key = F.col("object_key")
+    placed = {"folder": folder_of(key), "snapshot_date": run_date_of(key)}
+    return seen.upsert(notices.distinct().withColumns(placed))
 
 
 def _outcomes(notices: DataFrame, status: DataFrame, features: DataFrame) -> DataFrame:
@@ -87,13 +121,10 @@ def track_run_progress(
 
     Counting is by file first, so the one folder that is filling up spreads over all tasks.
     """
-    spark = events.sparkSession
-    files = KeyedTable(spark, f"{folder}/files", ANNOUNCED_FILES, ("folder", "object_key"))
+    seen = _seen_notices(events.sparkSession, folder)
 
-    def tally(notices: DataFrame) -> None:
-        placed = notices.withColumn("folder", folder_of(F.col("object_key")))
-        files.upsert(placed)
-        touched = matching(files.read(), placed.select("folder").distinct())
-        run_progress(spark, folder).upsert(folder_progress(touched))
+    def tally(batch: DataFrame) -> None:
+        touched = seen.lookup(_record(seen, batch).select("folder", *BY_RUN).distinct())
+        run_progress(seen.spark, folder).upsert(folder_progress(notices_per_object(touched)))
 
-    return run.start(notices_per_object(events, bucket), tally)
+    return run.start(landing_notices(events, bucket), tally)

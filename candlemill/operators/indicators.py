@@ -16,8 +16,6 @@ from candlemill.functions.windows import (
     percent_change,
     price_delta,
     rolling_volatility,
-    row_position,
-    series_length,
     sma,
 )
 from candlemill.operators.cleaning import drop_incomplete, flag_priced, is_usable
@@ -108,10 +106,15 @@ def with_volatility(
     return with_returns(bars, series).withColumn("volatility", volatility)
 
 
+def with_feature_parts(bars: DataFrame, series: Series = DAILY, **alongside: Column) -> DataFrame:
+    """`with_features`, keeping the `RSI_PARTS` as well."""
+    indicators = with_indicators(bars, series, **_percent_changes(series), **alongside)
+    return indicators.withColumns(calendar_fields(series.order[0]))
+
+
 def with_features(bars: DataFrame, series: Series = DAILY, **alongside: Column) -> DataFrame:
     """Add the 14 model features to every bar, null where they cannot be computed yet."""
-    indicators = with_indicators(bars, series, **_percent_changes(series), **alongside)
-    return indicators.withColumns(calendar_fields(series.order[0])).drop(*RSI_PARTS)
+    return with_feature_parts(bars, series, **alongside).drop(*RSI_PARTS)
 
 
 def select_features(rows: DataFrame, series: Series = DAILY, keep: Iterable[str] = ()) -> DataFrame:
@@ -130,13 +133,6 @@ def usable_features(bars: DataFrame, series: Series = DAILY, keep: Iterable[str]
     return select_features(usable, series, keep)
 
 
-def latest_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
-    """One row per series: its length `n_bars` and its newest bar's features, nulls included."""
-    rows = with_features(bars, series, position=row_position(series), n_bars=series_length(series))
-    newest = rows.where(F.col("position") == F.col("n_bars") - 1)
-    return newest.select(*series.keys, "n_bars", *series.order, *FEATURES)
-
-
 def _simple_averages(column: str, spans: Iterable[int], series: Series) -> dict[str, Column]:
     return {f"sma_{span}": sma(column, span, series) for span in spans}
 

@@ -1,24 +1,24 @@
 """Jobs on the vendor's live feed of new and corrected bars.
 
-A correction can reach years back and changes every average after it, so the state of these jobs
-is the stored history itself. A batch recomputes only the symbols that it names.
+A correction can reach years back and changes every average after it, so behind these jobs stands
+the stored history. A batch reads it only for the symbols that it names, and the indicators do
+without it as long as bars merely follow one another.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.operators.indicators import latest_features, usable_features
-from candlemill.operators.lookup import matching
+from candlemill.operators import running
+from candlemill.operators.indicators import usable_features
 from candlemill.plans.history import merge_updates
 from candlemill.plans.symbol_forecasts import load_symbol_models
-from candlemill.schemas import BIGINT, DATE, FEATURE_VALUES, FORECAST, STRING, schema_of
+from candlemill.schemas import FORECAST
+from candlemill.series import DAILY
 from candlemill.sources.keyed_table import KeyedTable
 from candlemill.streaming.batches import StreamRun
-
-LATEST_INDICATORS = schema_of(schema_of(symbol=STRING, n_bars=BIGINT, date=DATE), FEATURE_VALUES)
+from candlemill.workspace import cached
 
 
 def upsert_bars(updates: DataFrame, history: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -26,16 +26,41 @@ def upsert_bars(updates: DataFrame, history: KeyedTable, run: StreamRun) -> Stre
     return run.start(updates, partial(merge_updates, history))
 
 
-def latest_indicators(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per symbol with the features of its newest bar."""
-    return KeyedTable(spark, path, LATEST_INDICATORS, ("symbol",))
+def indicator_states(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per symbol with the features of its newest bar, and what it takes to extend them."""
+    return KeyedTable(spark, path, running.STATE, ("symbol",))
+
+
+def read_latest_indicators(spark: SparkSession, path: str) -> DataFrame:
+    """One row per symbol with its `n_bars` and the features of its newest bar."""
+    return indicator_states(spark, path).read().select(running.LATEST_FEATURES.names)
 
 
 def track_latest_indicators(
     updates: DataFrame, history: KeyedTable, path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Start or resume keeping the history and `latest_indicators` current."""
-    return _follow(updates, history, latest_indicators(history.spark, path), latest_features, run)
+    """Start or resume keeping the history and `indicator_states` current.
+
+    All changes of the history must come through this job.
+    """
+    states = indicator_states(history.spark, path)
+    if not states.exists():
+        states.overwrite(running.running_state(history.read()))
+
+    def refresh(batch: DataFrame) -> None:
+        merge_updates(history, batch)
+        touched = batch.select("symbol").distinct()
+        with (
+            cached(history.lookup(batch.select(*DAILY.columns))) as bars,
+            cached(running.extensible(states.lookup(touched), bars)) as extensible,
+            cached(touched.join(extensible, "symbol", "left_anti")) as corrected,
+        ):
+            current = running.extend(extensible, bars)
+            if corrected.count():
+                current = current.union(running.running_state(history.lookup(corrected)))
+            states.upsert(current)
+
+    return run.start(updates, refresh)
 
 
 def live_forecasts(spark: SparkSession, path: str) -> KeyedTable:
@@ -52,23 +77,13 @@ def serve_next_close(
     def forecast(bars: DataFrame) -> DataFrame:
         return models.forecast_latest(usable_features(bars))
 
-    return _follow(updates, history, live_forecasts(history.spark, path), forecast, run)
-
-
-def _follow(
-    updates: DataFrame,
-    history: KeyedTable,
-    view: KeyedTable,
-    compute: Callable[[DataFrame], DataFrame],
-    run: StreamRun,
-) -> StreamingQuery:
-    """Keep `view` equal to `compute` of the history, symbol by symbol."""
-    if not view.exists():
-        view.overwrite(compute(history.read()))
+    forecasts = live_forecasts(history.spark, path)
+    if not forecasts.exists():
+        forecasts.overwrite(forecast(history.read()))
 
     def refresh(batch: DataFrame) -> None:
         merge_updates(history, batch)
         touched = batch.select("symbol").distinct()
-        view.replace(touched, compute(matching(history.read(), touched)))
+        forecasts.replace(touched, forecast(history.lookup(touched)))
 
     return run.start(updates, refresh)

@@ -1,6 +1,7 @@
 """Streams give the batch result however their rows are delivered, and wherever they are stopped."""
 
 import random
+import time
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -8,6 +9,8 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from candlemill.functions.object_keys import stable_key
+from candlemill.operators import running
 from candlemill.operators.indicators import usable_features
 from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
 from candlemill.plans.history import open_history
@@ -27,6 +30,7 @@ from tests.support import (
     day,
     deliver,
     event_row,
+    moment,
     put_file,
     random_walk,
     sql_result,
@@ -55,6 +59,7 @@ def history(spark, awkward_tables, tmp_path):
 def play(spark, awkward_tables, tmp_path):
     """Feeds a table to a job in two shuffled halves, restarting it in between.
 
+    The second half seems a month older than the first, like a restored file.
     With `stop_at`, the second batch first fails as it writes to that table, and is replayed.
     """
 
@@ -68,7 +73,7 @@ def play(spark, awkward_tables, tmp_path):
 
         deliver(tmp_path, name, rows[::2])
         work_off()
-        deliver(tmp_path, name, rows[1::2])
+        deliver(tmp_path, name, rows[1::2], days_old=30)
         if stop_at:
             with stopping_at(stop_at):
                 work_off()
@@ -110,7 +115,7 @@ def test_alerts_are_not_repeated_even_if_all_trades_are(spark, awkward_tables, p
 
 
 def test_history_and_latest_indicators(spark, awkward_tables, play, history, out, run):
-    latest = updates.latest_indicators(spark, out)
+    latest = updates.indicator_states(spark, out)
     play(
         "bar_updates",
         lambda feed: updates.track_latest_indicators(feed, history, out, run),
@@ -118,13 +123,29 @@ def test_history_and_latest_indicators(spark, awkward_tables, play, history, out
     )
     merged = history.read().drop("action")
     assert_same_rows(merged, sql_result("stream_bar_upserts", awkward_tables))
-    assert_same_rows(latest.read(), sql_result("stream_latest_indicators", awkward_tables))
+    expected = sql_result("stream_latest_indicators", awkward_tables)
+    assert_same_rows(updates.read_latest_indicators(spark, out), expected)
+
+
+def test_new_bars_extend_the_indicators_without_reading_any_history(spark, tmp_path, out, run):
+    series = [bar_rows(f"S{n}", random_walk(n, n), end="2024-10-04") for n in (5, 32, 200)]
+    deliver(tmp_path, "price_bars", [bar for bars in series for bar in bars[:-4]])
+    history = open_history(str(tmp_path / "history"), read_bars(spark, str(tmp_path)))
+    with mock.patch.object(running, "running_state", wraps=running.running_state) as from_history:
+        for days in (slice(-4, -1), slice(-1, None)):
+            new = [(*bar, 1, moment("2024-10-05")) for bars in series for bar in bars[days]]
+            deliver(tmp_path, "bar_updates", new)
+            feed = read_feed(spark, str(tmp_path), "bar_updates")
+            updates.track_latest_indicators(feed, history, out, run).awaitTermination()
+    assert from_history.call_count == 1
+    expected = sql_result("stream_latest_indicators", tmp_path)
+    assert_same_rows(updates.read_latest_indicators(spark, out), expected)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, history, run, tmp_path):
     def publish(update_id, close):
         row = update_row(update_id, "LIVE", day("2024-10-01"), close, "2024-10-01T22:00")
-        deliver(tmp_path, "bar_updates", [row])
+        deliver(tmp_path, "bar_updates", [row], days_old=30 * update_id)
 
     publish(2, 20.0)
     feed = read_feed(spark, str(tmp_path), "bar_updates")
@@ -180,16 +201,17 @@ def test_notified_cleaning_from_a_folder_of_both_layouts(spark, tmp_path, out, r
     deliver(tmp_path, "arrival_events", [event_row(1, *keys)])
     events = read_feed(spark, str(tmp_path), "arrival_events")
     fetch = partial(fetch_landed, spark, str(folder))
-    arrivals.handle_arrivals(events, fetch, zone, run).awaitTermination()
+    arrivals.handle_arrivals(events, fetch, zone, run, fetched_key=stable_key).awaitTermination()
+    assert arrivals.arrival_outcomes(zone).read().select("status").collect() == [(200,), (200,)]
     assert dict(zone.features.read().groupBy("symbol").count().collect()) == {"A B": 11, "C,D": 11}
 
 
 def test_only_a_newer_valid_upload_replaces_features(spark, tmp_path, out, run):
     zone, walk = TrustedZone(spark, out), random_walk(40, 1)
 
-    def work_off(*uploads):
+    def work_off(*uploads, days_old=0):
         rows = [upload_row(number, f"landing/{name}.csv", body) for number, name, body in uploads]
-        deliver(tmp_path, "landing_files", rows)
+        deliver(tmp_path, "landing_files", rows, days_old)
         feed = logged_uploads(read_feed(spark, str(tmp_path), "landing_files"))
         landing.stream_to_trusted(feed, zone, run).awaitTermination()
 
@@ -197,7 +219,7 @@ def test_only_a_newer_valid_upload_replaces_features(spark, tmp_path, out, run):
     older, failed = (1, "A", csv_body("A", walk[:35])), (21, "B", "made-up garbage")
     shorter, emptied = (22, "C", csv_body("C", walk[:35])), (23, "D", csv_body("D", []))
     with stopping_at(zone.status):
-        work_off(older, failed, shorter, emptied)
+        work_off(older, failed, shorter, emptied, days_old=30)
     work_off()
 
     published = zone.features.read().groupBy("symbol", "upload_id").count()
@@ -217,3 +239,26 @@ def test_a_watched_folder_picks_up_new_and_overwritten_files(spark, tmp_path, ru
 
         counts = dict(zone.features.read().groupBy("symbol").count().collect())
         assert counts == {"DELIVERED": length - 29, "EXTRACTED": length - 29}
+
+
+def test_a_running_watcher_sees_overwritten_empty_and_old_files(spark, tmp_path, out, run):
+    folder, walk, zone = tmp_path / "landing", random_walk(40, 1), TrustedZone(spark, out)
+
+    def wait_for(n_statuses):
+        deadline = time.monotonic() + 180
+        while zone.status.read().count() < n_statuses:
+            assert stream.isActive and time.monotonic() < deadline, stream.exception()
+            time.sleep(1)
+
+    put_file(folder / "01-07-2024/raw_A.csv", csv_body("A", walk))
+    stream = landing.watch_landing_folder(str(folder), zone, StreamRun(run.checkpoint, "1 second"))
+    try:
+        wait_for(1)
+        put_file(folder / "01-07-2024/raw_A.csv", csv_body("A", walk[:33]))
+        put_file(folder / "01-07-2024/raw_EMPTY.csv", "")
+        put_file(folder / "03-06-2024/raw_OLD.csv", csv_body("OLD", walk), days_old=30)
+        wait_for(4)
+    finally:
+        stream.stop()
+    assert dict(zone.features.read().groupBy("symbol").count().collect()) == {"A": 4, "OLD": 11}
+    assert dict(zone.status.read().groupBy("status").count().collect()) == {200: 3, 500: 1}

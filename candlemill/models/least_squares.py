@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
 from candlemill.models.totals import Batches, sum_over_tasks
@@ -24,9 +25,10 @@ class Moments:
     products: np.ndarray
 
     @classmethod
-    def of(cls, inputs: np.ndarray, labels: np.ndarray) -> "Moments":
-        """The moments of samples given as one row of `inputs` per label."""
+    def of(cls, inputs: np.ndarray, labels: np.ndarray, weights: ArrayLike = 1) -> "Moments":
+        """The moments of samples given as one row of `inputs`, and one weight, per label."""
         columns = np.column_stack([np.ones(len(labels)), inputs, labels])
+        columns *= np.sqrt(weights).reshape(-1, 1)
         return cls(columns.T @ columns)
 
     def __add__(self, other: "Moments") -> "Moments":

@@ -1,6 +1,6 @@
 """Linear models of the whole market: a forecaster, a search over window lengths and a backtest.
 
-Each reads its samples once. Tasks reduce them to sums of products, and only those are combined.
+Tasks reduce their samples to sums of products, and only those are combined.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,24 +38,32 @@ YEAR_SCORES = schema_of(
 class StepRegression:
     """A forecaster of the step from a sample's last scaled close to the next, linear in all of x.
 
-    Steps are clipped to `max_step` for fitting. A few bad ticks and unadjusted splits would
-    otherwise outweigh all ordinary days and teach the model that every move reverses.
+    Its loss is Huber's: squared up to an error of `robust_from`, and linear beyond. Under a squared
+    loss a few bad ticks and unadjusted splits would outweigh all ordinary days and teach the model
+    that every move reverses. Each of the `passes` reweights the samples by the last model's errors.
     """
 
     penalty: float = 1.0
-    max_step: float = 0.1
+    robust_from: float = 0.05
+    passes: int = 3
 
     def fit(self, strips: DataFrame, sampling: Sampling) -> np.ndarray | None:
         """The coefficients that fit the train samples best; None if there are none."""
+        coefficients = np.zeros(1 + sampling.window * len(FEATURES))
 
         def moments_of(batch: pa.RecordBatch) -> Iterator[tuple[str, Moments]]:
             samples = Samples(batch, sampling.window)
-            steps = (samples.y - samples.y_last).clip(-self.max_step, self.max_step)
             for chosen in portions(samples.between(0, sampling.train_share)):
-                yield TRAIN, Moments.of(_flat(samples.inputs(chosen)), steps[chosen])
-
-        moments = pooled_moments(strips, moments_of)
-        return moments[TRAIN].ridge(self.penalty) if moments else None
+                inputs, labels = samples.inputs(chosen), samples.y[chosen]
+                errors = np.abs(self.predict(coefficients, inputs) - labels)
+                weights = self.robust_from / np.maximum(errors, self.robust_from)
+                yield TRAIN, Moments.of(_flat(inputs), labels - samples.y_last[chosen], weights)
+
+        for _ in range(self.passes):
+            if not (moments := pooled_moments(strips, moments_of)):
+                return None
+            coefficients = moments[TRAIN].ridge(self.penalty)
+        return coefficients
 
     @staticmethod
     def predict(coefficients: np.ndarray, inputs: np.ndarray) -> np.ndarray:

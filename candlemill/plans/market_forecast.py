@@ -4,6 +4,7 @@ Its folder holds the `model` with its parameters, the scaling `bounds`, the `pre
 test samples and the `errors` on both splits.
 """
 
+from dataclasses import astuple
 from functools import partial
 
 import numpy as np
@@ -27,7 +28,12 @@ from candlemill.sources.tables import no_rows, small_table, write_table
 from candlemill.workspace import cached, materialize
 
 MODEL = schema_of(
-    window=INT, train_share=DOUBLE, penalty=DOUBLE, max_step=DOUBLE, coefficients=DOUBLES
+    window=INT,
+    train_share=DOUBLE,
+    penalty=DOUBLE,
+    robust_from=DOUBLE,
+    passes=INT,
+    coefficients=DOUBLES,
 )
 DEFAULT_REGRESSION = StepRegression()
 
@@ -48,7 +54,7 @@ def train_market_forecaster(
         strips = materialize(sample_strips(scaled, sampling.window))
 
     coefficients = regression.fit(strips, sampling)
-    settings = sampling.window, sampling.train_share, regression.penalty, regression.max_step
+    settings = *astuple(sampling), *astuple(regression)
     models = [] if coefficients is None else [(*settings, coefficients)]
     write_table(small_table(spark, models, MODEL), f"{folder}/model")
     return _test_stored_model(strips, folder)

@@ -2,24 +2,31 @@
 
 Recomputing each history for each run would multiply the table by the number of runs. Instead
 the versions of all bars are cut into stretches that every run sees wholly or not at all: years
-of uncorrected bars form one. A stretch is smoothed once, and a run merely chains the summaries
-of those it sees.
+of uncorrected bars form one. A stretch is smoothed once. One sweep over a symbol's run dates then
+chains the summaries, keeping the state after each, and goes back only as far as a correction.
 """
 
 import calendar
 import datetime as dt
+from bisect import bisect_left
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlemill.functions.dates import day_of_week
-from candlemill.functions.numbers import gain_loss, rsi
+from candlemill.functions.numbers import rsi
 from candlemill.functions.windows import following, lagged
 from candlemill.operators.cleaning import clean_prices
 from candlemill.operators.indicators import price_moves, rsi_averages
 from candlemill.operators.ordering import latest_version, numbered
 from candlemill.operators.smoothing import ema, smooth
 from candlemill.operators.updates import VERSION
+from candlemill.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from candlemill.series import DAILY, Series
 
 RUN_TIME = dt.timedelta(hours=21, minutes=10)
@@ -31,9 +38,15 @@ AVERAGES = {
     "start_weight": ema("is_start", SPAN),
     **rsi_averages(),
 }
-NO_HISTORY = """struct(
-    0L AS n_bars, date(NULL) AS date, CAST(array() AS array<double>) AS recent,
-    double(NULL) AS ema, 0L AS missing_at_end, 0D AS avg_gain, 0D AS avg_loss)"""
+KNOWN = schema_of(
+    run_date=DATE,
+    symbol=STRING,
+    n_bars=BIGINT,
+    date=DATE,
+    **dict.fromkeys(["close", f"sma_{SPAN}", f"ema_{SPAN}", "avg_gain", "avg_loss"], DOUBLE),
+)
+
+Stretch = dict[str, Any]
 
 
 def scheduled_runs(updates: DataFrame) -> DataFrame:
@@ -50,30 +63,21 @@ def indicators_as_of(
     A run knows the updates published up to `run_time` that day, and uses the bars of earlier days.
     """
     # One value per day of the calendar, whatever the size of the tables.
-    run_dates = runs.agg(F.sort_array(F.collect_set("run_date"))).scalar()
-    stretches = _summarize(_cut(_versions(bars, updates, run_time), F.array_min(run_dates)))
+    run_dates = sorted(day for (day,) in runs.select("run_date").dropna().distinct().collect())
+    first_run = F.lit(min(run_dates, default=None)).cast(DATE)
+    stretches = _summarize(_cut(_versions(bars, updates, run_time), first_run))
+    schema = to_arrow_schema(KNOWN)
 
-    def is_seen(stretch: Column) -> Column:
-        ended = F.coalesce(stretch["seen"]["until"] <= F.col("run_date"), F.lit(False))
-        return (stretch["seen"]["since"] <= F.col("run_date")) & ~ended
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for symbol, own in zip(batch["symbol"].to_pylist(), batch["stretches"], strict=True):
+                known = _as_of_each(run_dates, own.as_py())
+                if rows := [(run_date, symbol, *state.indicators()) for run_date, state in known]:
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema)
 
-    known = F.aggregate(F.filter("stretches", is_seen), F.expr(NO_HISTORY), _chain)
-    total = F.aggregate("known.recent", F.lit(0.0), lambda so_far, close: so_far + close)
-    return (
-        stretches.withColumn("run_date", F.explode(run_dates))
-        .where(F.exists("stretches", is_seen))
-        .select("run_date", "symbol", known.alias("known"))
-        .select(
-            "run_date",
-            "symbol",
-            "known.n_bars",
-            "known.date",
-            F.element_at("known.recent", -1).alias("close"),
-            F.when(F.col("known.n_bars") >= SPAN, total / SPAN).alias(f"sma_{SPAN}"),
-            F.col("known.ema").alias(f"ema_{SPAN}"),
-            rsi(F.col("known.avg_gain"), F.col("known.avg_loss")).alias("rsi"),
-        )
-    )
+    known = stretches.mapInArrow(sweep, KNOWN)
+    strength = rsi(F.col("avg_gain"), F.col("avg_loss"))
+    return known.withColumn("rsi", strength).drop("avg_gain", "avg_loss")
 
 
 def _versions(bars: DataFrame, updates: DataFrame, run_time: dt.timedelta) -> DataFrame:
@@ -133,29 +137,69 @@ def _summarize(versions: DataFrame) -> DataFrame:
     )
 
 
-def _chain(history: Column, stretch: Column) -> Column:
-    """The state of the indicators after `stretch` has been appended to `history`."""
-    ema_alpha, rsi_alpha = AVERAGES["ema"].alpha, AVERAGES["avg_gain"].alpha
-    length = stretch["n_bars"]
-
-    faded = F.pow(1 - ema_alpha, history["missing_at_end"] + stretch["missing_at_start"] + 1)
-    pull_on_start = (history["ema"] - stretch["start"]) * faded / (faded + ema_alpha)
-    joined_ema = stretch["ema"] + stretch["start_weight"] * pull_on_start
-
-    def joined_average(name: str, move_at_seam: Column) -> Column:
-        on_first_row = (1 - rsi_alpha) * history[name] + rsi_alpha * move_at_seam
-        return (stretch[name] + on_first_row * F.pow(1 - rsi_alpha, length - 1)).alias(name)
-
-    gain, loss = gain_loss(stretch["first_close"] - F.try_element_at(history["recent"], F.lit(-1)))
-    closes = F.concat(history["recent"], stretch["recent"])
-    n_bars = history["n_bars"] + length
-    missing_at_end = F.coalesce(stretch["missing_at_end"], history["missing_at_end"] + length)
-    return F.struct(
-        n_bars.alias("n_bars"),
-        stretch["date"].alias("date"),
-        F.slice(closes, -F.least(n_bars, F.lit(SPAN)).cast("int"), SPAN).alias("recent"),
-        F.coalesce(joined_ema, stretch["ema"], history["ema"]).alias("ema"),
-        missing_at_end.alias("missing_at_end"),
-        joined_average("avg_gain", gain),
-        joined_average("avg_loss", loss),
-    )
+@dataclass(frozen=True)
+class State:
+    """What the indicators need to know of a history."""
+
+    n_bars: int = 0
+    date: dt.date | None = None
+    recent: tuple[float | None, ...] = (None,)
+    ema: float | None = None
+    missing_at_end: int = 0
+    avg_gain: float = 0.0
+    avg_loss: float = 0.0
+
+    def indicators(self) -> tuple:
+        """The columns of `KNOWN` from `n_bars` on."""
+        sma = None if None in self.recent else sum(self.recent) / SPAN
+        return self.n_bars, self.date, self.recent[-1], sma, self.ema, self.avg_gain, self.avg_loss
+
+    def then(self, stretch: Stretch) -> "State":
+        """The state after `stretch` has been appended."""
+        ema_alpha, rsi_alpha = AVERAGES["ema"].alpha, AVERAGES["avg_gain"].alpha
+        length, average, missing = stretch["n_bars"], stretch["ema"], stretch["missing_at_end"]
+        if average is None:
+            average, missing = self.ema, self.missing_at_end + length
+        elif self.ema is not None:
+            faded = (1 - ema_alpha) ** (self.missing_at_end + stretch["missing_at_start"] + 1)
+            pull_on_start = (self.ema - stretch["start"]) * faded / (faded + ema_alpha)
+            average += stretch["start_weight"] * pull_on_start
+
+        seam = self.recent[-1], stretch["first_close"]
+        move = 0.0 if None in seam else seam[1] - seam[0]
+
+        def joined(name: str, move_at_seam: float) -> float:
+            on_first_row = (1 - rsi_alpha) * getattr(self, name) + rsi_alpha * max(move_at_seam, 0)
+            return stretch[name] + on_first_row * (1 - rsi_alpha) ** (length - 1)
+
+        recent = (*self.recent, *stretch["recent"])[-SPAN:]
+        moves = joined("avg_gain", move), joined("avg_loss", -move)
+        return State(self.n_bars + length, stretch["date"], recent, average, missing, *moves)
+
+
+def _as_of_each(
+    run_dates: list[dt.date], stretches: list[Stretch]
+) -> Iterator[tuple[dt.date, State]]:
+    """The state that each run knows, if it knows any bar."""
+    events = []
+    for number, stretch in enumerate(stretches):
+        since, until = stretch["seen"]["since"], stretch["seen"]["until"] or dt.date.max
+        if since < until:
+            events += [(since, number, True), (until, number, False)]
+    events.sort(reverse=True)
+
+    seen: list[int] = []
+    states = [State()]
+    for run_date in run_dates:
+        while events and events[-1][0] <= run_date:
+            _, number, appears = events.pop()
+            place = bisect_left(seen, number)
+            del states[place + 1 :]
+            if appears:
+                seen.insert(place, number)
+            else:
+                del seen[place]
+        for number in seen[len(states) - 1 :]:
+            states.append(states[-1].then(stretches[number]))
+        if seen:
+            yield run_date, states[-1]

@@ -1,26 +1,30 @@
 """Each symbol's most closely correlated peers, found exactly.
 
 Every pair is compared on its own common dates, which rules out indexes and sketches: an exact
-answer has to look at all pairs. They are never rows, though. Symbols are hashed into blocks,
-each task multiplies the return matrices of two blocks, and only a few best peers per symbol
-leave it. Such a tile has a bounded size; a larger market only adds more of them.
+answer has to look at all pairs. They are never rows, though. Symbols are hashed into blocks, which
+are stored once in the shared folder. Each task holds one block, streams all blocks past it as
+return matrices, and keeps only the few best peers of its own symbols. So a history is shuffled
+twice however large the market is, and a task's memory is that of two blocks.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from candlemill.functions.reshaping import count_to
 from candlemill.functions.statistics import spread
 from candlemill.operators.distributions import present_returns
-from candlemill.schemas import BIGINT, DOUBLE, STRING, schema_of
-from candlemill.workspace import materialize
+from candlemill.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
+from candlemill.sources.paths import arrow_location, names_in, qualified
+from candlemill.sources.tables import write_table
+from candlemill.workspace import cached, new_folder
 
-CANDIDATES = schema_of(symbol=STRING, peer=STRING, n_days=BIGINT, corr=DOUBLE)
-MAX_TASKS = 100_000
+PEERS = schema_of(symbol=STRING, peer_rank=INT, peer=STRING, n_days=BIGINT, corr=DOUBLE)
 # A variance below this share of the sum of squares it was taken from has lost too many digits.
 CANCELLATION = 1e-5
 # Correlations that agree to so many decimals tie, whatever the order in which they were summed.
@@ -28,13 +32,16 @@ RANKING_DECIMALS = 12
 
 
 def peer_correlation(
-    bars: DataFrame, peers: int = 5, min_days: int = 60, block_symbols: int = 1_000
+    bars: DataFrame, peers: int = 5, min_days: int = 60, block_symbols: int = 500
 ) -> DataFrame:
     """For each symbol, the `peers` others whose returns correlate best on `min_days` or more.
 
-    A task needs about 300 MB for the default `block_symbols` and ten years of days.
+    A task needs about 150 MB for the default `block_symbols` and ten years of days. Tasks read the
+    shared folder through Arrow, which reaches mounted folders, HDFS, S3, GCS and Azure.
     """
-    histories = materialize(
+    spark = bars.sparkSession
+    folder, schema = qualified(spark, new_folder(spark, "peer-blocks")), to_arrow_schema(PEERS)
+    histories = (
         present_returns(bars)
         .groupBy("symbol")
         .agg(
@@ -44,56 +51,60 @@ def peer_correlation(
         .where((F.size("returns") >= min_days) & (F.col("spread") > 0))
         .select("symbol", "returns.day", "returns.log_ret")
     )
-    cores = bars.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(histories.count() / block_symbols), math.isqrt(2 * cores))
-    tiles = (
-        histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
-        .withColumn("other", count_to(blocks))
-        .withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other"))
-    )
-    # A tile is little data but much arithmetic, so tiles must not be coalesced by their size.
-    candidates = (
-        tiles.repartition(min(blocks * (blocks + 1) // 2, MAX_TASKS), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _best_in_tile(tile, peers, min_days), CANDIDATES)
-    )
-    closest = Window.partitionBy("symbol").orderBy(F.round("corr", RANKING_DECIMALS).desc(), "peer")
-    ranked = candidates.withColumn("peer_rank", F.row_number().over(closest))
-    return ranked.where(F.col("peer_rank") <= peers).select(
-        "symbol", "peer_rank", "peer", "n_days", "corr"
-    )
-
-
-def _best_in_tile(tile: pa.Table, peers: int, min_days: int) -> pa.Table:
-    """The best peers that each symbol of two blocks, or of one, has in the opposite block."""
-    tile = tile.sort_by("symbol")
-    symbols, block = tile["symbol"], tile["block"].to_numpy()
-    left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    returns = _return_matrix(tile)
-    n_days, corr = _correlations(returns[left], returns[right], min_days)
-    corr[left[:, None] == right] = np.nan
-
-    def best(rows: np.ndarray, columns: np.ndarray, n: np.ndarray, r: np.ndarray) -> pa.Table:
-        order = np.argsort(-r.round(RANKING_DECIMALS), axis=1, kind="stable")[:, :peers]
-        i, rank = np.nonzero(~np.isnan(np.take_along_axis(r, order, axis=1)))
-        j = order[i, rank]
-        values = [symbols.take(rows[i]), symbols.take(columns[j]), n[i, j], r[i, j]]
-        return pa.table(values, names=CANDIDATES.names)
-
-    found = [best(left, right, n_days, corr)]
-    if block.min() < block.max():
-        found.append(best(right, left, n_days.T, corr.T))
-    return pa.concat_tables(found)
-
-
-def _return_matrix(tile: pa.Table) -> np.ndarray:
-    """Symbols by the days that at least two of them share, NaN where there is no return."""
-    days, values = tile["day"].combine_chunks(), tile["log_ret"].combine_chunks()
-    _, day, counts = np.unique(days.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = counts > 1
-    kept = is_shared[day]
-    row, column = days.value_parent_indices().to_numpy(), (np.cumsum(is_shared) - 1)[day]
-    matrix = np.full((len(tile), is_shared.sum()), np.nan)
+    with cached(histories):
+        n_blocks = max(math.ceil(histories.count() / block_symbols), 1)
+        packed = histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
+        write_table(packed.repartition("block"), folder, partition_by=["block"])
+    blocks = [name for name in names_in(spark, folder) if name.startswith("block=")]
+
+    def rank_peers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = arrow_location(folder)
+
+        def read(block: str) -> pa.Table:
+            rows = pq.read_table(f"{path}/{block}", filesystem=file_system, partitioning=None)
+            return rows.sort_by("symbol")
+
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            own, best = read(blocks[number]), schema.empty_table()
+            for block in blocks:
+                found = _best_in_block(own, read(block), block == blocks[number], peers, min_days)
+                best = _ranked(pa.concat_tables([best, pa.table(found, schema=schema)]), peers)
+            yield from best.to_batches()
+
+    return spark.range(len(blocks), numPartitions=n_blocks).mapInArrow(rank_peers, PEERS)
+
+
+def _best_in_block(own: pa.Table, other: pa.Table, same: bool, peers: int, min_days: int) -> list:
+    """The columns of `PEERS` for the symbols of `own` among those of `other`."""
+    days = np.intersect1d(*(np.unique(_days(block)) for block in (own, other)))
+    n_days, corr = _correlations(_return_matrix(own, days), _return_matrix(other, days), min_days)
+    if same:
+        np.fill_diagonal(corr, np.nan)
+    order = np.argsort(-corr.round(RANKING_DECIMALS), axis=1, kind="stable")[:, :peers]
+    i, rank = np.nonzero(~np.isnan(np.take_along_axis(corr, order, axis=1)))
+    j = order[i, rank]
+    return [own["symbol"].take(i), rank + 1, other["symbol"].take(j), n_days[i, j], corr[i, j]]
+
+
+def _ranked(found: pa.Table, peers: int) -> pa.Table:
+    """The best `peers` of each symbol, ranked anew. Of tied peers the first by name wins."""
+    rows = found.to_pandas().assign(score=lambda rows: -rows["corr"].round(RANKING_DECIMALS))
+    rows = rows.sort_values(["score", "peer"])
+    rows["peer_rank"] = rows.groupby("symbol").cumcount() + 1
+    best = rows[rows["peer_rank"] <= peers]
+    return pa.Table.from_pandas(best, found.schema, preserve_index=False)
+
+
+def _days(block: pa.Table) -> np.ndarray:
+    return block["day"].combine_chunks().flatten().to_numpy()
+
+
+def _return_matrix(block: pa.Table, days: np.ndarray) -> np.ndarray:
+    """Symbols by `days`, NaN where there is no return."""
+    own_days, values = _days(block), block["log_ret"].combine_chunks()
+    kept = np.isin(own_days, days)
+    row, column = values.value_parent_indices().to_numpy(), np.searchsorted(days, own_days)
+    matrix = np.full((len(block), len(days)), np.nan)
     matrix[row[kept], column[kept]] = values.flatten().to_numpy()[kept]
     return matrix
 

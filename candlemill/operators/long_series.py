@@ -9,13 +9,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.functions.windows import last_known
 from candlemill.operators.bars import distinct_trades
-from candlemill.operators.indicators import AVERAGE_SPANS, RSI_PERIOD, with_indicators
+from candlemill.operators.indicators import AVERAGE_SPANS, RSI_PERIOD, with_indicators, with_rsi
 from candlemill.operators.smoothing import ema, wilder_average
 from candlemill.series import TRADES, Series
 from candlemill.workspace import materialize
 
 CHUNK_ROWS = 100_000
+CHUNK = replace(TRADES.split_by("chunk"), order=("position",))
 
 
 def with_positions(rows: DataFrame, series: Series) -> DataFrame:
@@ -63,17 +65,29 @@ def trade_indicators(
     """Moving averages and RSI after each valid trade, never reset between days.
 
     The lead-in covers every trade whose weight a double can still hold, about 11,000, so the
-    chunks give the same values as one pass over the whole series.
+    chunks give the same values as one pass over the whole series. A trade without a move keeps the
+    RSI of the last move, however long ago that was: both of its averages only fade alike.
     """
     averages = [wilder_average("price", rsi_period), *(ema("price", span) for span in ema_spans)]
     lead_in = max(sma_span, *(average.memory for average in averages))
     numbered = with_positions(distinct_trades(trades).drop("quantity"), TRADES)
     chunks = overlapping_chunks(numbered, chunk_rows, lead_in)
 
-    chunk = replace(TRADES.split_by("chunk"), order=("position",))
-    indicators = [f"sma_{sma_span}", *(f"ema_{span}" for span in ema_spans), "rsi"]
-    return (
-        with_indicators(chunks, chunk, "price", [sma_span], ema_spans, rsi_period)
-        .where(~F.col("is_lead_in"))
-        .select("trade_id", "symbol", "position", "price", *indicators)
-    )
+    rows = with_indicators(chunks, CHUNK, "price", [sma_span], ema_spans, rsi_period)
+    at_last_move = last_known(F.when(F.col("delta") != 0, F.col("rsi")), series=CHUNK)
+    rows = rows.where(~F.col("is_lead_in")).withColumn("rsi", at_last_move)
+    rows = rows.join(_entering_rsi(chunks, chunk_rows, rsi_period), list(CHUNK.keys), "left")
+    averaged = [f"sma_{sma_span}", *(f"ema_{span}" for span in ema_spans)]
+    strength = F.coalesce("rsi", "entering_rsi").alias("rsi")
+    return rows.select("trade_id", "symbol", "position", "price", *averaged, strength)
+
+
+def _entering_rsi(chunks: DataFrame, chunk_rows: int, period: int) -> DataFrame:
+    """For each chunk but a symbol's first, the RSI at the last move before it."""
+    starts = chunks.where((F.col("position") == F.col("chunk") * chunk_rows) & (F.col("chunk") > 0))
+    followed = starts.select("symbol", (F.col("chunk") - 1).alias("chunk"))
+    rows = with_rsi(chunks.join(followed, list(CHUNK.keys), "left_semi"), CHUNK, "price", period)
+    moved_at = F.when((F.col("delta") != 0) & ~F.col("is_lead_in"), F.col("position"))
+    leaving = rows.groupBy(*CHUNK.keys).agg(F.max_by("rsi", moved_at).alias("rsi"))
+    carried = leaving.withColumn("rsi", last_known("rsi", series=Series(order=("chunk",))))
+    return carried.selectExpr("symbol", "chunk + 1 AS chunk", "rsi AS entering_rsi")

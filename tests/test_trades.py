@@ -71,3 +71,12 @@ def test_chunks_give_the_values_of_one_pass_over_the_series(spark):
     np.testing.assert_allclose(actual.sma_30, price.rolling(30).mean(), rtol=1e-9)
     np.testing.assert_allclose(actual.ema_30, price.ewm(span=30, adjust=False).mean(), rtol=1e-12)
     np.testing.assert_allclose(actual.rsi, 100 * rise / total, rtol=1e-10)
+
+
+def test_the_rsi_outlasts_any_stretch_without_a_move(spark):
+    prices = [10.0, 10.0, 13.0] + [8.0] * 40_000
+    rows = [trade_row(i, "FLAT", "2024-10-01T13:00", price) for i, price in enumerate(prices)]
+    result = trade_indicators(table(spark, "trades", rows), chunk_rows=12_000)
+    strength = column(result, "rsi", order="position")
+    assert strength[:3] == [None, None, 100.0]
+    np.testing.assert_allclose(strength[3:], 100 * 39 / 109, rtol=1e-12)

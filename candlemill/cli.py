@@ -30,6 +30,8 @@ OPTIONS = {
     "epochs": {"help": "passes over the train samples, earlier ones included", "type": int},
     "hidden_sizes": {"help": "LSTM sizes to compare", "type": int, "nargs": "+"},
     "dropouts": {"help": "dropout rates to compare", "type": float, "nargs": "+"},
+    "shards": {"help": "copies of the LSTM that train side by side", "type": int},
+    "turns": {"help": "times in an epoch that those copies are averaged", "type": int},
     "checkpoint": {"help": "folder for the stream's progress; name it again to resume"},
     "every": {"help": "keep running at this interval, such as '1 minute', else stop when done"},
     "bucket": {"help": "the bucket whose notifications count"},
@@ -55,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that `arguments`, by default those of the process, name."""
+    """Run the command that `arguments`, by default the process's, name, and preview its outcome."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
-    command(build_session(f"candlemill {command.__name__}"), **options)
+    command(build_session(f"candlemill {command.__name__}"), **options).show()

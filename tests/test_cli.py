@@ -1,13 +1,68 @@
 """The command line, driven as a scheduler would."""
 
 import shlex
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from candlemill import commands
 from candlemill.cli import build_parser, main
+from candlemill.plans.extraction import extraction_log
 from candlemill.sources.trusted import TrustedZone
-from tests.support import bar_rows, day, deliver, random_walk
+from tests.support import (
+    bar_rows,
+    csv_body,
+    day,
+    deliver,
+    event_row,
+    put_file,
+    random_walk,
+    trade_row,
+    update_row,
+    upload_row,
+)
+
+# Commands that build on one another, each with the number of rows of its outcome. Their input is
+# one symbol with 100 bars, of which 71 have features and 56 are samples, 12 of them for testing.
+CHAINS = [
+    {
+        "extract --tables {t} --landing {o}/zone --run-date 2024-07-01 --symbols A": 1,
+        "daily-run --tables {t} --landing {o}/zone --trusted {o}"
+        " --run-date 2024-07-01 --symbols A B": 2,
+        "clean --landing {t}/landing --trusted {o}": 1,
+        "consolidate --landing {t}/landing --out {o}": 100,
+        "explore-landing --landing {t}/landing --out {o}": 1,
+        "training-set-from-landing --landing {t}/landing --out {o}": 56,
+    },
+    {
+        "features --tables {t} --out {o}": 71,
+        "merge --tables {t} --history {o}/a": 101,
+        "refresh --tables {t} --history {o}/a --out {o}/b": 72,
+        "stream-updates --tables {t} --history {o}/a --checkpoint {o}/c": 101,
+        "stream-indicators --tables {t} --history {o}/a --out {o}/d --checkpoint {o}/e": 1,
+        "train-symbols --tables {t} --model {o}/m": 12,
+        "predict-symbols --tables {t} --model {o}/m --out {o}/f": 1,
+        "stream-forecasts --tables {t} --history {o}/a --model {o}/m"
+        " --out {o}/g --checkpoint {o}/h": 1,
+    },
+    {
+        "training-set --tables {t} --out {o}": 56,
+        "train-market --tables {t} --model {o}/a": 12,
+        "predict-market --tables {t} --model {o}/a --out {o}": 1,
+        "train-lstm --tables {t} --model {o}/b --epochs 1 --shards 2 --turns 1": 1,
+        "predict-lstm --tables {t} --model {o}/b --out {o}": 1,
+        "query --name series_head --tables {t} --out {o}": 30,
+    },
+    {
+        "log-arrivals --tables {t} --out {o}/a": 1,
+        "stream-landing --landing {t}/landing --trusted {o}/b --checkpoint {o}/c": 1,
+        "stream-uploads --tables {t} --trusted {o}/d --checkpoint {o}/e": 1,
+        "stream-arrivals --tables {t} --trusted {o}/f --checkpoint {o}/g --landing {t}/landing": 1,
+        "stream-progress --tables {t} --out {o}/h --checkpoint {o}/i": 1,
+        "stream-bars --tables {t} --out {o}/j --checkpoint {o}/k": 1,
+        "stream-alerts --tables {t} --out {o}/l --checkpoint {o}/m": 1,
+    },
+]
 
 
 def run(line):
@@ -43,3 +98,32 @@ def test_what_is_extracted_can_be_cleaned_explored_and_trained_on(spark, tmp_pat
     for name, size in sizes.items():
         assert spark.read.parquet(f"{tmp_path}/report/{name}").count() == size
     assert spark.read.parquet(f"{tmp_path}/set/samples/split=train").count() == 48
+
+
+def test_every_command_runs_and_returns_its_outcome(spark, tmp_path):
+    walk, key = random_walk(100, 1), "landing/01-07-2024/raw_A.csv"
+    deliver(tmp_path, "price_bars", bar_rows("A", walk))
+    deliver(tmp_path, "bar_updates", [update_row(1, "A", day("2024-06-03"), 50.0, "2024-06-04")])
+    deliver(tmp_path, "trades", [trade_row(1, "A", "2024-06-03T14:00", 900.0)])
+    deliver(tmp_path, "landing_files", [upload_row(1, key, csv_body("A", walk))])
+    deliver(tmp_path, "arrival_events", [event_row(1, key)])
+    put_file(tmp_path / key, csv_body("A", walk))
+
+    def outcome_rows(line, out):
+        options = vars(build_parser().parse_args(shlex.split(line.format(t=tmp_path, o=out))))
+        return options.pop("command")(spark, **options).count()
+
+    def follow(number):
+        return {line: outcome_rows(line, tmp_path / str(number)) for line in CHAINS[number]}
+
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(follow, range(len(CHAINS)))) == CHAINS
+    assert len({line.split()[0] for chain in CHAINS for line in chain}) == len(commands.ALL)
+
+
+def test_extraction_stores_the_status_of_every_symbol(spark, tmp_path):
+    deliver(tmp_path, "price_bars", bar_rows("S0", [1.0]))
+    symbols, landing = [f"S{number}" for number in range(50)], str(tmp_path / "landing")
+    commands.extract(spark, str(tmp_path), landing, day("2024-07-01"), symbols=symbols)
+    stored = extraction_log(spark, landing).read()
+    assert dict(stored.groupBy("status").count().collect()) == {200: 1, 404: 49}

@@ -66,7 +66,7 @@ def drop_near_duplicates(
     repeated rows one. Rows without words all stay.
     """
     rows = _grouped_rows(docs, rule, width, text, doc_id, docs.columns)
-    leading = (F.col("digest") == F.col("leader.digest")) & F.col("id").eqNullSafe(F.col("leader.id"))
+    leading = F.expr("digest = leader.digest AND id <=> leader.id")
     leaders = rows.where((F.col("group_size") > 1) & leading).dropDuplicates(["digest"])
     return unpacked(rows.where("group_size = 1").unionByName(leaders), [])
 
@@ -96,7 +96,8 @@ def similar_pairs(
     with scratch(docs.sparkSession, "jaccard-join") as store:
         texts = store(distinct_texts(rows, F.min("id").alias("id")))
         sets = store(ordered_sets(texts, width, rule.percent, store))
-        members = _tiles_by_prefix(_linkable(sets).withColumn("label", F.col("text_id")), rule, store)
+        unlinked = _linkable(sets).withColumn("label", F.col("text_id"))
+        members = _tiles_by_prefix(unlinked, rule, store)
         # In a tile of two cells, the pairs within either cell belong to another tile.
         across = F.col("tile.low") != F.col("tile.high")
         side = F.when(across, F.col("cell")).otherwise(F.col("label"))
@@ -122,7 +123,8 @@ def _grouped_rows(
         leader = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest")).alias("leader")
         groups = store(texts.groupBy("label").agg(leader, F.sum("n_copies").alias("n_rows")))
         findings = salted_join(texts, groups, "label", "n_rows", "text_id")
-        findings = stored(findings.select("digest", "n_copies", "size", "leader", "n_rows"), "groups")
+        findings = findings.select("digest", "n_copies", "size", "leader", "n_rows")
+        findings = stored(findings, "near-duplicates")
     has_words = F.col("size") > 0
     return with_findings(rows.drop("text"), findings).withColumns(
         {

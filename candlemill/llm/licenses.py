@@ -155,8 +155,8 @@ class Scanner:
 
     def __init__(self, catalogue: Catalogue):
         self._catalogue = catalogue
-        texts = pa.array([text for _, text in (*catalogue.templates, *catalogue.phrases)], pa.utf8())
-        words = arrays.Words.split(texts, arrays.ALPHANUMERIC, lower=True)
+        texts = [text for _, text in (*catalogue.templates, *catalogue.phrases)]
+        words = arrays.Words.split(pa.array(texts, pa.string()), arrays.ALPHANUMERIC, lower=True)
         if min(catalogue.min_match, words.counts.min(initial=2)) < 2:
             raise ValueError("phrases, templates and matches need at least two words")
         vocabulary, tokens = words.distinct()

@@ -1,8 +1,9 @@
-"""Suffix order by prefix-free parsing (Boucher et al., "Prefix-free parsing for building big BWTs").
+"""Suffix order by prefix-free parsing.
 
 A rolling hash marks trigger strings, and a phrase runs from one trigger to the end of the next. No
 phrase suffix is then a prefix of another, so two suffixes of the text compare like their first
-phrase suffixes, and if those are equal, like the suffixes of the parse that follow.
+phrase suffixes, and if those are equal, like the suffixes of the parse that follow (Boucher et al.,
+"Prefix-free parsing for building big BWTs").
 """
 
 from dataclasses import dataclass

@@ -104,8 +104,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in windows of benchmark items, and of which items."""
-    found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
-    return found.select(
+    docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return find_contamination(docs, items).select(
         "doc_id",
         "n_words",
         "n_hit",

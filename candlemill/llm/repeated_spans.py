@@ -77,7 +77,8 @@ def _marks(texts: DataFrame, parsing: Parsing, store: Store) -> DataFrame:
         F.count("*").alias("n_alike"), F.bool_and("repeated").alias("settled")
     )
     heads = store(heads.where("n_alike > 1 AND NOT settled").drop("settled"))
-    contexts = store(_contexts(texts, salted_join(sent, heads, "head", "n_alike", "text_id"), parsing))
+    undecided = salted_join(sent, heads, "head", "n_alike", "text_id")
+    contexts = store(_contexts(texts, undecided, parsing))
     n_buckets = contexts.count() // BUCKET_STRETCHES + 1
     crowded = F.col("n_alike") > CROWDED_STRETCHES
     return (
@@ -103,7 +104,8 @@ def _stretches(texts: DataFrame, parsing: Parsing) -> DataFrame:
                 head, twins, spare = _heads(data, first, count, anchor, parsing)
                 text = np.searchsorted(offsets, first, "right") - 1
                 place = [ids[text], first - offsets[text], count, anchor - first]
-                yield pa.record_batch([*place, pa.array(head, mask=spare), twins | copied[text]], schema)
+                repeated = twins | copied[text]
+                yield pa.record_batch([*place, pa.array(head, mask=spare), repeated], schema)
 
     return texts.select("text_id", "n_copies", "text").mapInArrow(parse, STRETCHES)
 
@@ -132,7 +134,7 @@ def _cut(data: np.ndarray, offsets: np.ndarray, parsing: Parsing) -> Iterator[np
 def _heads(
     data: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, parsing: Parsing
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each stretch's head hash, whether it has a twin here, and whether an earlier twin stands in."""
+    """Each stretch's head hash, whether it has a twin here, and whether one stands in for it."""
     view, size = memoryview(data), parsing.head_bytes
     hashes = [xxhash.xxh3_64_intdigest(view[at : at + size]) for at in anchor.tolist()]
     heads = np.array(hashes, np.uint64).view(np.int64)
@@ -177,7 +179,8 @@ def _sorted_in_buckets(contexts: DataFrame, n_buckets: int, parsing: Parsing) ->
         starts, lengths = runs[:-1][repeated[runs[:-1]]], np.diff(runs)[repeated[runs[:-1]]]
         row = np.searchsorted(offsets, starts, "right") - 1
         first = bucket["first"].to_numpy()[row] + starts - offsets[row]
-        return pa.table([bucket["text_id"].to_numpy()[row], first, lengths, np.ones_like(row)], schema=schema)
+        text_ids = bucket["text_id"].to_numpy()[row]
+        return pa.table([text_ids, first, lengths, np.ones_like(row)], schema=schema)
 
     buckets = contexts.withColumn("bucket", F.pmod("head", F.lit(n_buckets)))
     return buckets.groupBy("bucket").applyInArrow(mark, MARKS)
@@ -212,15 +215,16 @@ def _covered(marks: Column, length: int) -> Column:
     def spans(lists: pa.Array) -> pa.Array:
         first, count, weight = (field.to_numpy() for field in lists.flatten().flatten())
         # Texts lie far apart on one axis, so that one sweep serves them all.
-        origin = np.repeat(np.arange(len(lists)) << 33, lists.value_lengths().to_numpy())
-        points, at = np.unique(np.append(origin + first, origin + first + count), return_inverse=True)
+        first = first + np.repeat(np.arange(len(lists)) << 33, lists.value_lengths().to_numpy())
+        points, at = np.unique(np.append(first, first + count), return_inverse=True)
         depth = np.cumsum(np.bincount(at, np.append(weight, -weight)))
         starts, stops = points[:-1][depth[:-1] > 0], points[1:][depth[:-1] > 0] + length - 1
         apart = np.ones(len(starts) + 1, np.bool_)
         apart[1:-1] = starts[1:] > stops[:-1]
         starts, stops = starts[apart[:-1]], stops[apart[1:]]
-        pairs = pa.StructArray.from_arrays([starts.astype("i4"), stops.astype("i4")], ["start", "stop"])
-        return pa.ListArray.from_arrays(np.searchsorted(starts >> 33, np.arange(len(lists) + 1)), pairs)
+        offsets = np.searchsorted(starts >> 33, np.arange(len(lists) + 1))
+        pairs = pa.record_batch({"start": starts.astype(np.int32), "stop": stops.astype(np.int32)})
+        return pa.ListArray.from_arrays(offsets, pairs.to_struct_array())
 
     return spans(marks)
 

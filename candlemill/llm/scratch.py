@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.paths import locate
 from candlemill.workspace import new_folder, setting
 
 # Once a step's result is written, nothing can need its shuffle files again.
@@ -43,11 +43,5 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     try:
         yield lambda rows: write_new(rows, f"{folder}/{next(numbers)}")
     finally:
-        file_system, path = hadoop_path(spark, folder)
+        path, file_system = locate(spark, folder)
         file_system.delete(path, True)
-
-
-def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system for `path`, and its own form of that path."""
-    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return parsed.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), parsed

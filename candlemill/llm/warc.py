@@ -8,7 +8,6 @@ from typing import Any, BinaryIO, TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,8 @@ from candlemill.llm.frames import (
     salted_join,
     utf8,
 )
-from candlemill.llm.scratch import hadoop_path, scratch
+from candlemill.llm.scratch import scratch
+from candlemill.sources.paths import arrow_location, locate
 
 SUFFIX = ".warc.zst"
 ARCHIVE_BYTES = 32 << 20
@@ -57,7 +57,8 @@ def read_archives(
         folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True
     )
     small = F.col("length") <= loaded_whole_bytes
-    large = files.where(~small).select("path", F.lit(None).cast("binary"))
+    uri = F.col("_metadata.file_path").alias("path")
+    large = files.where(~small).select(uri, F.lit(None).cast("binary"))
     schema = arrow_schema(RECORDS)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -71,7 +72,7 @@ def read_archives(
         for group in _groups(records(batches), _record_bytes, BLOCK_BYTES):
             yield pa.RecordBatch.from_pylist(group, schema)
 
-    return files.where(small).select("path", "content").union(large).mapInArrow(decode, RECORDS)
+    return files.where(small).select(uri, "content").union(large).mapInArrow(decode, RECORDS)
 
 
 def write_archives(
@@ -94,7 +95,7 @@ def write_archives(
     """
     bound_batches(pages.sparkSession)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    page = F.struct(column(page_id).cast("long").alias("id"), column(url).cast("string").alias("url"))
+    page = F.struct(column(page_id), column(url)).cast("struct<id: long, url: string>")
     rows = pages.select(page.alias("page"), utf8(html).alias("payload"))
     rows = rows.withColumn("digest", digest(F.col("payload")))
 
@@ -147,11 +148,11 @@ def _target(url: str | None) -> str:
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that Spark has just committed as text the suffix of archives."""
-    file_system, path = hadoop_path(spark, folder)
+    path, file_system = locate(spark, folder)
     for status in file_system.listStatus(path):
         name = status.getPath().getName()
         if name.endswith(".txt"):
-            _, target = hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
+            target, _ = locate(spark, f"{folder}/{name.removesuffix('.txt')}{SUFFIX}")
             if not file_system.rename(status.getPath(), target):
                 raise OSError(f"could not rename {name} in {folder}")
 
@@ -159,7 +160,7 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
 def _opened(path: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    file_system, inner = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    file_system, inner = arrow_location(path)
     return file_system.open_input_stream(inner, compression=None, buffer_size=BLOCK_BYTES)
 
 

@@ -12,7 +12,9 @@ from candlemill.sources.tables import small_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their results or along the way.
 CLASHING = "row digest text_id size kept n_words words spans label ids key salt id group".split()
-SYLLABLES = "an ar be con de en er for ge in is la le ment ne on or per ra re sta te ter tion".split()
+SYLLABLES = (
+    "an ar be con de en er for ge in is la le ment ne on or per ra re sta te ter tion"
+).split()
 
 # All texts in these tests are made up.
 ODD_TEXTS = [
@@ -53,7 +55,8 @@ def table(spark, rows, schema):
 
 def documents(spark, rows):
     """A table of documents from (doc_id, text)."""
-    return table(spark, [(i, text, "en", None, text and len(text) or 0) for i, text in rows], DOCUMENTS)
+    whole = [(doc_id, text, "en", None, len(text or "")) for doc_id, text in rows]
+    return table(spark, whole, DOCUMENTS)
 
 
 def with_odd_rows(texts):

@@ -25,7 +25,8 @@ def folder(spark, tmp_path_factory):
         *CLEAN,
     ]
     documents(spark, rows).write.parquet(str(path / "documents.parquet"))
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = table(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(str(path / "benchmark.parquet"))
     return str(path)
 
 

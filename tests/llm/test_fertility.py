@@ -14,8 +14,8 @@ BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 
 # Made-up sentences in several scripts.
 FOREIGN = {
-    "ru": "Вчера вечером мы долго гуляли по старому городу и говорили о том, как быстро идёт время.",
-    "el": "Χθες το βράδυ περπατήσαμε για ώρες στην παλιά πόλη και μιλήσαμε για τον χρόνο που περνά.",
+    "ru": "Вчера вечером мы гуляли по старому городу и говорили о том, как быстро идёт время.",
+    "el": "Χθες το βράδυ περπατήσαμε στην παλιά πόλη και μιλήσαμε για τον χρόνο που περνά.",
     "ko": "어제 저녁 우리는 오래된 도시를 한참 동안 걸으며 시간이 얼마나 빨리 가는지 이야기를 나누었다.",
     None: "Last night we walked through the old town for hours and talked about how time passes.",
 }

@@ -40,7 +40,8 @@ def test_the_article_is_found_in_any_layout(body):
 
 
 def test_references_white_space_and_unclosed_tags():
-    html = "<article><p><b> a&amp;b\n\t c<i>d</i><br>e&nbsp;&#233;<p>&nbsp;<p>see <a>this</a> &lt;p&gt;"
+    html = "<article><p><b> a&amp;b\n\t c<i>d</i><br>e&nbsp;&#233;<p>&nbsp;"
+    html += "<p>see <a>this</a> &lt;p&gt;"
     assert main_text(html) == "a&b cd e\u00a0é\n\nsee this <p>"
 
 

@@ -45,8 +45,9 @@ def assert_like_plain_search(spark, rows, items, search):
 def test_hits_are_those_of_a_plain_search(spark):
     item = prose("item", 30)
     words = item.split()
-    items = [(9, item), (10, item), (9, item), (2, "One, two!"), (3, None), (4, "..."), (5, "ÉCOLE")]
-    items += [(None, prose("unnamed", 12)), (6, "again " * 12), (7, "word never seen"), (8, "σίσυφοσ")]
+    items = [(9, item), (10, item), (9, item), (2, "One, two!"), (3, None), (4, "...")]
+    items += [(5, "ÉCOLE"), (8, "σίσυφοσ")]
+    items += [(None, prose("unnamed", 12)), (6, "again " * 12), (7, "word never seen")]
     texts = [
         f"{prose(1, 20)} {item} {prose(2, 20)} {item}",
         "-".join(words[5:15]).upper(),
@@ -68,10 +69,11 @@ def test_common_terms_and_large_benchmarks_give_the_same_hits(spark, monkeypatch
 
 def test_a_stored_index_answers_proximity_searches_without_python(spark):
     texts = ["so red green blue pink", "red green or blue pink", "red blue green pink"]
-    docs = documents(spark, list(enumerate([*texts, "red green a b c d blue pink", "green blue pink"])))
+    texts += ["red green a b c d blue pink", "green blue pink"]
+    docs = documents(spark, list(enumerate(texts)))
     items = table(spark, [(1, "red green blue pink")], ITEMS)
     found = find_contamination(docs, items, Search(slack=1), stored(build_index(docs), "index"))
-    matches = {row.doc_id: [(one.start, one.exact) for one in row.matches] for row in found.collect()}
+    matches = {row.doc_id: [(m.start, m.exact) for m in row.matches] for row in found.collect()}
     assert matches == {0: [(1, True)], 1: [(0, False)], 2: [(0, False)], 3: [], 4: []}
     assert not re.search("Python|Pandas|Arrow", plan_of(found) + plan_of(build_index(docs)))
 

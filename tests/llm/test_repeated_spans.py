@@ -36,7 +36,8 @@ def test_a_repeat_counts_from_exactly_one_window_and_never_across_texts(spark):
             shared = prose(f"{size} {seed}", 120)[:size]
             texts += [f"{prose(seed, 9)}<{shared}>{prose(seed, 9)}", f"({shared})"]
     whole = prose("split", 120)[:600]
-    assert_like_brute_force(spark, list(enumerate([*texts, whole, whole[:300], whole[300:]])), Parsing())
+    texts += [whole, whole[:300], whole[300:]]
+    assert_like_brute_force(spark, list(enumerate(texts)), Parsing())
 
 
 @pytest.mark.parametrize("crowded", [1, 6, 10_000])

@@ -26,7 +26,7 @@ def made_up_urls(seed, count):
 def token_sets(url):
     host, path = url.removeprefix("https://").split("/", 1)
     parts = {"host": host, "path": path}
-    tokens = sorted(f"{n}:{word}" for n, part in parts.items() for word in re.findall("[a-z]+", part))
+    tokens = sorted(f"{n}:{w}" for n, part in parts.items() for w in re.findall("[a-z]+", part))
     return [one for size in (1, 2, 3) for one in combinations(tokens, size)]
 
 
@@ -47,7 +47,7 @@ def test_rules_are_those_of_counting_every_combination(labelled, mined):
     least = max(MINING.min_count, MINING.min_support * sum(bad for _, bad in labelled))
     expected = {one: (n, n / every[one]) for one, n in blocked.items() if n >= least}
     found = {tuple(row.tokens): (row.n_blocked, row.confidence) for row in mined.collect()}
-    assert found == {one: rule for one, rule in expected.items() if rule[1] >= MINING.min_confidence}
+    assert found == {one: n for one, n in expected.items() if n[1] >= MINING.min_confidence}
 
 
 def test_held_out_urls_are_judged_right_without_python(spark, mined):

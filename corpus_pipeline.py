@@ -12,10 +12,14 @@ from candlemill.llm.fertility import judge_quality
 from candlemill.llm.frames import carried, column
 from candlemill.llm.jaccard_join import drop_near_duplicates
 from candlemill.llm.phrase_index import find_contamination
+from candlemill.llm.prefix_free import Parsing
 from candlemill.llm.queries import checked_tokens, read
 from candlemill.llm.repeated_spans import remove_repeats
 from candlemill.llm.scratch import scratch, stored
 
+# Passages of more than fifty words are to go, and fifty short words take about 200 bytes.
+PASSAGES = Parsing(length=200)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts too. Repeated rows share a fate."""
@@ -34,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that is left blank goes, as do repeated rows of at least a passage's length. One from
     which nothing is cut stays as it is, even if its text is null or empty.
     """
-    cut = remove_repeats(_boxed(docs), whole_characters=True, keep=["row", "has_text"])
+    cut = remove_repeats(_boxed(docs), PASSAGES, whole_characters=True, keep=["row", "has_text"])
     changed = F.col("n_removed") > 0
     cut = cut.withColumn("text", F.when(F.col("has_text"), F.col("kept").cast("string")))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))

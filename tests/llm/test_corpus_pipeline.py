@@ -6,7 +6,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.support import bag, documents, edited, prose, table
 
-ITEM, PASSAGE, ORIGINAL = prose("item", 25), prose("passage", 110), prose("original", 300)
+ITEM, PASSAGE, ORIGINAL = prose("item", 25), prose("passage", 51), prose("original", 300)
 CLEAN = [(doc_id, prose(doc_id, 200)) for doc_id in range(20, 40)] + [(40, prose(40, 30_000))]
 
 

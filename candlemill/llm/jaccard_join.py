@@ -39,7 +39,8 @@ def near_duplicate_groups(
     doc_id: str = "doc_id",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per row: `n_shingles`, the smallest id that links reach as `component_id`, and `group_size`.
+    """Per row: `n_shingles`, the smallest id that links reach as `component_id`, `group_size`, and
+    the smallest id with the very same text as `copy_of`.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text's set holds its
     distinct runs of `width` words, or its whole sequence if that is shorter, as 63-bit hashes. Two
@@ -50,7 +51,7 @@ def near_duplicate_groups(
     Columns outside `keep` are ignored, and an empty table gives no rows.
     """
     rows = _grouped_rows(docs, rule, width, text, doc_id, keep)
-    return unpacked(rows, ["n_shingles", "component_id", "group_size"])
+    return unpacked(rows, ["n_shingles", "component_id", "group_size", "copy_of"])
 
 
 def drop_near_duplicates(
@@ -80,7 +81,7 @@ def similar_pairs(
 ) -> DataFrame:
     """Every link between two different texts, once: `id_a`, `id_b`, `intersection` and `union`.
 
-    A text goes by the smallest id of its copies, and sets are those of `near_duplicate_groups`.
+    Sets and odd rows are those of `near_duplicate_groups`, and a text goes by its `copy_of` there.
     This result grows with the square of a group's size, so use it to audit rather than to clean.
     """
 
@@ -96,13 +97,8 @@ def similar_pairs(
     with scratch(docs.sparkSession, "jaccard-join") as store:
         texts = store(distinct_texts(rows, F.min("id").alias("id")))
         sets = store(ordered_sets(texts, width, rule.percent, store))
-        unlinked = _linkable(sets).withColumn("label", F.col("text_id"))
-        members = _tiles_by_prefix(unlinked, rule, store)
-        # In a tile of two cells, the pairs within either cell belong to another tile.
-        across = F.col("tile.low") != F.col("tile.high")
-        side = F.when(across, F.col("cell")).otherwise(F.col("label"))
         schema = "a long, b long, intersection long, union long"
-        links = _in_tiles(members.withColumn("label", side), sets, rule, pairs, schema)
+        links = _in_tiles(_tiles_of_all_links(sets, rule, store), sets, rule, pairs, schema)
         for end in "ab":
             links = links.join(texts.selectExpr(f"text_id AS {end}", f"id AS id_{end}"), end)
         ends = F.sort_array(F.array("id_a", "id_b"))
@@ -110,6 +106,42 @@ def similar_pairs(
         return stored(links, "similar-pairs")
 
 
+def link_counts(
+    docs: DataFrame,
+    rule: Jaccard = Jaccard(),
+    width: int = SHINGLE_WORDS,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+) -> DataFrame:
+    """Per row: `n_links`, the number of other rows that it links to, its own copies included.
+
+    Sets and odd rows are those of `near_duplicate_groups`. No pair leaves its tile, but each is
+    examined, so the work grows with the square of a group's different texts.
+    """
+
+    def counts(members: pa.Table, tile: Tile) -> pa.Table:
+        copies = members["n_copies"].to_numpy()
+        found = np.zeros_like(copies)
+        for one, others, _ in tile.answers(members["label"].to_numpy()):
+            found[one] += copies[others].sum()
+            found[others] += copies[one]
+        return pa.table({"text_id": members["text_id"], "found": found})
+
+    rows = keyed_texts(docs, text, keep)
+    with scratch(docs.sparkSession, "jaccard-join") as store:
+        texts = store(distinct_texts(rows))
+        sets = store(ordered_sets(texts, width, rule.percent, store))
+        texts = texts.drop("text").join(sets.select("text_id", "size"), "text_id")
+        members = _tiles_of_all_links(sets, rule, store)
+        members = members.join(texts.select("text_id", "n_copies"), "text_id")
+        totals = _in_tiles(members, sets, rule, counts, "text_id long, found long")
+        totals = totals.groupBy("text_id").agg(F.sum("found").alias("found"))
+        n_links = "if(size = 0, 0, n_copies - 1 + zeroifnull(found)) AS n_links"
+        findings = texts.join(totals, "text_id", "left").selectExpr("digest", "n_copies", n_links)
+        findings = stored(findings, "link-counts")
+    return unpacked(with_findings(rows.drop("text"), findings), ["n_links"])
+
+
 def _grouped_rows(
     docs: DataFrame, rule: Jaccard, width: int, text: str, doc_id: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -123,7 +155,7 @@ def _grouped_rows(
         leader = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "digest")).alias("leader")
         groups = store(texts.groupBy("label").agg(leader, F.sum("n_copies").alias("n_rows")))
         findings = salted_join(texts, groups, "label", "n_rows", "text_id")
-        findings = findings.select("digest", "n_copies", "size", "leader", "n_rows")
+        findings = findings.withColumnRenamed("id", "copy_of").drop("text_id", "label", "n_bytes")
         findings = stored(findings, "near-duplicates")
     has_words = F.col("size") > 0
     return with_findings(rows.drop("text"), findings).withColumns(
@@ -176,42 +208,65 @@ def _in_cells(sets: DataFrame, store: Store) -> DataFrame:
     return sets.withColumn("cell", F.xxhash64("key", part))
 
 
+def _tiles_of_all_links(sets: DataFrame, rule: Jaccard, store: Store) -> DataFrame:
+    """Members whose labels differ exactly for the pairs that this tile and no other is to join."""
+    members = _tiles_by_prefix(_linkable(sets).withColumn("label", F.col("text_id")), rule, store)
+    return members.withColumn("label", F.expr("if(tile[0] = tile[1], text_id, cell)"))
+
+
 def _tiles_by_prefix(sets: DataFrame, rule: Jaccard, store: Store) -> DataFrame:
     """The members of each tile, which is a pair of cells.
 
     A set goes to the tile of its own cell and another only if that cell has a set of another label
     with which it shares a prefix token, early enough in both for them to link.
     """
-    size = F.col("size")
-    prefix = F.col("n_shared") + 1 - _ceiling(rule.percent * size, 100)
-    sets = sets.withColumns(
-        {"key": F.element_at("tokens", -1), "tokens": F.slice("tokens", 1, prefix.cast("int"))}
+    prefix = F.col("n_shared") + 1 - _ceiling(rule.percent * F.col("size"), 100)
+    sets = sets.drop("min_hashes").withColumns(
+        {
+            "commonest": F.element_at("tokens", -1),
+            "tokens": F.slice("tokens", 1, prefix.cast("int")),
+        }
     )
-    sets = _in_cells(store(sets.drop("min_hashes")), store)
+    # A large group gets cells of its own. Other sets lie with those of the same commonest token.
+    sets = _in_cells(store(sets).withColumn("key", F.col("label")), store)
+    key = F.when(F.isnull("n_cells"), F.col("commonest")).otherwise(F.col("label"))
+    sets = _in_cells(sets.withColumn("key", key).drop("n_cells", "n_sets"), store)
     entries = sets.select("*", F.posexplode("tokens").alias("position", "token"))
     entries = entries.withColumn("rest", F.col("n_shared") - F.col("position"))
     entries = entries.select("token", "cell", "text_id", "label", "size", "rest")
 
-    lists = entries.groupBy("token", F.col("cell").alias("other_cell")).agg(
+    met = entries.join(_opposite_lists(entries, store), ["token", "cell"])
+    apart = F.expr("other.first_label != label OR other.last_label != label")
+    in_reach = rule.links(F.least("rest", "other.most_rest"), met.size, F.col("other.least_size"))
+    tile = F.sort_array(F.array("cell", "other.cell")).alias("tile")
+    return met.where(apart & in_reach).select(tile, "text_id", "label", "cell").distinct()
+
+
+def _opposite_lists(entries: DataFrame, store: Store) -> DataFrame:
+    """For each token and cell, a summary of the token's list in every `other` cell it must meet.
+
+    Cells that hold nothing but the token's main label never meet one another. So a huge group costs
+    in proportion to its size times the few sets that resemble it without belonging to it.
+    """
+    lists = entries.groupBy("token", "cell").agg(
         F.count("*").alias("n_entries"),
         F.min("label").alias("first_label"),
         F.max("label").alias("last_label"),
         F.min("size").alias("least_size"),
         F.max("rest").alias("most_rest"),
     )
-    mixed = lists.groupBy("token").agg(
-        F.sum("n_entries").alias("n_entries"),
+    tokens = lists.groupBy("token").agg(
+        F.count("*").alias("n_lists"),
+        F.max_by("first_label", F.struct("n_entries", "cell")).alias("main"),
         (F.min("first_label") != F.max("last_label")).alias("mixed"),
     )
-    lists = store(lists.drop("n_entries").join(mixed.where("mixed"), "token"))
-    met = salted_join(entries, lists, "token", "n_entries", "text_id")
-    apart = (F.col("first_label") != F.col("label")) | (F.col("last_label") != F.col("label"))
-    within_reach = rule.links(F.least("rest", "most_rest"), size, F.col("least_size"))
-    tile = F.struct(
-        F.least("cell", "other_cell").alias("low"), F.greatest("cell", "other_cell").alias("high")
-    )
-    members = met.where(apart & within_reach).select(tile.alias("tile"), "text_id", "label", "cell")
-    return members.distinct()
+    lists = store(lists.join(tokens.where("mixed"), "token"))
+    summary = F.struct("cell", "first_label", "last_label", "least_size", "most_rest")
+    every = lists.select("token", summary.alias("one"))
+    odd = lists.where("first_label != main OR last_label != main")
+    odd = odd.select("token", "n_lists", summary.alias("odd"))
+    both_ways = "inline(array(struct(one.cell, odd AS other), struct(odd.cell, one AS other)))"
+    return salted_join(every, odd, "token", "n_lists", "one").selectExpr("token", both_ways)
 
 
 def _ceiling(dividend: Column, divisor: int) -> Column:

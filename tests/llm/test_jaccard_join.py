@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from candlemill.llm import arrays, jaccard_join, shingles
 from candlemill.llm.components import connected_components
-from candlemill.llm.jaccard_join import near_duplicate_groups, similar_pairs
+from candlemill.llm.jaccard_join import link_counts, near_duplicate_groups, similar_pairs
 from candlemill.llm.scratch import scratch
 from candlemill.llm.set_skipping import Jaccard, Tile
 from tests.llm.support import (
@@ -36,8 +36,10 @@ def assert_like_brute_force(spark, rows, percent=80, width=5):
     expected = Counter()
     for (doc_id, text), group in zip(rows, groups_of([text for _, text in rows], percent, width)):
         smallest = min((rows[at][0] for at in group if rows[at][0] is not None), default=None)
-        expected[doc_id, len(shingle_set(text, width)), smallest, len(group)] += 1
-    assert bag(found, "doc_id", "n_shingles", "component_id", "group_size") == expected
+        copies = [i for i, other in rows if (other or "") == (text or "") and i is not None]
+        size = len(shingle_set(text, width))
+        expected[doc_id, size, smallest, len(group), min(copies, default=None)] += 1
+    assert bag(found, "*") == expected
 
 
 def test_groups_are_those_of_all_pairs(spark):
@@ -68,6 +70,32 @@ def test_every_link_between_different_texts_is_listed_once(spark, monkeypatch):
     assert bag(similar_pairs(documents(spark, list(enumerate(texts)))), "*") == expected
 
 
+def test_links_are_counted_with_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_TOKENS", 2000)
+    rows = with_odd_rows(near_copies())
+    sets = [shingle_set(text) for _, text in rows]
+    counts = [sum(linked(one, other) for other in sets) - bool(one) for one in sets]
+    expected = Counter(zip((doc_id for doc_id, _ in rows), counts))
+    assert bag(link_counts(documents(spark, rows)), "*") == expected
+
+
+def test_the_cells_of_a_large_group_meet_its_outliers_but_not_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_TOKENS", 10_000)
+    base, tiles, by_prefix = prose("base", 150), {}, jaccard_join._tiles_by_prefix
+
+    def recorded(*arguments):
+        members = by_prefix(*arguments)
+        for row in members.collect():
+            tiles.setdefault(tuple(row.tile), set()).add(row.label)
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_tiles_by_prefix", recorded)
+    texts = [edited(base, seed, 1) for seed in range(300)]
+    texts += [edited(base, seed, 4) for seed in range(1000, 1040)]
+    assert_like_brute_force(spark, list(enumerate(texts)))
+    assert tiles and all(len(labels) > 1 for labels in tiles.values())
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -47,28 +47,32 @@ from candlemill.workspace import materialize
 
 SNAPSHOT_FOLDER = ("snapshot_date", "ticker")
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LANDING_SUFFIX}"}
+COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 LISTED_FILE = schema_of(uri=STRING, upload_id=BIGINT, body=STRING)
 
 
-def write_landing(snapshots: DataFrame, folder: str) -> None:
+def write_landing(snapshots: DataFrame, folder: str, all_new: bool = False) -> None:
     """Write one CSV file per symbol and run date, in date order, replacing only those.
 
     A row without a date is no bar; it only has its file written. Files are staged out of sight and
-    moved into place whole.
+    moved into place whole. `all_new` promises that none of them has landed before. Each task then
+    publishes its own files, where otherwise the job swaps them in one by one at its end.
     """
     ticker = ticker_folder("symbol").alias("ticker")
-    (
+    writer = (
         snapshots.withColumn("position", row_position(Series(("snapshot_date", "symbol"))))
         .select("snapshot_date", ticker, F.inline(csv_rows(F.col("position") == 0)))
         .where(F.isnotnull(FIELD_LINE))
         .sortWithinPartitions(*SNAPSHOT_FOLDER, "line_order", FIELD_LINE)
         .drop("line_order")
         .write.partitionBy(*SNAPSHOT_FOLDER)
-        .option("partitionOverwriteMode", "dynamic")
         .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(folder, mode="overwrite")
     )
+    if all_new:
+        writer.options(**COMMIT_BY_TASK).csv(folder, mode="append")
+    else:
+        writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
 
 
 def read_landing(

@@ -76,9 +76,11 @@ def find_contamination(
         places = stored(places, "phrase-places")
 
     rows = docs.select(carried(keep), column(text).alias("text"), _text_key(text, doc_id))
-    rows = rows.join(places, "text_key", "left").withColumn("words", _words("text"))
-    matches = F.coalesce(_verified(F.col("places"), search.slack), F.array())
-    rows = rows.select("row", F.size("words").alias("n_words"), matches.alias("matches"))
+    rows = rows.join(places, "text_key", "left")
+    # As a variable, the words are cut once. A column would be inlined into every comparison.
+    bound = F.transform(F.array(_words("text")), lambda words: _verified(words, search.slack))
+    matches = F.when(F.isnotnull("places"), bound[0]).otherwise(F.array())
+    rows = rows.select("row", F.size(_words("text")).alias("n_words"), matches.alias("matches"))
 
     def inside(match: Column) -> Column:
         last = F.least(match["start"] + match["length"], F.col("n_words")) - 1
@@ -152,15 +154,15 @@ def _intersect(index: DataFrame, probes: DataFrame, search: Search) -> DataFrame
     return places
 
 
-def _verified(places: Column, slack: int) -> Column:
-    """The places at which the row's `words` hold all terms, as matches in order."""
+def _verified(words: Column, slack: int) -> Column:
+    """Those of a row's `places` at which its `words` hold all terms, as matches in order."""
 
     def holds(place: Column, slack: int) -> Column:
         def found(offset: Column) -> Column:
             at = place["start"] + offset
             return F.exists(
                 F.sequence(at - slack, at + slack),
-                lambda near: ascii_lower(F.get("words", near)).eqNullSafe(place["terms"][offset]),
+                lambda near: ascii_lower(F.get(words, near)).eqNullSafe(place["terms"][offset]),
             )
 
         return F.forall(F.sequence(F.lit(0), F.size(place["terms"]) - 1), found)
@@ -173,4 +175,4 @@ def _verified(places: Column, slack: int) -> Column:
             place["item_ids"].alias("item_ids"),
         )
 
-    return F.sort_array(F.transform(F.filter(places, lambda place: holds(place, slack)), match))
+    return F.sort_array(F.transform(F.filter("places", lambda place: holds(place, slack)), match))

@@ -78,6 +78,12 @@ def test_a_stored_index_answers_proximity_searches_without_python(spark):
     assert not re.search("Python|Pandas|Arrow", plan_of(found) + plan_of(build_index(docs)))
 
 
+def test_a_filter_on_the_verdict_cuts_a_long_text_into_words_only_once(spark):
+    docs = documents(spark, [(1, "one two three " * 30_000), (2, "three two one")])
+    found = find_contamination(docs, table(spark, [(1, "one two three")], ITEMS))
+    assert bag(found.where("NOT contaminated"), "doc_id") == {(2,): 1}
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "some words")]), table(spark, [(1, "some")], ITEMS)
     assert find_contamination(docs.limit(0), items).collect() == []

@@ -79,8 +79,8 @@ def extract_main_text(
 
     Character references are decoded, and ASCII white space in a block becomes one space. A null or
     empty page, or one of furniture only, gives an empty text. Long or malformed pages are read to
-    their end, and regions that tie are all kept. Repeated rows give the same text, columns outside
-    `keep` are ignored, and an empty table gives no rows.
+    their end, and of regions that tie the first wins. Repeated rows give the same text, columns
+    outside `keep` are ignored, and an empty table gives no rows.
     """
 
     def kernel(block: pa.Array) -> dict[str, list[str]]:
@@ -103,6 +103,7 @@ class Element:
     unseen: bool = False
     furniture_names: frozenset[str] = frozenset()
     region: "Element | None" = None
+    titled: bool = False
 
 
 @dataclass
@@ -223,17 +224,27 @@ def main_text(html: str, settings: Extraction = Extraction()) -> str:
     ratios = chars / np.array([max(line.n_tags, 1) for line in lines])
     dense = np.flatnonzero(eligible & high_cluster(smoothed(ratios, settings.sigma), eligible))
 
-    scores: Counter[Element] = Counter()
-    for at in dense:
-        scores[lines[at].element.region] += chars[at]
-    needed = settings.region_share * max(scores.values())
     chosen = np.zeros(len(lines), np.bool_)
-    for region in (region for region, score in scores.items() if score >= needed):
+    for region in _content_regions([lines[at] for at in dense], settings):
         first, stop = (region.first, region.stop) if region.parent else _loose_run(lines, dense)
+        while first > 0 and lines[first - 1].block in HEADINGS and not lines[first - 1].link_chars:
+            first -= 1
         chosen[first:stop] = True
     return "\n\n".join(lines[at].text for at in np.flatnonzero(chosen & eligible))
 
 
+def _content_regions(dense: list[Line], settings: Extraction) -> list[Element]:
+    """The large regions with a title, or else the densest with its large parent and siblings."""
+    scores: Counter[Element] = Counter()
+    for line in [line for line in dense if line.block not in HEADINGS] or dense:
+        scores[line.element.region] += len(line.text)
+    best = max(scores, key=scores.get)
+    large = [one for one, score in scores.items() if score >= settings.region_share * scores[best]]
+    if titled := [one for one in large if one.titled]:
+        return titled
+    return [one for one in large if best.parent in (one, one.parent)]
+
+
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """`values` convolved with a Gaussian; beyond the ends they count as 0."""
     radius = int(np.ceil(3 * sigma))
@@ -272,6 +283,8 @@ def _resolve(elements: list[Element], lines: list[Line]) -> None:
         element.furniture_names |= parent.furniture_names
         opens = element.tag == "article" or (element.tag in CONTAINERS and several)
         element.region = element if opens and parent.region.tag != "article" else parent.region
+    for line in lines:
+        line.element.region.titled |= line.block == "h1"
 
 
 def _eligible(lines: list[Line], settings: Extraction) -> np.ndarray:

@@ -32,8 +32,12 @@ REMARKS = f"<p>{prose(4, 200)}</p><p>{prose(5, 200)}</p>"
         "<article>" + STORY.replace("<p>", "<div class='ad-slot'>Buy now</div><p>") + LINKS,
         "<article><header>" + STORY.replace("</h1>", "</h1>Posted in news</header>"),
         f"<div>{STORY}<p hidden>No</p><form><p>Sign up<button>Go</button></form><!-- x --></div>",
+        f"<div>{STORY}</div><div>{REMARKS}</div>",
+        "<div>" + STORY.replace("</h1>", "</h1><div>") + f"</div><div><div>Ann<p>{prose(7, 120)}",
     ],
-    ids="semantic plain table loose replies comments wrapped adverts header unseen".split(),
+    ids=(
+        "semantic plain table loose replies comments wrapped adverts header unseen unnamed nested"
+    ).split(),
 )
 def test_the_article_is_found_in_any_layout(body):
     assert main_text(f"{HEAD}<body>{body}") == TEXT

@@ -79,9 +79,10 @@ def run_date_of(key: Column) -> Column:
     return parse_day_first_date(F.split_part(key, F.lit("/"), F.lit(2)))
 
 
-def extraction_date_of(key: Column) -> Column:
-    """The run date of an extracted file; null for any other key."""
-    return parse_date(F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1))
+def folder_date_of(key: Column) -> Column:
+    """The run date of a delivered or of an extracted file, else null."""
+    extracted_on = F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1)
+    return F.coalesce(run_date_of(key), parse_date(extracted_on))
 
 
 def folder_of(key: Column) -> Column:

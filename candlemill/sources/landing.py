@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.object_keys import (
     LANDING_PREFIX,
     LANDING_SUFFIX,
-    extraction_date_of,
+    folder_date_of,
     is_landing_csv,
     landing_key,
     run_date_of,
@@ -168,7 +168,7 @@ def read_snapshot(
     files = materialize(files if symbols is None else files.where(files.symbol.isin(list(symbols))))
 
     def checked(chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        fetched = matching(uploads, chosen.select(*UPLOAD_KEY)).repartition("object_key")
+        fetched = current_uploads(matching(uploads, chosen.select(*UPLOAD_KEY)))
         status = materialize(usable_files(file_status(fetched)))
         return status, snapshot_bars(fetched, status)
 
@@ -187,15 +187,11 @@ def read_by_landing_key(spark: SparkSession, folder: str, key: str) -> DataFrame
 
 
 def _runs_of(keys: DataFrame, folder: str) -> DataFrame:
-    runs = keys.select(_run_date(F.col("object_key"))).distinct()
+    runs = keys.select(folder_date_of(F.col("object_key"))).distinct()
     run_dates = [day for (day,) in runs.collect()]
     return read_landing(keys.sparkSession, folder, None if None in run_dates else run_dates)
 
 
-def _run_date(key: Column) -> Column:
-    return F.coalesce(run_date_of(key), extraction_date_of(key))
-
-
 def _as_listed(files: DataFrame) -> DataFrame:
     # Only filters on `_metadata` skip files.
     return files.select(
@@ -218,7 +214,7 @@ def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
     return files.select(
         stable_key(key).alias("object_key"),
         "upload_id",
-        _run_date(key).alias("snapshot_date"),
+        folder_date_of(key).alias("snapshot_date"),
         symbol_of(key, ticker_cell("body")).alias("named_symbol"),
         "body",
     )

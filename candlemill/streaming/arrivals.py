@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.functions.object_keys import folder_of, run_date_of, trusted_key
+from candlemill.functions.object_keys import folder_date_of, folder_of, trusted_key
 from candlemill.operators.arrivals import (
     DEFAULT_BUCKET,
     NOTICE_KEY,
@@ -89,7 +89,7 @@ def _seen_notices(spark: SparkSession, folder: str) -> KeyedTable:
 def _record(seen: KeyedTable, notices: DataFrame) -> DataFrame:
     """Store a batch of notices. A repeated or replayed one only replaces itself."""
     key = F.col("object_key")
-    placed = {"folder": folder_of(key), "snapshot_date": run_date_of(key)}
+    placed = {"folder": folder_of(key), "snapshot_date": folder_date_of(key)}
     return seen.upsert(notices.distinct().withColumns(placed))
 
 

@@ -103,9 +103,10 @@ def _stretches(texts: DataFrame, parsing: Parsing) -> DataFrame:
             for first, count, anchor in _cut(data, offsets, parsing):
                 head, twins, spare = _heads(data, first, count, anchor, parsing)
                 text = np.searchsorted(offsets, first, "right") - 1
+                count = _merged_counts(first, count, spare)
                 place = [ids[text], first - offsets[text], count, anchor - first]
-                repeated = twins | copied[text]
-                yield pa.record_batch([*place, pa.array(head, mask=spare), repeated], schema)
+                columns = [*place, pa.array(head, mask=spare), twins | copied[text]]
+                yield pa.record_batch(columns, schema).filter(count > 0)
 
     return texts.select("text_id", "n_copies", "text").mapInArrow(parse, STRETCHES)
 
@@ -150,6 +151,15 @@ def _heads(
     return heads, twins, spare
 
 
+def _merged_counts(first: np.ndarray, count: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Give the first of adjoining spare stretches all their windows. Periodic text is one run."""
+    adjoins = spare[1:] & spare[:-1] & (first[1:] == first[:-1] + count[:-1])
+    leading = np.flatnonzero(np.append(True, ~adjoins)[: len(first)])
+    merged = np.zeros_like(count)
+    merged[leading] = arrays.piece_sums(count, np.append(leading, len(count)))
+    return merged
+
+
 def _contexts(texts: DataFrame, stretches: DataFrame, parsing: Parsing) -> DataFrame:
     """Add to each stretch the bytes that its windows cover."""
     schema = arrow_schema(CONTEXTS)

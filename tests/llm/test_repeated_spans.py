@@ -57,6 +57,11 @@ def test_spans_can_be_widened_to_whole_characters(spark):
     assert sorted(bytes(row.kept) for row in result) == [b"xx", b"yy"]
 
 
+def test_a_huge_run_of_one_byte_is_one_span(spark):
+    (row,) = remove_repeats(documents(spark, [(1, "<" + "a" * 1_000_000 + ">")])).collect()
+    assert (row.spans, row.kept) == ([(1, 1_000_001)], b"<>")
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -81,19 +81,21 @@ def test_links_are_counted_with_copies(spark, monkeypatch):
 
 def test_the_cells_of_a_large_group_meet_its_outliers_but_not_each_other(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_TOKENS", 10_000)
-    base, tiles, by_prefix = prose("base", 150), {}, jaccard_join._tiles_by_prefix
+    base, met, by_prefix = prose("base", 150), [], jaccard_join._tiles_by_prefix
 
     def recorded(*arguments):
         members = by_prefix(*arguments)
-        for row in members.collect():
-            tiles.setdefault(tuple(row.tile), set()).add(row.label)
+        met.extend(members.collect())
         return members
 
     monkeypatch.setattr(jaccard_join, "_tiles_by_prefix", recorded)
     texts = [edited(base, seed, 1) for seed in range(300)]
     texts += [edited(base, seed, 4) for seed in range(1000, 1040)]
     assert_like_brute_force(spark, list(enumerate(texts)))
-    assert tiles and all(len(labels) > 1 for labels in tiles.values())
+    ((large, _),) = Counter(row.label for row in met).most_common(1)
+    its_cells = {row.cell for row in met if row.label == large}
+    assert len(its_cells) > 1
+    assert not any(its_cells.issuperset(row.tile) for row in met)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -63,3 +63,8 @@ def normal_density(x: Column, mean: Column, deviation: Column) -> Column:
     """The height of the bell curve at `x`."""
     z = (x - mean) / deviation
     return F.exp(-0.5 * z * z) / (deviation * math.sqrt(math.tau))
+
+
+def root_mean_square(values: Column) -> Column:
+    """The root of the mean squared value of a group; null if it has none."""
+    return F.sqrt(F.avg(values * values))

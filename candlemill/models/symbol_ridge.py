@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.statistics import root_mean_square
+from candlemill.functions.windows import following
 from candlemill.models.least_squares import DEFAULT_PENALTY, Moments
 from candlemill.operators.ordering import series_tail
 from candlemill.operators.scaling import scale_with_bounds, to_price
@@ -18,6 +20,7 @@ from candlemill.operators.sequences import (
     next_step_label,
 )
 from candlemill.schemas import BIGINT, DOUBLES, FEATURES, STRING, schema_of
+from candlemill.series import DAILY
 
 MIN_TRAIN_SAMPLES = 30
 COEFFICIENTS = schema_of(symbol=STRING, n_train=BIGINT, coefficients=DOUBLES)
@@ -83,3 +86,27 @@ class SymbolModels:
             F.col("next_close").alias("actual_close"),
             "predicted_close",
         )
+
+    def live_errors(self, features: DataFrame, ends: DataFrame) -> DataFrame:
+        """The errors, in price units, on the rows after each symbol's `trained_until` in `ends`.
+
+        Each such row is forecast from the one before it, however long the gap between them. The
+        baseline repeats that row's close, and `n_outside` counts closes beyond the stored bounds.
+        """
+        ahead = {f"next_{name}": following(name, DAILY) for name in ("date", "close")}
+        steps = features.withColumns(ahead).join(ends, "symbol")
+        live = self.forecast(steps.where(F.col("next_date") > F.col("trained_until")))
+        actual = F.col("next_close")
+        error = F.col("predicted_close") - actual
+        is_outside = ~actual.between(F.col("data_min"), F.col("data_max"))
+        return (
+            live.join(self.bounds.where(F.col("feature") == "close"), "symbol")
+            .groupBy("symbol")
+            .agg(
+                F.count("*").alias("n_live"),
+                F.count_if(is_outside).alias("n_outside"),
+                F.avg(error).alias("bias"),
+                root_mean_square(error).alias("live_rmse"),
+                root_mean_square(F.col("close") - actual).alias("baseline_rmse"),
+            )
+        )

@@ -6,8 +6,10 @@ A model folder holds `coefficients`, their scaling `bounds` and the `test_foreca
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.statistics import root_mean_square
 from candlemill.models.least_squares import DEFAULT_PENALTY
 from candlemill.models.symbol_ridge import COEFFICIENTS, SymbolModels, fit_symbol_models
+from candlemill.operators.indicators import usable_features
 from candlemill.operators.scaling import scale_with_bounds
 from candlemill.operators.sequences import DEFAULT_SAMPLING, Sampling
 from candlemill.plans.training_set import load_bounds, store_bounds
@@ -53,12 +55,34 @@ def predict_next_close(features: DataFrame, model_folder: str, path: str) -> Dat
     The forecasts are returned, and replace those of the same symbol and date in `forecast_table`.
     """
     spark = features.sparkSession
+    forecasts = load_symbol_models(spark, model_folder).forecast_latest(features)
+    rated = forecasts.join(_track_record(spark, model_folder), "symbol")
+    return forecast_table(spark, path).upsert(rated)
+
+
+def monitor_forecasts(
+    bars: DataFrame, trained_on: DataFrame, model_folder: str, path: str
+) -> DataFrame:
+    """Check every stored model against the `bars` that follow those it was `trained_on`.
+
+    A `live_rmse` well above `test_rmse` or `baseline_rmse` calls for retraining, and closes outside
+    the stored bounds for new ones. A symbol without live rows has counts of 0 and no live errors.
+    Nothing is refitted. The report is returned, and replaces the one at `path`.
+    """
+    spark = bars.sparkSession
+    models = load_symbol_models(spark, model_folder)
+    ends = trained_on.groupBy("symbol").agg(F.max("date").alias("trained_until"))
+    live = models.live_errors(usable_features(bars), ends)
+    report = _track_record(spark, model_folder).join(live, "symbol", "left")
+    counted = report.fillna(0, ["n_live", "n_outside"])
+    return write_table(counted.select(*live.columns, "test_rmse"), path)
+
+
+def _track_record(spark: SparkSession, model_folder: str) -> DataFrame:
     error = F.col("predicted_close") - F.col("actual_close")
-    track_record = (
+    return (
         spark.read.schema(TEST_FORECASTS)
         .parquet(f"{model_folder}/test_forecasts")
         .groupBy("symbol")
-        .agg(F.count("*").alias("n_test"), F.sqrt(F.avg(error * error)).alias("test_rmse"))
+        .agg(F.count("*").alias("n_test"), root_mean_square(error).alias("test_rmse"))
     )
-    forecasts = load_symbol_models(spark, model_folder).forecast_latest(features)
-    return forecast_table(spark, path).upsert(forecasts.join(track_record, "symbol"))

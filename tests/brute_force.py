@@ -77,6 +77,30 @@ def latest_ridge_forecasts(tables, updated=False):
     )
 
 
+def live_ridge_errors(tables):
+    last_bar = sql_result("vendor_bars", tables).to_pandas().groupby("symbol").date.max()
+    before, after, report = usable_rows(tables), usable_rows(tables, updated=True), []
+    for symbol, model in symbol_models(tables).items():
+        rows, seen = after.get(symbol, before[symbol][:0]), before[symbol].close
+        is_live = (rows.date > last_bar[symbol]).to_numpy()[1:]
+        inputs, closes = rows[:-1][is_live], rows.close.to_numpy()[1:][is_live]
+        errors, any_live = model.predict(inputs) - closes, len(closes) > 0
+        report.append(
+            {
+                "symbol": symbol,
+                "n_live": len(closes),
+                "n_outside": int(((closes < seen.min()) | (closes > seen.max())).sum()),
+                "bias": errors.mean() if any_live else None,
+                "live_rmse": rmse(errors) if any_live else None,
+                "baseline_rmse": rmse(inputs.close - closes) if any_live else None,
+                "test_rmse": rmse(model.predict(model.test_inputs) - model.test_labels.close),
+            }
+        )
+    errors = dict.fromkeys(("bias", "live_rmse", "baseline_rmse", "test_rmse"), pa.float64())
+    counts = {"symbol": pa.string(), "n_live": pa.int64(), "n_outside": pa.int64()}
+    return pa.Table.from_pylist(report, pa.schema(counts | errors))
+
+
 def pooled_samples(tables, window):
     """All symbols' scaled samples: flat inputs, labels and whether each is for training."""
     parts = []

@@ -63,6 +63,11 @@ def test_streamed_forecasts(spark, sample_tables):
     assert_same_rows(streams.stream_next_close(spark, sample_tables), expected, 1e-7)
 
 
+def test_errors_on_the_closes_after_training(spark, tables):
+    expected = brute_force.live_ridge_errors(tables)
+    assert_same_rows(forecasting.forecast_monitoring(spark, tables), expected, 1e-7)
+
+
 def test_scoring_keeps_one_forecast_per_symbol_and_date(spark, tmp_path):
     features = materialize(usable_features(bars_of(spark, bar_rows("AAA", random_walk(120, 1)))))
     earlier, models, path = features.where("date < '2024-06-10'"), f"{tmp_path}/m", f"{tmp_path}/f"

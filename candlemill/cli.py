@@ -21,6 +21,9 @@ OPTIONS = {
     "history": {"help": "folder of the stored bar history, created from price_bars if absent"},
     "model": {"help": "folder of the stored model"},
     "out": {"help": "folder under which the results are stored"},
+    "outcomes": {"help": "folder of the table that holds the outcome of every call"},
+    "ids": {"help": "the requests or uploads to handle, else all", "type": int, "nargs": "+"},
+    "keys": {"help": "landing or trusted keys, as the jobs report them", "nargs": "+"},
     "run_date": {"help": "the day of the run", **DAY},
     "until": {"help": "also run every later weekday up to this one", **DAY},
     "symbols": {"help": "the symbols to extract, else those in extract_requests", "nargs": "+"},

@@ -16,6 +16,9 @@ TRUSTED_RENAMES = (("landing", "trusted"), (".csv", ".parquet"), ("raw_", "clean
 # A file that extraction wrote: its snapshot's folder, with the symbol in hex after a '-', or the
 # digest of a symbol that is too long for a file name after a '~'.
 EXTRACTED_FILE = r"\A(landing/snapshot_date=[\d-]+/ticker=\w*([-~])(\p{XDigit}*))/part-[^/]+\z"
+# The same two forms in the `stable_key` of such a file.
+SPELLED_KEY = r"\Alanding/snapshot_date=[\d-]+/ticker=\w*-(\p{XDigit}*)\.csv\z"
+DIGESTED_KEY = r"\Alanding/snapshot_date=[\d-]+/ticker=\w*~\p{XDigit}*\.csv\z"
 MAX_SPELLED_BYTES = 100
 
 
@@ -74,14 +77,31 @@ def symbol_of(key: Column, ticker_cell: Column) -> Column:
     return F.when(form == "-", spelled).when(form == "~", F.try_url_decode(ticker_cell))
 
 
+def spelled_symbol(key: Column) -> Column:
+    """The symbol that the `stable_key` of an extracted file spells out, else null."""
+    digits = F.regexp_extract(key, SPELLED_KEY, 1)
+    return F.when(key.rlike(SPELLED_KEY), F.unhex(digits).cast("string"))
+
+
+def is_digested(key: Column) -> Column:
+    """Whether a `stable_key` holds only the digest of its symbol."""
+    return key.rlike(DIGESTED_KEY)
+
+
+def known_keys(key: Column, symbol: Column | str, snapshot_date: Column | str) -> Column:
+    """A file's `stable_key` and, if extraction wrote it, the `landing_key` reported for it."""
+    both = F.array(key, landing_key(symbol, snapshot_date))
+    return F.when(key == extracted_key(symbol, snapshot_date), both).otherwise(F.array(key))
+
+
 def run_date_of(key: Column) -> Column:
     """The run date that a key's second segment names, else null."""
     return parse_day_first_date(F.split_part(key, F.lit("/"), F.lit(2)))
 
 
 def folder_date_of(key: Column) -> Column:
-    """The run date of a delivered or of an extracted file, else null."""
-    extracted_on = F.regexp_extract(key, r"\Alanding/snapshot_date=([^/]*)/ticker=", 1)
+    """The run date of a delivered or of an extracted file, by its key in either zone, else null."""
+    extracted_on = F.regexp_extract(key, r"\A[^/]*/snapshot_date=([^/]*)/ticker=", 1)
     return F.coalesce(run_date_of(key), parse_date(extracted_on))
 
 

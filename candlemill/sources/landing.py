@@ -20,9 +20,11 @@ from candlemill.functions.object_keys import (
     LANDING_PREFIX,
     LANDING_SUFFIX,
     folder_date_of,
+    is_digested,
     is_landing_csv,
-    landing_key,
+    known_keys,
     run_date_of,
+    spelled_symbol,
     stable_key,
     symbol_of,
     ticker_folder,
@@ -33,7 +35,7 @@ from candlemill.operators.ordering import latest_version
 from candlemill.operators.snapshots import RECENCY, latest_files, usable_files
 from candlemill.schemas import BIGINT, OHLCV, STRING, schema_of
 from candlemill.series import Series
-from candlemill.sources.paths import absolute_path, glob, listed_files, modified_at
+from candlemill.sources.paths import absolute_path, empty_since, glob, listed_files
 from candlemill.sources.snapshot_csv import (
     FIELD_LINE,
     UPLOAD_KEY,
@@ -108,7 +110,9 @@ def empty_uploads(filled: DataFrame, folder: str) -> DataFrame:
     listed = small_table(spark, [(uri,) for uri in listed_files(filled)], schema_of(uri=STRING))
     listed = listed.withColumn("object_key", stable_key(_key_of(spark, folder)))
     left_out = listed.join(filled, "object_key", "left_anti").collect()
-    files = [(row.uri, modified_at(spark, row.uri), "") for row in left_out]
+    # A file that was filled after the listing must not pass for empty under its new time.
+    times = ((row.uri, empty_since(spark, row.uri)) for row in left_out)
+    files = [(uri, time, "") for uri, time in times if time is not None]
     return _as_uploads(small_table(spark, files, LISTED_FILE), folder)
 
 
@@ -178,12 +182,23 @@ def read_snapshot(
     return bars if older.isEmpty() else bars.union(checked(older)[1])
 
 
-def read_by_landing_key(spark: SparkSession, folder: str, key: str) -> DataFrame:
-    """The bars of the file at `key`, or of the extracted snapshots that were reported under it."""
-    uploads = _runs_of(small_table(spark, [(key,)], schema_of(object_key=STRING)), folder)
-    reported = landing_key("named_symbol", "snapshot_date")
-    named = uploads.where((F.col("object_key") == key) | (reported == key))
-    return file_bars(named, file_status(named)).select("symbol", "snapshot_date", "date", *OHLCV)
+def read_by_landing_keys(folder: str, keys: DataFrame) -> DataFrame:
+    """The bars under each distinct `object_key`: a file's own, or that reported for snapshots.
+
+    Only the runs that the keys name are listed, and files are chosen by their paths. The one
+    exception is a symbol too long to be spelled in a path, which is read from its file.
+    """
+    key = F.col("object_key")
+    keys = keys.where(is_landing_csv(key))
+    uploads = _runs_of(keys, folder)
+    spelled = uploads.where(~is_digested(key)).withColumn("named_symbol", spelled_symbol(key))
+    names = spelled.union(uploads.where(is_digested(key))).select(
+        key, F.explode(known_keys(key, "named_symbol", "snapshot_date")).alias("name")
+    )
+    chosen = materialize(names.join(keys.select(key.alias("name")), "name", "left_semi"))
+    files = current_uploads(uploads_of(uploads, chosen))
+    bars = file_bars(files, file_status(files).join(chosen, "object_key"))
+    return bars.select(F.col("name").alias("object_key"), "symbol", "snapshot_date", "date", *OHLCV)
 
 
 def _runs_of(keys: DataFrame, folder: str) -> DataFrame:

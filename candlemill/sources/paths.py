@@ -67,10 +67,13 @@ def listed_files(rows: DataFrame) -> list[str]:
     return listed.split("\n") if listed else []
 
 
-def modified_at(spark: SparkSession, uri: str) -> int:
-    """When one of the `listed_files` was last written, in milliseconds since 1970."""
+def empty_since(spark: SparkSession, uri: str) -> int | None:
+    """When one of the `listed_files` was written, in milliseconds since 1970, if it is empty."""
     path, file_system = locate(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(path).getModificationTime()
+    if not file_system.exists(path):
+        return None
+    file = file_system.getFileStatus(path)
+    return None if file.getLen() else file.getModificationTime()
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -15,6 +15,7 @@ from tests.support import (
     day,
     deliver,
     event_row,
+    moment,
     put_file,
     random_walk,
     trade_row,
@@ -30,6 +31,10 @@ CHAINS = [
         "daily-run --tables {t} --landing {o}/zone --trusted {o}"
         " --run-date 2024-07-01 --symbols A B": 2,
         "clean --landing {t}/landing --trusted {o}": 1,
+        "load --landing {o}/zone --trusted {o} --out {o}/loaded"
+        " --keys landing/01-07-2024/raw_A.csv unknown": 2,
+        "extract-requests --tables {t} --landing {o}/zone --outcomes {o}/outcomes": 2,
+        "clean-uploads --tables {t} --trusted {o}/logged --outcomes {o}/outcomes --ids 1": 1,
         "consolidate --landing {t}/landing --out {o}": 100,
         "explore-landing --landing {t}/landing --out {o}": 1,
         "training-set-from-landing --landing {t}/landing --out {o}": 56,
@@ -42,6 +47,7 @@ CHAINS = [
         "stream-indicators --tables {t} --history {o}/a --out {o}/d --checkpoint {o}/e": 1,
         "train-symbols --tables {t} --model {o}/m": 12,
         "predict-symbols --tables {t} --model {o}/m --out {o}/f": 1,
+        "monitor-symbols --tables {t} --history {o}/a --model {o}/m --out {o}": 1,
         "stream-forecasts --tables {t} --history {o}/a --model {o}/m"
         " --out {o}/g --checkpoint {o}/h": 1,
     },
@@ -106,6 +112,7 @@ def test_every_command_runs_and_returns_its_outcome(spark, tmp_path):
     deliver(tmp_path, "bar_updates", [update_row(1, "A", day("2024-06-03"), 50.0, "2024-06-04")])
     deliver(tmp_path, "trades", [trade_row(1, "A", "2024-06-03T14:00", 900.0)])
     deliver(tmp_path, "landing_files", [upload_row(1, key, csv_body("A", walk))])
+    deliver(tmp_path, "extract_requests", [(i, "A", moment("2024-07-01")) for i in (1, 2)])
     deliver(tmp_path, "arrival_events", [event_row(1, key)])
     put_file(tmp_path / key, csv_body("A", walk))
 

@@ -16,7 +16,13 @@ from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
 from candlemill.plans.history import open_history
 from candlemill.plans.symbol_forecasts import train_symbol_models
 from candlemill.sources.keyed_table import KeyedTable
-from candlemill.sources.landing import fetch_landed, logged_uploads, uploads_of
+from candlemill.sources.landing import (
+    empty_uploads,
+    fetch_landed,
+    filled_uploads,
+    logged_uploads,
+    uploads_of,
+)
 from candlemill.sources.tables import read_bars, read_feed, read_table
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming import arrivals, landing, trades, updates
@@ -262,3 +268,33 @@ def test_a_running_watcher_sees_overwritten_empty_and_old_files(spark, tmp_path,
         stream.stop()
     assert dict(zone.features.read().groupBy("symbol").count().collect()) == {"A": 4, "OLD": 11}
     assert dict(zone.status.read().groupBy("status").count().collect()) == {200: 3, 500: 1}
+
+
+def test_a_restored_file_counts_and_an_unchanged_one_is_left_alone(spark, tmp_path, out):
+    folder, walk, zone = tmp_path / "landing", random_walk(40, 1), TrustedZone(spark, out)
+
+    def look():
+        landing.publish_changed_files(str(folder), zone)
+        return landing.watched_files(zone).select("status", "symbol", "n_feature_rows").collect()
+
+    put_file(folder / "raw_A.csv", csv_body("A", walk))
+    assert look() == [(200, "A", 11)]
+    put_file(folder / "raw_A.csv", csv_body("B", walk), days_old=30)
+    with stopping_at(zone.current_status):
+        look()
+    assert look() == [(200, "B", 11)]
+    put_file(folder / "raw_A.csv", "")
+    assert look() == [(500, "B", 11)]
+
+    written = set(tmp_path.rglob("*"))
+    look()
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_file_filled_after_the_listing_is_not_taken_for_empty(spark, tmp_path):
+    put_file(tmp_path / "raw_EMPTY.csv", "")
+    put_file(tmp_path / "raw_FILLED.csv", "")
+    listed = filled_uploads(spark, str(tmp_path))
+    put_file(tmp_path / "raw_FILLED.csv", csv_body("FILLED", [1.0]))
+    empty = empty_uploads(listed, str(tmp_path))
+    assert empty.select("object_key").collect() == [("landing/raw_EMPTY.csv",)]

@@ -20,21 +20,24 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import arrays
 from candlemill.llm.frames import carried, map_texts, unpacked, utf8
-from candlemill.llm.vocabularies import SPLIT_PATTERN, read_ranks
+from candlemill.llm.vocabularies import SPLIT_PATTERN, read_ranks, unassigned_characters
 
 REPLAY_BYTES = 8 << 20
-DECODE_TOKENS = 1 << 20
 NONE = -1
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, and for each mergeable pair (sorted) the token that it makes."""
+    """The bytes of each token id, and for each mergeable pair (sorted) the token that it makes.
+
+    The split into words takes the characters in `unassigned` for symbols.
+    """
 
     tokens: pa.Array
     byte_tokens: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
+    unassigned: frozenset[str]
 
     @classmethod
     def load(cls, path: str | Path) -> "Vocabulary":
@@ -55,6 +58,7 @@ class Vocabulary:
             np.array([ranks[byte] for byte in single], np.int32),
             left << 32 | right,
             merged.astype(np.int32),
+            unassigned_characters(),
         )
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -133,7 +137,7 @@ def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text of one block."""
     chunks = _chunks(texts)
     distinct_chunks, chunk_numbers = chunks.distinct()
-    words = _pattern_words(distinct_chunks)
+    words = _pattern_words(distinct_chunks, vocabulary.unassigned)
     distinct = words.values.dictionary_encode()
     by_word = replay_merges(distinct.dictionary, vocabulary)
     by_chunk = arrays.joined_lists(by_word, distinct.indices, words.offsets)
@@ -155,8 +159,15 @@ def _chunks(texts: pa.Array) -> arrays.Words:
     return arrays.Words(arrays.binary_array(data, cuts), np.searchsorted(cuts, offsets))
 
 
-def _pattern_words(chunks: list[bytes]) -> arrays.Words:
-    find = regex.compile(SPLIT_PATTERN).findall
+def _pattern_words(chunks: list[bytes], unassigned: frozenset[str]) -> arrays.Words:
+    pattern = regex.compile(SPLIT_PATTERN)
+
+    def find(text: str) -> list[str]:
+        if text.isascii() or unassigned.isdisjoint(text):
+            return pattern.findall(text)
+        masked = "".join("#" if character in unassigned else character for character in text)
+        return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
     words, offsets = [], [0]
     for chunk in chunks:
         for word in find(chunk.decode(errors="surrogateescape")):

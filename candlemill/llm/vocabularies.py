@@ -2,8 +2,14 @@
 
 import base64
 import os
+import sys
+from functools import cache
 from pathlib import Path
 
+import numpy as np
+import regex
+import tiktoken
+
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -20,3 +26,16 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The id of every token of a rank file, whose lines hold base64 bytes and a rank."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
     return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
+@cache
+def unassigned_characters() -> frozenset[str]:
+    """The letters and digits that `regex` knows but the older Unicode tables of tiktoken lack.
+
+    A model served through tiktoken sees them split like symbols, and so must its training data.
+    """
+    pattern, as_bytes = r"[\p{L}\p{N}]+", {bytes([byte]): byte for byte in range(256)}
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    known = "".join(regex.findall(pattern, code_points.decode("utf-32-le", "ignore")))
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=as_bytes, special_tokens={})
+    return frozenset(known).difference(sieve.decode(sieve.encode_ordinary(known)))

@@ -1,8 +1,8 @@
 """Jobs on the vendor's live feed of new and corrected bars.
 
 A correction can reach years back and changes every average after it, so behind these jobs stands
-the stored history. A batch reads it only for the symbols that it names, and the indicators do
-without it as long as bars merely follow one another.
+the stored history. A batch reads it only for the symbols that it names, and indicators and
+forecasts do without it as long as bars merely follow one another.
 """
 
 from functools import partial
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators import running
-from candlemill.operators.indicators import usable_features
+from candlemill.operators.cleaning import flag_priced, is_usable
+from candlemill.operators.indicators import select_features, usable_features
+from candlemill.operators.ordering import series_tail
 from candlemill.plans.history import merge_updates
 from candlemill.plans.symbol_forecasts import load_symbol_models
 from candlemill.schemas import FORECAST
@@ -46,21 +48,7 @@ def track_latest_indicators(
     states = indicator_states(history.spark, path)
     if not states.exists():
         states.overwrite(running.running_state(history.read()))
-
-    def refresh(batch: DataFrame) -> None:
-        merge_updates(history, batch)
-        touched = batch.select("symbol").distinct()
-        with (
-            cached(history.lookup(batch.select(*DAILY.columns))) as bars,
-            cached(running.extensible(states.lookup(touched), bars)) as extensible,
-            cached(touched.join(extensible, "symbol", "left_anti")) as corrected,
-        ):
-            current = running.extend(extensible, bars)
-            if corrected.count():
-                current = current.union(running.running_state(history.lookup(corrected)))
-            states.upsert(current)
-
-    return run.start(updates, refresh)
+    return run.start(updates, partial(_advance, states, history))
 
 
 def live_forecasts(spark: SparkSession, path: str) -> KeyedTable:
@@ -71,19 +59,45 @@ def live_forecasts(spark: SparkSession, path: str) -> KeyedTable:
 def serve_next_close(
     updates: DataFrame, history: KeyedTable, model_folder: str, path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Start or resume keeping the history and `live_forecasts` current. Nothing is refitted."""
-    models = load_symbol_models(history.spark, model_folder)
-
-    def forecast(bars: DataFrame) -> DataFrame:
-        return models.forecast_latest(usable_features(bars))
+    """Start or resume keeping the history and `live_forecasts` current. Nothing is refitted.
 
+    A symbol's forecast comes from its running state, which is built when the feed first names it.
+    Its history is searched only if its newest bar is not fit for a model. All changes of the
+    history must come through this job.
+    """
+    models = load_symbol_models(history.spark, model_folder)
+    states = indicator_states(history.spark, f"{path}/_states")
     forecasts = live_forecasts(history.spark, path)
     if not forecasts.exists():
-        forecasts.overwrite(forecast(history.read()))
+        forecasts.overwrite(models.forecast_latest(usable_features(history.read())))
 
     def refresh(batch: DataFrame) -> None:
-        merge_updates(history, batch)
-        touched = batch.select("symbol").distinct()
-        forecasts.replace(touched, forecast(history.lookup(touched)))
+        current = _advance(states, history, batch)
+        newest_bars = flag_priced(history.lookup(current.select(*DAILY.columns)))
+        newest = current.join(newest_bars.select("symbol", "has_prices"), "symbol")
+        with (
+            cached(select_features(newest.where(is_usable()))) as inputs,
+            cached(current.select("symbol").join(inputs, "symbol", "left_anti")) as unfit,
+        ):
+            if unfit.count():
+                inputs = inputs.union(series_tail(usable_features(history.lookup(unfit)), 1))
+            forecasts.replace(current.select("symbol"), models.forecast(inputs))
 
     return run.start(updates, refresh)
+
+
+def _advance(states: KeyedTable, history: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch into the history, and store and return the new states of its symbols."""
+    merge_updates(history, batch)
+    touched = batch.select("symbol").distinct()
+    if not states.exists():
+        return states.upsert(running.running_state(history.lookup(touched)))
+    with (
+        cached(history.lookup(batch.select(*DAILY.columns))) as bars,
+        cached(running.extensible(states.lookup(touched), bars)) as extensible,
+        cached(touched.join(extensible, "symbol", "left_anti")) as corrected,
+    ):
+        current = running.extend(extensible, bars)
+        if corrected.count():
+            current = current.union(running.running_state(history.lookup(corrected)))
+        return states.upsert(current)

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,19 +11,35 @@ from pytest import approx
 
 from candlemill.models.market import StepRegression, window_length_search
 from candlemill.models.totals import PIECE_LENGTH, sum_over_tasks
+from candlemill.operators import running
 from candlemill.operators.indicators import usable_features
 from candlemill.operators.scaling import scale_features
+from candlemill.plans.history import open_history
 from candlemill.plans.market_forecast import forecast_with_market_model, train_market_forecaster
 from candlemill.plans.symbol_forecasts import (
     forecast_table,
+    load_symbol_models,
     predict_next_close,
     train_symbol_models,
 )
 from candlemill.queries import forecasting, streams
+from candlemill.sources.tables import read_feed
+from candlemill.streaming.batches import StreamRun
+from candlemill.streaming.updates import live_forecasts, serve_next_close
 from candlemill.workspace import materialize
 from tests import brute_force
 from tests.brute_force import ridge, rmse
-from tests.support import assert_same_rows, bar_rows, bars_of, random_walk, sql_result, wave
+from tests.support import (
+    assert_same_rows,
+    bar_rows,
+    bars_of,
+    day,
+    deliver,
+    random_walk,
+    sql_result,
+    update_row,
+    wave,
+)
 
 
 def test_arrays_add_up_across_tasks(spark):
@@ -63,6 +80,26 @@ def test_streamed_forecasts(spark, sample_tables):
     assert_same_rows(streams.stream_next_close(spark, sample_tables), expected, 1e-7)
 
 
+def test_live_forecasts_read_a_whole_history_only_when_they_must(spark, tmp_path):
+    bars, models = bars_of(spark, bar_rows("A", random_walk(100, 1))), f"{tmp_path}/models"
+    train_symbol_models(usable_features(bars), models)
+    history, out = open_history(f"{tmp_path}/history", bars), f"{tmp_path}/forecasts"
+
+    def recomputes(number, date, close):
+        deliver(tmp_path, "bar_updates", [update_row(number, "A", day(date), close, "2024-07-01")])
+        feed, run = read_feed(spark, str(tmp_path), "bar_updates"), StreamRun(f"{tmp_path}/run")
+        with mock.patch.object(running, "running_state", wraps=running.running_state) as in_full:
+            serve_next_close(feed, history, models, out, run).awaitTermination()
+        features = usable_features(history.read())
+        expected = load_symbol_models(spark, models).forecast_latest(features)
+        assert_same_rows(live_forecasts(spark, out).read(), expected)
+        return in_full.called
+
+    assert recomputes(1, "2024-06-03", 50.0)
+    assert not recomputes(2, "2024-06-04", 52.0)
+    assert recomputes(3, "2024-06-05", None)
+
+
 def test_errors_on_the_closes_after_training(spark, tables):
     expected = brute_force.live_ridge_errors(tables)
     assert_same_rows(forecasting.forecast_monitoring(spark, tables), expected, 1e-7)

@@ -78,19 +78,20 @@ def write_landing(snapshots: DataFrame, folder: str, all_new: bool = False) -> N
 
 
 def read_landing(
-    spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None
+    spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None, live: bool = False
 ) -> DataFrame:
     """The uploads in a landing folder. With `run_dates`, only those runs' folders are listed.
 
     A file's modification time serves as its `upload_id`, and it is opened only if its `body` is
-    needed. That of a file of 0 bytes is empty.
+    needed. That of a file of 0 bytes is empty. `live` says that others are changing the folder, so
+    that a file which is gone by the time it is read is left out instead of failing the job.
     """
-    filled = filled_uploads(spark, folder, run_dates)
+    filled = filled_uploads(spark, folder, run_dates, live)
     return filled.union(empty_uploads(filled, folder))
 
 
 def filled_uploads(
-    spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None
+    spark: SparkSession, folder: str, run_dates: Iterable[dt.date] | None = None, live: bool = False
 ) -> DataFrame:
     """`read_landing` without the files of 0 bytes, of which Spark makes no rows."""
     patterns = [folder]
@@ -100,7 +101,8 @@ def filled_uploads(
     if not paths:
         return _as_uploads(no_rows(spark, LISTED_FILE), folder)
     with few_listing_tasks(spark):
-        files = spark.read.load(paths, "binaryFile", WHOLE_FILE, **CSV_FILES)
+        reader = spark.read.options(**CSV_FILES, ignoreMissingFiles=live)
+        files = reader.load(paths, "binaryFile", WHOLE_FILE)
     return _as_uploads(_as_listed(files), folder)
 
 

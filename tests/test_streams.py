@@ -298,3 +298,12 @@ def test_a_file_filled_after_the_listing_is_not_taken_for_empty(spark, tmp_path)
     put_file(tmp_path / "raw_FILLED.csv", csv_body("FILLED", [1.0]))
     empty = empty_uploads(listed, str(tmp_path))
     assert empty.select("object_key").collect() == [("landing/raw_EMPTY.csv",)]
+
+
+def test_a_file_that_vanishes_from_a_live_folder_blocks_no_other(spark, tmp_path):
+    for name in ("GONE", "KEPT"):
+        put_file(tmp_path / f"raw_{name}.csv", csv_body(name, [1.0]))
+    listed = filled_uploads(spark, str(tmp_path), live=True)
+    (tmp_path / "raw_GONE.csv").unlink()
+    uploads = listed.union(empty_uploads(listed, str(tmp_path)))
+    assert [row.object_key for row in uploads.collect()] == ["landing/raw_KEPT.csv"]

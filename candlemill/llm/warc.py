@@ -47,8 +47,9 @@ def read_archives(
 
     An archive's dictionary comes from its leading skippable frame. Each further frame must decode
     to exactly one record with a valid header, length and digests; one that does not gives a row
-    with only its place and an `error`. Header names are in lower case, and `payload` is the block
-    without its HTTP head. An empty file or folder gives no rows.
+    with only its place and an `error`, and reading goes on at the next frame. Header names are in
+    lower case. `payload` is the block without its HTTP head and with its chunks joined, but still
+    in its `content-encoding`. An empty file or folder gives no rows.
 
     Spark loads the smaller archives. Tasks stream the larger ones through Arrow's file systems, so
     memory does not grow with the size of a file.

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import io
+import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import datetime
@@ -19,8 +21,10 @@ VERSIONS = ("WARC/1.0", "WARC/1.1")
 MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 BLANK_LINE = b"\r\n\r\n"
+CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 MAX_RECORD_BYTES = 1 << 30
+SCAN_BYTES = 64 << 10
 DICTIONARY_BYTES = 32 << 10
 DICTIONARY_SAMPLES = 256
 SAMPLE_BYTES = 4 << 10
@@ -62,57 +66,88 @@ def pack_archive(records: Sequence[bytes]) -> bytes:
 def read_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
     """Every record with the `offset` and `length` of its frame, or else an `error`.
 
-    A damaged frame costs only its own record. Where the end of a frame cannot be told, or the
-    dictionary is unusable, reading ends with one error for the rest.
+    Damage costs only the records that it touches. A frame that does not decode may be wrong about
+    its own end, so its error covers the bytes up to the next magic number, where reading goes on.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
-    try:
-        for magic, frame in _frames(stream):
-            if magic == DICTIONARY_MAGIC:
+    source, decompressor, offset = _Source(stream), zstandard.ZstdDecompressor(), 0
+    while frame := bytearray(source.read(1)):
+        try:
+            magic = _complete_frame(source, frame)
+            length, record = len(frame), None
+            if magic == FRAME_MAGIC:
+                record = _record_or_error(_decompressed(decompressor, bytes(frame)))
+            elif magic == DICTIONARY_MAGIC:
                 if offset:
                     raise InvalidArchive("a dictionary frame that does not lead the archive")
-                decompressor = _with_dictionary(frame[8:])
-            elif magic == FRAME_MAGIC:
-                try:
-                    record = parse_record(_decompressed(decompressor, frame))
-                except (InvalidArchive, zstandard.ZstdError) as error:
-                    record = {"error": str(error)}
-                yield {"offset": offset, "length": len(frame), **record}
-            offset += len(frame)
-    except (InvalidArchive, zstandard.ZstdError) as error:
-        yield {"offset": offset, "error": str(error)}
-
-
-def _frames(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """Cut a stream into frames by their block headers, without decoding anything."""
-    frame = bytearray()
+                decompressor = _with_dictionary(bytes(frame[8:]))
+        except (InvalidArchive, zstandard.ZstdError) as error:
+            source.unread(frame[1:])
+            length = 1 + source.skip_to(FRAME_MAGIC.to_bytes(4, "little"))
+            record = {"error": str(error)}
+        if record:
+            yield {"offset": offset, "length": length, **record}
+        offset += length
+
+
+class _Source:
+    """Lets bytes be put back into a stream that cannot seek."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._put_back = stream, io.BytesIO()
+
+    def read(self, count: int) -> bytes:
+        data = self._put_back.read(count)
+        return data if len(data) == count else data + self._stream.read(count - len(data))
+
+    def unread(self, data: bytes | bytearray) -> None:
+        self._put_back = io.BytesIO(data + self._put_back.read())
+
+    def skip_to(self, marker: bytes) -> int:
+        """Pass the bytes before the next `marker`, or all that are left, and count them."""
+        n_read, data = 0, b""
+        while part := self.read(SCAN_BYTES):
+            n_read, data = n_read + len(part), data[1 - len(marker) :] + part
+            if (at := data.find(marker)) >= 0:
+                self.unread(data[at:])
+                return n_read - (len(data) - at)
+        return n_read
+
+
+def _complete_frame(source: _Source, frame: bytearray) -> int:
+    """Extend `frame` from its first byte to its end by the block headers; return its magic."""
 
     def read(count: int) -> bytes:
         if len(frame) + count > MAX_RECORD_BYTES:
             raise InvalidArchive("a frame is too long")
-        data = stream.read(count)
+        data = source.read(count)
+        frame.extend(data)
         if len(data) < count:
             raise InvalidArchive("the archive ends inside a frame")
-        frame.extend(data)
         return data
 
-    while first := stream.read(1):
-        frame[:] = first
-        magic = int.from_bytes(first + read(3), "little")
-        if magic in SKIPPABLE_MAGICS:
-            read(int.from_bytes(read(4), "little"))
-        elif magic == FRAME_MAGIC:
-            has_checksum = read(1)[0] >> 2 & 1
-            read(zstandard.frame_header_size(bytes(frame)) - len(frame))
-            is_last = False
-            while not is_last:
-                header = int.from_bytes(read(3), "little")
-                is_last = header & 1
-                read(1 if header >> 1 & 3 == RUN_LENGTH_BLOCK else header >> 3)
-            read(4 * has_checksum)
-        else:
-            raise InvalidArchive("not a Zstandard frame")
-        yield magic, bytes(frame)
+    read(3)
+    magic = int.from_bytes(frame, "little")
+    if magic in SKIPPABLE_MAGICS:
+        read(int.from_bytes(read(4), "little"))
+    elif magic == FRAME_MAGIC:
+        has_checksum = read(1)[0] >> 2 & 1
+        read(zstandard.frame_header_size(bytes(frame)) - len(frame))
+        is_last = False
+        while not is_last:
+            header = int.from_bytes(read(3), "little")
+            is_last = header & 1
+            read(1 if header >> 1 & 3 == RUN_LENGTH_BLOCK else header >> 3)
+        read(4 * has_checksum)
+    else:
+        raise InvalidArchive("not a Zstandard frame")
+    return magic
+
+
+def _record_or_error(data: bytes) -> dict[str, Any]:
+    try:
+        return parse_record(data)
+    except InvalidArchive as error:
+        return {"error": str(error)}
 
 
 def _with_dictionary(data: bytes) -> zstandard.ZstdDecompressor:
@@ -152,14 +187,16 @@ def parse_record(record: bytes) -> dict[str, Any]:
         raise InvalidArchive("content-length does not match the frame")
     _check_digest(headers, "warc-block-digest", block)
 
-    http_headers, payload = None, block
+    http_headers, body, chunked = None, block, False
     if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = block.partition(BLANK_LINE)
+        http_head, _, body = block.partition(BLANK_LINE)
         http_headers = _fields(http_head.decode("latin-1").split("\r\n")[1:])
-    # Otherwise the digest is that of bytes which the record does not hold, or not in this form.
-    whole = headers["warc-type"] != "revisit" and "warc-truncated" not in headers
-    if whole and "transfer-encoding" not in (http_headers or ()):
-        _check_digest(headers, "warc-payload-digest", payload)
+        chunked = http_headers.get("transfer-encoding", "").lower().endswith("chunked")
+    payload = _joined_chunks(body) if chunked else body
+    # Otherwise the digest is that of bytes which the record does not hold.
+    if headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
+        # Crawlers differ in whether they digest a body before or after joining its chunks.
+        _check_digest(headers, "warc-payload-digest", payload, body)
     return {
         "record_type": headers["warc-type"],
         "headers": headers,
@@ -168,6 +205,20 @@ def parse_record(record: bytes) -> dict[str, Any]:
     }
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked HTTP body. One that is cut off, or joined already, stays as it is."""
+    chunks, at = [], 0
+    while head := CHUNK_HEAD.match(body, at):
+        stop = head.end() + int(head[1], 16)
+        if stop == head.end():
+            return b"".join(chunks)
+        if not body.startswith(b"\r\n", stop):
+            break
+        chunks.append(body[head.end() : stop])
+        at = stop + 2
+    return body
+
+
 def _fields(lines: Sequence[str]) -> dict[str, str]:
     """Values by lower-case name. Folded lines are joined by spaces, repeated fields by commas."""
     fields: dict[str, str] = {}
@@ -182,10 +233,14 @@ def _fields(lines: Sequence[str]) -> dict[str, str]:
     return fields
 
 
-def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
+def _check_digest(headers: Mapping[str, str], name: str, *forms: bytes) -> None:
+    """Raise if the field `name` states a digest that none of `forms` has."""
     algorithm, _, stated = headers.get(name, "").lower().partition(":")
-    if algorithm in DIGEST_ALGORITHMS:
+    if algorithm not in DIGEST_ALGORITHMS:
+        return
+    for data in forms:
         found = hashlib.new(algorithm, data).digest()
         base32 = base64.b32encode(found).decode().lower().rstrip("=")
-        if stated.rstrip("=") not in (base32, found.hex()):
-            raise InvalidArchive(f"{name} does not match")
+        if stated.rstrip("=") in (base32, found.hex()):
+            return
+    raise InvalidArchive(f"{name} does not match")

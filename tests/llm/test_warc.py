@@ -104,4 +104,50 @@ def test_damaged_and_cut_frames_are_reported():
     archive[second["offset"] + second["length"] - 1] ^= 1
     failed = [at for at, record in enumerate(read(archive[:-3])) if "error" in record]
     assert failed == [1, len(RECORDS) - 1]
-    assert read(b"plain text") == [{"offset": 0, "error": "not a Zstandard frame"}]
+    assert read(b"plain text") == [{"offset": 0, "length": 10, "error": "not a Zstandard frame"}]
+
+
+def test_damage_to_any_byte_of_a_frame_costs_no_other_record():
+    archive = pack_archive(RECORDS)
+    second = read(archive)[1]
+    for at in range(second["offset"], second["offset"] + second["length"]):
+        damaged = bytearray(archive)
+        damaged[at] ^= 0x5A
+        found = read(damaged)
+        # A changed back reference may point at equal bytes, which leaves the record intact.
+        failed = any("error" in one for one in found)
+        expected = [PAYLOADS[0], *PAYLOADS[2:]] if failed else PAYLOADS
+        assert [one["payload"] for one in found if "error" not in one] == expected
+        assert found[0]["offset"] + sum(one["length"] for one in found) == len(archive)
+
+
+@pytest.mark.parametrize("n_stray", range(1, 12))
+def test_stray_bytes_between_frames_are_one_error(monkeypatch, n_stray):
+    monkeypatch.setattr(warc_format, "SCAN_BYTES", 5)
+    one, other = map(zstandard.compress, RECORDS[:2])
+    first, stray, last = read(one + b"\x28" * n_stray + other)
+    assert [first["payload"], last["payload"]] == PAYLOADS[:2]
+    assert stray == {"offset": len(one), "length": n_stray, "error": "not a Zstandard frame"}
+
+
+CHUNKS = b"5;note=x\r\n<p>ab\r\nA\r\nc\r\ndef</p>\r\n0\r\nExpires: never\r\n\r\n"
+JOINED = b"<p>abc\r\ndef</p>"
+
+
+@pytest.mark.parametrize(
+    ("body", "digested", "expected"),
+    [
+        (CHUNKS, JOINED, JOINED),
+        (CHUNKS, CHUNKS, JOINED),
+        (JOINED, JOINED, JOINED),
+        (CHUNKS[:22], CHUNKS[:22], CHUNKS[:22]),
+        (b"0\r\n\r\n", b"", b""),
+        (CHUNKS, b"other", "warc-payload-digest does not match"),
+    ],
+    ids="joined as-sent joined-by-crawler cut empty wrong".split(),
+)
+def test_a_chunked_response_is_joined_and_validated(body, digested, expected):
+    fields = {"Content-Type": "application/http", "WARC-Payload-Digest": sha1_label(digested)}
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    [record] = read(pack_archive([format_record(FIELDS | fields, block)]))
+    assert record.get("payload", record.get("error")) == expected

@@ -142,10 +142,9 @@ class LineParser(HTMLParser):
         if tag in BLOCKS and not self._stack[-1].unseen:
             self._end_line()
         if tag in BLOCKS:
-            self._close("p")
+            self._imply_end("p", ())
         if tag in IMPLIED_ENDS:
-            if all(self._depth(outer) < self._depth(tag) for outer in IMPLIED_ENDS[tag]):
-                self._close(tag)
+            self._imply_end(tag, IMPLIED_ENDS[tag])
         self._n_tags += 1
         self._n_links += tag == "a"
         if tag == "br":
@@ -153,6 +152,14 @@ class LineParser(HTMLParser):
         if tag not in VOID and tag not in FRAME:
             self._open(tag, dict(attrs))
 
+    def _imply_end(self, tag: str, barriers: Sequence[str]) -> None:
+        """Close an open `tag`, unless one of `barriers` or an `UNSEEN` element was opened since."""
+        if depth := self._depth(tag):
+            if self._stack[-1].unseen:
+                barriers = (*barriers, *UNSEEN)
+            if all(self._depth(barrier) < depth for barrier in barriers):
+                self._close(tag)
+
     def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent = self._stack[-1]
         names = FURNITURE & {tag}

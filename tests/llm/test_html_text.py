@@ -49,6 +49,14 @@ def test_references_white_space_and_unclosed_tags():
     assert main_text(html) == "a&b cd e\u00a0é\n\nsee this <p>"
 
 
+@pytest.mark.parametrize("tag", ["noscript", "button", "template", "video", "object"])
+def test_blocks_inside_an_unseen_element_do_not_end_the_block_around_it(tag):
+    paragraphs = f"<p>{BLOCKS[1]} <{tag}><div>Turn on scripts</div></{tag}>goes on<p>{BLOCKS[3]}"
+    items = f"<ul><li>{BLOCKS[1]} <{tag}><li>Row</li></{tag}>goes on<li>{BLOCKS[3]}"
+    for body in (paragraphs, items):
+        assert main_text(f"<article>{body}") == f"{BLOCKS[1]} goes on\n\n{BLOCKS[3]}"
+
+
 def test_smoothing_carries_a_short_line_between_long_ones():
     ratios = np.array([2.0, 1, 2, 1, 300, 3, 280, 1, 2, 1])
     high = high_cluster(smoothed(ratios, 1.0), np.ones(len(ratios), np.bool_))

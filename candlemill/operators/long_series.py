@@ -21,10 +21,10 @@ CHUNK = replace(TRADES.split_by("chunk"), order=("position",))
 
 
 def with_positions(rows: DataFrame, series: Series) -> DataFrame:
-    """Add each row's `position` in its series, from 0, without gathering a series in one task.
+    """Add each row's `position` in its series, from 0, and the series' length as `series_rows`.
 
-    The sort splits even the rows of one instant if there are many. Its ranges come from a
-    sample, so it is materialized: both of its readers must see the same ones.
+    No series is gathered in one task: the sort splits even the rows of one instant if there are
+    many. Its ranges come from a sample, so it is materialized: both readers must see the same ones.
     """
     parts = materialize(
         rows.repartitionByRange(*series.columns)
@@ -36,11 +36,16 @@ def with_positions(rows: DataFrame, series: Series) -> DataFrame:
     shifts = (
         parts.groupBy(*series.keys, "_part")
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first_row"))
-        .select(*series.keys, "_part", (rows_before - F.col("_first_row")).alias("_shift"))
+        .select(
+            *series.keys,
+            "_part",
+            (rows_before - F.col("_first_row")).alias("_shift"),
+            F.sum("_rows").over(series.whole).alias("series_rows"),
+        )
     )
     position = F.col("_row") + F.col("_shift")
     return parts.join(shifts, [*series.keys, "_part"]).select(
-        *rows.columns, position.alias("position")
+        *rows.columns, position.alias("position"), "series_rows"
     )
 
 
@@ -84,9 +89,10 @@ def trade_indicators(
 
 def _entering_rsi(chunks: DataFrame, chunk_rows: int, period: int) -> DataFrame:
     """For each chunk but a symbol's first, the RSI at the last move before it."""
-    starts = chunks.where((F.col("position") == F.col("chunk") * chunk_rows) & (F.col("chunk") > 0))
-    followed = starts.select("symbol", (F.col("chunk") - 1).alias("chunk"))
-    rows = with_rsi(chunks.join(followed, list(CHUNK.keys), "left_semi"), CHUNK, "price", period)
+    # The first filter follows from the second, but reaches the small table of series lengths.
+    followed = chunks.where(F.col("series_rows") > chunk_rows)
+    followed = followed.where(F.col("series_rows") > (F.col("chunk") + 1) * chunk_rows)
+    rows = with_rsi(followed, CHUNK, "price", period)
     moved_at = F.when((F.col("delta") != 0) & ~F.col("is_lead_in"), F.col("position"))
     leaving = rows.groupBy(*CHUNK.keys).agg(F.max_by("rsi", moved_at).alias("rsi"))
     carried = leaving.withColumn("rsi", last_known("rsi", series=Series(order=("chunk",))))

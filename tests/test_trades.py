@@ -43,6 +43,7 @@ def test_positions_run_on_across_tasks_even_within_one_instant(spark):
         numbered = with_positions(table(spark, "trades", rows[::-1]), TRADES)
         hot = numbered.withColumn("task", F.spark_partition_id()).where("symbol = 'HOT'").toPandas()
     assert list(hot.sort_values("trade_id").position) == list(range(2000))
+    assert set(hot.series_rows) == {2000}
     assert hot.task.nunique() > 1
 
 
@@ -80,3 +81,14 @@ def test_the_rsi_outlasts_any_stretch_without_a_move(spark):
     strength = column(result, "rsi", order="position")
     assert strength[:3] == [None, None, 100.0]
     np.testing.assert_allclose(strength[3:], 100 * 39 / 109, rtol=1e-12)
+
+
+def test_the_rsi_enters_the_last_chunk_of_a_series_of_any_length(spark):
+    rows = [
+        trade_row(100 * length + i, f"S{length}", "2024-10-01T13:00", price)
+        for length in (4, 5, 6, 10, 11)
+        for i, price in enumerate([10.0, 10.0, 13.0] + [8.0] * (length - 3))
+    ]
+    result = trade_indicators(table(spark, "trades", rows), chunk_rows=5)
+    strength = column(result.where("position >= 3"), "rsi", order="trade_id")
+    np.testing.assert_allclose(strength, [100 * 39 / 109] * 21, rtol=1e-12)

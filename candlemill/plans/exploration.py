@@ -12,17 +12,18 @@ from candlemill.operators.outliers import iqr_outliers, outlier_count
 from candlemill.plans.training_set import checked_snapshot
 from candlemill.schemas import PRICES
 from candlemill.sources.tables import write_table
+from candlemill.sources.trusted import TrustedZone
 from candlemill.workspace import cached, side_by_side
 
 
-def explore(uploads: DataFrame, folder: str) -> DataFrame:
+def explore(uploads: DataFrame, folder: str, zone: TrustedZone | None = None) -> DataFrame:
     """Explore each symbol's newest snapshot among `uploads`, and return the summary.
 
     Writes `file_status`, `series`, `histogram`, `density`, `correlations`, `outliers` and
     `summary` under `folder`. They all share one shuffle of the bars. Outliers are reported,
-    never removed.
+    never removed. The statuses that `zone` holds spare validating those files again.
     """
-    with cached(with_volatility(checked_snapshot(uploads, folder))) as bars:
+    with cached(with_volatility(checked_snapshot(uploads, folder, zone))) as bars:
         charts = {
             "series": bars.select("symbol", "date", "close", "volume", "log_ret", "volatility"),
             "histogram": histogram(bars),

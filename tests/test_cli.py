@@ -38,6 +38,9 @@ CHAINS = [
         "consolidate --landing {t}/landing --out {o}": 100,
         "explore-landing --landing {t}/landing --out {o}": 1,
         "training-set-from-landing --landing {t}/landing --out {o}": 56,
+        "clean --landing {t}/landing --trusted {o}/checked": 1,
+        "explore-landing --landing {t}/landing --trusted {o}/checked --out {o}": 1,
+        "training-set-from-landing --landing {t}/landing --trusted {o}/checked --out {o}": 56,
     },
     {
         "features --tables {t} --out {o}": 71,

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,11 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(frozen=True)
 class Extraction:
-    """`sigma` is in lines. A region needs `region_share` of the dense text of the best one."""
+    """`sigma` is in lines.
+
+    A region needs `region_share` of the dense text of the best one to be the core of the article.
+    The sections that go with the core are kept whatever their size.
+    """
 
     sigma: float = 1.0
     region_share: float = 0.3
@@ -229,18 +234,22 @@ def main_text(html: str, settings: Extraction = Extraction()) -> str:
         return ""
     chars = eligible * np.array([max(len(line.text) - line.link_chars, 1) for line in lines])
     ratios = chars / np.array([max(line.n_tags, 1) for line in lines])
-    dense = np.flatnonzero(eligible & high_cluster(smoothed(ratios, settings.sigma), eligible))
+    levels = smoothed(ratios, settings.sigma)
+    high = eligible & high_cluster(levels, eligible)
+    dense = np.flatnonzero(high)
 
+    core = _core_regions([lines[at] for at in dense], settings)
+    spans = [(one.first, one.stop) if one.parent else _loose_run(lines, dense) for one in core]
+    spans += _sections(parser.elements, lines, core, eligible, high, chars < levels[high].min())
     chosen = np.zeros(len(lines), np.bool_)
-    for region in _content_regions([lines[at] for at in dense], settings):
-        first, stop = (region.first, region.stop) if region.parent else _loose_run(lines, dense)
-        while first > 0 and lines[first - 1].block in HEADINGS and not lines[first - 1].link_chars:
+    for first, stop in spans:
+        while first > 0 and not chosen[first - 1] and _is_heading(lines[first - 1]):
             first -= 1
         chosen[first:stop] = True
     return "\n\n".join(lines[at].text for at in np.flatnonzero(chosen & eligible))
 
 
-def _content_regions(dense: list[Line], settings: Extraction) -> list[Element]:
+def _core_regions(dense: list[Line], settings: Extraction) -> list[Element]:
     """The large regions with a title, or else the densest with its large parent and siblings."""
     scores: Counter[Element] = Counter()
     for line in [line for line in dense if line.block not in HEADINGS] or dense:
@@ -252,6 +261,80 @@ def _content_regions(dense: list[Line], settings: Extraction) -> list[Element]:
     return [one for one in large if best.parent in (one, one.parent)]
 
 
+def _sections(
+    elements: list[Element],
+    lines: list[Line],
+    core: list[Element],
+    eligible: np.ndarray,
+    high: np.ndarray,
+    short: np.ndarray,
+) -> list[tuple[int, int]]:
+    """The runs of lines that go with the `core` of an article, whatever their size and depth.
+
+    A dense run does if it lies in `main`, in a `section`, under a heading or beside the core. So
+    does any other in a container with the core, unless it opens with a bare label, as a reader's
+    remark does with a name. A thin run does if it is prose between the title and the last of these,
+    or a further section. An `article` with a title is complete, and only its like are added.
+    """
+    closed = all(one.tag == "article" and one.titled for one in core)
+    parents = {one.parent for one in core if one.parent is not elements[0] or not one.titled}
+    tops, marked = {}, set()
+    for element in elements[1:]:
+        tops[element] = tops.get(element.parent, element)
+        opening = lines[element.first] if element.first < element.stop else None
+        headed = opening and opening.block in HEADINGS - {"h1"} and eligible[element.first]
+        if headed or element.tag in ("main", "section") or element.parent in marked:
+            marked.add(element)
+    homes = {tops[one] for one in core if one.parent}
+
+    def region_of(at: int) -> Element:
+        return lines[at].element.region
+
+    def belongs(run: list[int]) -> bool:
+        first, region = run[0], region_of(run[0])
+        if closed:
+            return region.titled
+        headed = any(_is_heading(lines[at]) for at in (max(first - 1, 0), first) if eligible[at])
+        labelled = short[first] and lines[first].block in CONTAINERS
+        beside = region.parent is not None and region.parent in parents
+        return headed or beside or region in marked or (tops.get(region) in homes and not labelled)
+
+    n_headings = np.cumsum([line.block in HEADINGS for line in lines]).tolist()
+    shown = np.flatnonzero(eligible).tolist()
+    kept, thin = [], []
+    for _, members in groupby(shown, lambda at: (region_of(at), n_headings[at])):
+        run = list(members)
+        if not any(high[at] and lines[at].block not in HEADINGS for at in run):
+            thin.append(run)
+        elif belongs(run):
+            # Text in no container has no end tag to part it from the small print after it.
+            while not region_of(run[0]).parent and len(run) > 1 and short[run[-1]]:
+                if lines[run[-1]].block not in CONTAINERS - {"td"}:
+                    break
+                run.pop()
+            kept.append(run)
+    if kept and not closed:
+        titles = (at for at in shown if at <= kept[0][0] and lines[at].block == "h1")
+        start, end = max(titles, default=kept[0][0]), kept[-1][-1]
+        regions = {region_of(run[0]) for run in kept}
+        holders = regions | {one.parent for one in regions}
+        unlinked = np.cumsum([0, *(len(line.text) - 2 * line.link_chars for line in lines)])
+        for run in thin:
+            opening, region = lines[run[0]], region_of(run[0])
+            blocks = PROSE & {lines[at].block for at in run}
+            between = run[0] < end and blocks and belongs(run)
+            sectioned = region.tag == "section" or opening.in_main or _is_heading(opening)
+            mostly_text = blocks - HEADINGS and unlinked[region.stop] > unlinked[region.first]
+            further = sectioned and mostly_text and region.parent in holders
+            if run[0] >= start and (between or further):
+                kept.append(run)
+    return [(run[0], run[-1] + 1) for run in kept]
+
+
+def _is_heading(line: Line) -> bool:
+    return line.block in HEADINGS and not line.link_chars
+
+
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     """`values` convolved with a Gaussian; beyond the ends they count as 0."""
     radius = int(np.ceil(3 * sigma))

@@ -43,6 +43,42 @@ def test_the_article_is_found_in_any_layout(body):
     assert main_text(f"{HEAD}<body>{body}") == TEXT
 
 
+def sections(sizes, headed=True):
+    """The inner markup of sections with paragraphs of so many words, and their whole text."""
+    parts, blocks = [], []
+    for at, size in enumerate(sizes):
+        heading = [("h2", f"Part {at}")] * headed if at else [("h1", "A title")]
+        own = [*heading, ("p", prose(2 * at, size)), ("p", prose(2 * at + 1, size))]
+        parts.append("".join(f"<{tag}>{text}</{tag}>" for tag, text in own))
+        blocks += [text for _, text in own]
+    return parts, "\n\n".join(blocks)
+
+
+@pytest.mark.parametrize("sizes", [[80] * 10, [60, 400, 70, 90], [4, 90, 3, 3, 80]], ids=str)
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_every_section_is_kept_without_an_article_element(tag, around, sizes):
+    parts, text = sections(sizes)
+    body = around.format("".join(f"<{tag}>{part}</{tag}>" for part in parts))
+    assert main_text(f"{HEAD}<div>{LINKS}</div>{body}<div>{LINKS}<p>Our firm</p></div>") == text
+
+
+@pytest.mark.parametrize("headed", [True, False])
+@pytest.mark.parametrize("around", ["main", "div"])
+def test_sections_of_any_size_and_depth_follow_a_title_outside_them(around, headed):
+    parts, text = sections([80] * 12, headed)
+    title, lead = parts[0].split("</h1>")
+    body = f"{title}</h1><div>{lead}{''.join(parts[1:6])}</div><div>{parts[6]}</div>"
+    body += f"<div><div>{''.join(parts[7:11])}</div><div><div>{parts[11]}</div></div></div>"
+    assert main_text(f"{HEAD}<{around}>{body}</{around}>{LINKS}") == text
+
+
+def test_a_short_last_section_is_kept_but_no_headed_menu():
+    parts, text = sections([200, 200, 2, 2])
+    menu = f"<div><h3>More</h3>{LINKS}<p>Our firm</p></div>"
+    assert main_text("".join(f"<section>{part}</section>" for part in parts) + menu) == text
+
+
 def test_references_white_space_and_unclosed_tags():
     html = "<article><p><b> a&amp;b\n\t c<i>d</i><br>e&nbsp;&#233;<p>&nbsp;"
     html += "<p>see <a>this</a> &lt;p&gt;"

@@ -1,11 +1,13 @@
 """URL filtering by a hand-made list and by association rules mined from labelled URLs.
 
-FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those with
-enough support and confidence over all labels become rules. Rules are matched through an inverted
-index, so a URL meets only those filed under one of its own tokens. Everything runs in the JVM.
+FP-growth finds the combinations of URL tokens that are frequent among blocked URLs, and those in
+long URLs are counted size by size. The ones with enough confidence over all labels become rules.
+Rules are matched through an inverted index, so a URL meets only those filed under one of its own
+tokens. Everything runs in the JVM.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.frames import ascii_lower, broadcast_if_small, carried, column, unpacked
-from candlemill.llm.scratch import scratch, stored
+from candlemill.llm.scratch import Store, scratch, stored
 
 ALLOW, BLOCK = "allow", "block"
 URL_PATTERN = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -33,9 +35,10 @@ class ListRule(NamedTuple):
 class Mining:
     """What a combination of at most `max_rule_tokens` tokens needs to become a rule.
 
-    It must stand in `min_support` of the baskets of blocked URLs and in `min_count` blocked URLs,
+    It must stand in `min_support` of the blocked URLs that have tokens and in `min_count` of them,
     and `min_confidence` of all labelled URLs that hold it must be blocked. FP-growth is exponential
-    in the size of a basket, so a URL of more than `basket_tokens` tokens fills several.
+    in the size of a basket, so the combinations in a URL of more than `basket_tokens` frequent
+    tokens are counted by aggregations instead. The rules do not depend on `basket_tokens`.
     """
 
     min_support: float = 0.002
@@ -84,8 +87,8 @@ def mine_rules(
     urls = labelled.where(label.isNotNull())
     urls = urls.select(url_tokens(column(url)).alias("url_tokens"), label.alias("blocked"))
     with scratch(labelled.sparkSession, "url-mining") as store:
-        urls = store(urls)
-        candidates = store(_by_rarest_token(store(_frequent_sets(urls.where("blocked"), mining))))
+        urls = store(urls.withColumn("serial", F.monotonically_increasing_id()))
+        candidates = store(_frequent_sets(urls.where("blocked"), mining, store))
         alike = urls.groupBy("url_tokens").agg(
             F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")
         )
@@ -94,9 +97,7 @@ def mine_rules(
             F.sum("n_blocked").alias("n_blocked"),
             (F.sum("n_blocked") / F.sum("n_urls")).alias("confidence"),
         )
-        supported = F.col("n_blocked") >= mining.min_count
-        confident = F.col("confidence") >= mining.min_confidence
-        return stored(rules.where(supported & confident), "url-rules")
+        return stored(rules.where(F.col("confidence") >= mining.min_confidence), "url-rules")
 
 
 def judge_urls(
@@ -139,22 +140,64 @@ def judge_urls(
     return unpacked(rows, ["host", "path", "rule", "verdict", "mined_rule", "confidence"])
 
 
-def _frequent_sets(urls: DataFrame, mining: Mining) -> DataFrame:
-    starts = F.sequence(F.lit(1), F.size("url_tokens"), F.lit(mining.basket_tokens))
-    cut = F.transform(starts, lambda start: F.slice("url_tokens", start, mining.basket_tokens))
-    baskets = urls.where(F.size("url_tokens") > 0).select(F.explode(cut).alias("items"))
-    partitions = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = FPGrowth(minSupport=mining.min_support, numPartitions=partitions).fit(baskets)
-    short = model.freqItemsets.where(F.size("items") <= mining.max_rule_tokens)
-    return short.select(F.sort_array("items").alias("tokens"), "freq")
-
-
-def _by_rarest_token(sets: DataFrame) -> DataFrame:
-    singles = sets.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), "freq")
+def _frequent_sets(urls: DataFrame, mining: Mining, store: Store) -> DataFrame:
+    """Every set of `tokens` that enough of `urls` hold, with its rarest as `token`."""
+    n_urls = urls.where(F.size("url_tokens") > 0).count()
+    least = max(math.ceil(mining.min_support * n_urls), mining.min_count, 1)
+    postings = urls.select("serial", F.explode("url_tokens").alias("token"))
+    singles = postings.groupBy("token").agg(F.count("*").alias("freq"))
+    singles = broadcast_if_small(store(singles.where(F.col("freq") >= least)))
+    baskets = postings.join(singles, "token", "left_semi").groupBy("serial")
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("items"))
+    baskets = store(baskets.select("items", (F.size("items") > mining.basket_tokens).alias("long")))
+
+    sets = _grown_sets(baskets.where(~F.col("long")), least)
+    for counted in _counted_sets(baskets, least, mining.max_rule_tokens, store):
+        sets = sets.union(counted)
+    sets = sets.where(F.size("tokens") <= mining.max_rule_tokens)
     members = sets.select("tokens", F.explode("tokens").alias("token")).join(singles, "token")
     return members.groupBy("tokens").agg(F.min(F.struct("freq", "token"))["token"].alias("token"))
 
 
+def _grown_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """The sets in at least `least` of `baskets`, by FP-growth."""
+    n_baskets = baskets.count()
+    if n_baskets < least:
+        return baskets.select(F.col("items").alias("tokens")).limit(0)
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # FP-growth rounds its share up to a count; half a basket less makes that exactly `least`.
+    model = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=partitions).fit(baskets)
+    return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
+
+
+def _counted_sets(
+    baskets: DataFrame, least: int, max_size: int, store: Store
+) -> Iterator[DataFrame]:
+    """Size by size, the sets that stand in a long basket and in at least `least` of all baskets.
+
+    A row holds a set found so far as `prefix`, and the later `items` of a basket that has it. Only
+    items that made a frequent set with the prefix are carried on to the next size.
+    """
+    if baskets.where("long").isEmpty():
+        return
+    rows = store(baskets.groupBy("items", "long").agg(F.count("*").alias("n_urls")))
+    rows = rows.withColumn("prefix", F.array().cast("array<string>"))
+    extended = F.array_append("prefix", F.col("token"))
+    for size in range(1, max_size + 1):
+        counts = rows.withColumn("token", F.explode("items")).groupBy("prefix", "token")
+        counts = counts.agg(F.sum("n_urls").alias("freq"), F.bool_or("long").alias("long"))
+        found = store(counts.where(F.col("long") & (F.col("freq") >= least)))
+        yield found.select(extended.alias("tokens"))
+        if size == max_size:
+            return
+        followers = found.groupBy("prefix").agg(F.collect_list("token").alias("followers"))
+        rows = rows.join(broadcast_if_small(followers), "prefix")
+        rows = rows.withColumn("items", F.sort_array(F.array_intersect("items", "followers")))
+        rows = rows.select("*", F.posexplode("items").alias("at", "token"))
+        later = F.slice("items", F.col("at") + 2, F.size("items"))
+        rows = rows.select(extended.alias("prefix"), later.alias("items"), "long", "n_urls")
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose tokens it holds, looked up under the rule's rarest token."""
     postings = urls.withColumn("token", F.explode("url_tokens"))

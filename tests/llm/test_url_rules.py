@@ -1,7 +1,9 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
+from math import comb
 
 import pytest
 
@@ -25,8 +27,9 @@ def made_up_urls(seed, count):
 
 def token_sets(url):
     host, path = url.removeprefix("https://").split("/", 1)
-    parts = {"host": host, "path": path}
-    tokens = sorted(f"{n}:{w}" for n, part in parts.items() for w in re.findall("[a-z]+", part))
+    path, _, query = path.partition("?")
+    parts = {"host": host, "path": path, "query": query}
+    tokens = sorted({f"{n}:{w}" for n, part in parts.items() for w in re.findall("[a-z]+", part)})
     return [one for size in (1, 2, 3) for one in combinations(tokens, size)]
 
 
@@ -76,10 +79,33 @@ def test_the_longest_list_rule_wins_and_odd_urls_are_judged(spark, mined):
     assert bag(judged, "host", "path", "rule", "verdict") == Counter(case[1:] for case in cases)
 
 
-def test_a_frequent_url_of_many_tokens_is_mined_in_baskets(spark):
+def test_a_frequent_url_of_many_tokens_is_mined_whole(spark):
     url = "https://example.org/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rules = mine_rules(table(spark, [(url, True)] * 20, LABELLED))
     assert rules.where("size(tokens) = 1").count() == 66
+    assert rules.count() == 66 + comb(66, 2) + comb(66, 3)
+
+
+@pytest.mark.parametrize("basket_tokens", [1, 12, 30])
+def test_rules_of_long_and_short_urls_are_those_of_counting_every_combination(spark, basket_tokens):
+    rng, words = random.Random(0), [a + b for a in "abcde" for b in "abcdefgh"]
+    # Made-up URLs, of which those with both `free` and `aff` are bad.
+    labelled = []
+    for at in range(600):
+        site, query = rng.choice(["free", "shop"]), rng.choice(["aff", "page"])
+        slug = "-".join(rng.sample(words, rng.choice([2, 9, 14])) + prose(at, 9).split())
+        bad = (site, query) == ("free", "aff")
+        labelled.append((f"https://{site}.example.org/{slug}?{query}=1", bad))
+    mining = replace(MINING, min_support=0.05, basket_tokens=basket_tokens)
+    rules = mine_rules(table(spark, labelled, LABELLED), mining)
+
+    every = Counter(one for url, _ in labelled for one in token_sets(url))
+    blocked = Counter(one for url, bad in labelled if bad for one in token_sets(url))
+    least = mining.min_support * sum(bad for _, bad in labelled)
+    expected = [(one, n, n / every[one]) for one, n in blocked.items() if n >= least]
+    found = [(tuple(row.tokens), row.n_blocked, row.confidence) for row in rules.collect()]
+    assert sorted(found) == sorted(one for one in expected if one[2] >= mining.min_confidence)
+    assert ("host:free", "query:aff") in {tokens for tokens, _, _ in found}
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark, mined):

@@ -34,6 +34,7 @@ class Catalogue:
 
     A match has at least `min_match` words, and the next of its chain follows within `max_gap`. A
     span must cover `min_coverage` of its template, and `min_covered` words or else all of it.
+    An excerpt that covers `min_excerpt` words is a span too, however long its template is.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES
@@ -42,6 +43,7 @@ class Catalogue:
     max_gap: int = 12
     min_coverage: float = 0.5
     min_covered: int = 8
+    min_excerpt: int = 20
 
 
 def scan_licenses(
@@ -241,7 +243,7 @@ class Scanner:
         for chain in sorted(chains, key=lambda c: (-c.covered, sizes[c.template], c.template)):
             size, words = sizes[chain.template], range(chain.first, chain.last + 1)
             needed = max(catalogue.min_coverage * size, min(catalogue.min_covered, size))
-            if chain.covered >= needed and taken.isdisjoint(words):
+            if chain.covered >= min(needed, catalogue.min_excerpt) and taken.isdisjoint(words):
                 taken.update(words)
                 label, _ = catalogue.templates[chain.template]
                 spans.append((label, chain.first, chain.last, chain.covered / size))

@@ -63,6 +63,13 @@ def test_matches_are_chained_across_edits(spans):
     assert 0.9 < coverage < 1
 
 
+@pytest.mark.parametrize("label, n_words", [("mit", 20), ("mit", 43), ("bsd", 20), ("bsd", 33)])
+def test_an_excerpt_of_a_long_template_has_its_partial_coverage(spans, label, n_words):
+    words = alphanumeric_words(next(text for name, text in TEMPLATES if name == label))
+    text = f"{prose(1, 30)} {' '.join(words[5 : 5 + n_words])} {prose(2, 30)}"
+    assert spans(text) == [(label, 30, 29 + n_words, n_words / len(words))]
+
+
 def test_scattered_or_reordered_pieces_make_no_span(spans):
     words = MIT.split()
     pieces = [" ".join(words[at : at + 8]) for at in range(0, len(words), 8)]

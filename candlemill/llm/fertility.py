@@ -64,6 +64,10 @@ class QualityRules:
 
     A language's bands start at a share of the median of all its texts in the same script. Short
     texts scatter more, so that share is lowered by `scatter / sqrt(n_tokens)`.
+
+    Prose in some "other" scripts is nearly all raw bytes, so no fixed limit tells it from junk.
+    Where such texts are fewer than `rare_script_share` of a declared language's, they must keep
+    the bands of that language's main script, byte fallback included.
     """
 
     min_words: int = 10
@@ -73,6 +77,7 @@ class QualityRules:
     chars_per_token_share: float = 0.85
     collision_entropy_share: float = 0.85
     scatter: float = 1.5
+    rare_script_share: float = 0.1
 
 
 def judge_quality(
@@ -105,12 +110,13 @@ def judge_quality(
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     group = F.to_json(F.struct("language", "script"))
     rows = materialize(rows.withColumns({"base_failed": too_short | repetitive, "group": group}))
-    medians = stored(_group_medians(rows.where(~F.col("base_failed"))), "language-bands")
+    medians = _group_medians(rows.where(~F.col("base_failed")))
+    bands = stored(_group_bands(medians, rules), "language-bands")
 
     reason = F.when(too_short, "too_short").when(repetitive, "repetitive")
     for name, broken in _band_violations(rules).items():
         reason = reason.when(broken, name)
-    rows = salted_join(rows, medians, "group", "n_texts", "n_tokens", "left")
+    rows = salted_join(rows, bands, "group", "n_texts", "n_tokens", "left")
     rows = rows.withColumns({"reason": reason, "kept": reason.isNull()})
     return unpacked(rows, [*measures[:5], "base_failed", "kept", "reason", *measures[5:]])
 
@@ -131,11 +137,25 @@ def _group_medians(rows: DataFrame) -> DataFrame:
     return upper_half.groupBy("group").agg(F.max("total").alias("n_texts"), *medians)
 
 
+def _group_bands(medians: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `band_script` and medians that judge each group: its own, or its language's main ones."""
+    group = F.from_json("group", "language string, script string")
+    language = Window.partitionBy(group["language"])
+    names = [f"median_{name}" for name in COMPARED_BY_LANGUAGE]
+    own = F.struct(group["script"].alias("band_script"), *names)
+    lettered = F.when(group["script"] != "none", F.col("n_texts")).otherwise(0)
+    main = F.max_by(own, F.struct(lettered, group["script"])).over(language)
+    rare = F.col("n_texts") < rules.rare_script_share * F.sum(lettered).over(language)
+    foreign = rare & (group["script"] == "other") & group["language"].isNotNull()
+    bands = medians.withColumn("band", F.when(foreign, main).otherwise(own))
+    return bands.select("group", "n_texts", "band.*")
+
+
 def _band_violations(rules: QualityRules) -> dict[str, Column]:
     def script_limit(name: str) -> Column:
         bands = rules.script_bands
         limits = F.lit([float(getattr(band, name)) for band in bands.values()])
-        return F.map_from_arrays(F.lit(list(bands)), limits)[F.col("script")]
+        return F.map_from_arrays(F.lit(list(bands)), limits)[F.col("band_script")]
 
     def below_language(measure: str, share: float) -> Column:
         allowance = F.try_divide(F.lit(rules.scatter), F.sqrt("n_tokens"))

@@ -80,5 +80,21 @@ def test_bands_reject_junk_and_keep_prose_of_any_script(spark):
     assert bag(judged, "expected", "reason", "kept") == Counter((r, r, not r) for r, _, _ in rows)
 
 
+def test_a_script_that_is_rare_in_a_language_must_keep_its_main_bands(spark):
+    rng = random.Random(0)
+
+    def noise(first):
+        letters = [chr(first + at) for at in range(24)]
+        return " ".join("".join(rng.choices(letters, k=6)) for _ in range(200))
+
+    rows = [(None, prose(seed, 50), language) for seed in range(60) for language in ("en", None)]
+    rows += [(None, FOREIGN["el"], language) for language in ("el", None)]
+    # Random Ethiopic and Greek letters, made up for the test.
+    rows += [("byte_fallback", noise(0x1200), "en"), ("chars_per_token", noise(0x3B1), "en")]
+    docs = table(spark, rows, "expected string, text string, lang string")
+    judged = judge_quality(docs, keep=["expected"])
+    assert bag(judged, "expected", "reason", "kept") == Counter((r, r, not r) for r, _, _ in rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []

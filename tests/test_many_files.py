@@ -79,3 +79,14 @@ def test_features_are_read_without_a_shuffle_until_one_is_replaced(zone, shuffle
 
     publish(zone, 3, "A", WALK[:32])
     assert dict(zone.features.read().groupBy("symbol").count().collect()) == {"A": 3, "B": 11}
+
+
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(1, False), (0, True)])
+def test_loaded_features_are_shuffled_only_for_very_many_keys(
+    spark, zone, shuffled_columns, monkeypatch, limit, is_shuffled
+):
+    monkeypatch.setattr("candlemill.operators.lookup.BROADCAST_KEYS", limit)
+    publish(zone, 1, "A", WALK)
+    keys = spark.createDataFrame([("trusted/01-07-2024/clean_A.parquet",)], "object_key string")
+    rows = zone.read_by_trusted_keys(keys)
+    assert ("rsi" in shuffled_columns(rows), rows.count()) == (is_shuffled, 11)

@@ -6,7 +6,7 @@ import pytest
 
 from candlemill.plans.cleaning import landing_to_trusted
 from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
-from candlemill.sources.landing import landing_stream, logged_uploads
+from candlemill.sources.landing import landing_stream, logged_uploads, read_landing
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming.batches import StreamRun
 from candlemill.workspace import setting
@@ -90,3 +90,13 @@ def test_loaded_features_are_shuffled_only_for_very_many_keys(
     keys = spark.createDataFrame([("trusted/01-07-2024/clean_A.parquet",)], "object_key string")
     rows = zone.read_by_trusted_keys(keys)
     assert ("rsi" in shuffled_columns(rows), rows.count()) == (is_shuffled, 11)
+
+
+def test_small_files_are_read_in_tasks_by_their_bytes(spark, tmp_path, monkeypatch):
+    body, n_tasks = csv_body("A", WALK[:1]), spark.sparkContext.defaultParallelism + 1
+    for number in range(100 * n_tasks):
+        put_file(tmp_path / f"01-07-2024/raw_{number}.csv", body)
+    monkeypatch.setattr("candlemill.partitioning.TASK_BYTES", 100 * len(body))
+    uploads = read_landing(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task", "body")
+    tasks, bodies = zip(*uploads.collect(), strict=True)
+    assert (len(set(tasks)), bodies) == (n_tasks, (body,) * 100 * n_tasks)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from candlemill.plans.cleaning import landing_to_trusted
-from candlemill.plans.extraction import land_snapshots, scheduled_snapshots
+from candlemill.plans.extraction import extract_to_landing, land_snapshots, scheduled_snapshots
 from candlemill.sources.landing import landing_stream, logged_uploads, read_landing
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming.batches import StreamRun
@@ -100,3 +100,12 @@ def test_small_files_are_read_in_tasks_by_their_bytes(spark, tmp_path, monkeypat
     uploads = read_landing(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task", "body")
     tasks, bodies = zip(*uploads.collect(), strict=True)
     assert (len(set(tasks)), bodies) == (n_tasks, (body,) * 100 * n_tasks)
+
+
+def test_the_extraction_report_shuffles_no_file(spark, tmp_path, shuffled_columns):
+    put_file(tmp_path / "01-07-2024/raw_B.csv", csv_body("B", WALK))
+    bars = bars_of(spark, bar_rows("A", WALK) + bar_rows("C", WALK))
+    land_snapshots(scheduled_snapshots(spark, ["C"], [RUN]), bars, str(tmp_path))
+    report = extract_to_landing(scheduled_snapshots(spark, ["A", "B"], [RUN]), bars, str(tmp_path))
+    assert not {"body", "content"} & shuffled_columns(report)
+    assert dict(report.select("symbol", "n_rows").collect()) == {"A": 40, "B": 0}

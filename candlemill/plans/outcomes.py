@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.object_keys import trusted_key
 from candlemill.operators.snapshots import SNAPSHOT_KEY, requested_snapshots
+from candlemill.partitioning import small_tasks
 from candlemill.plans.cleaning import file_features, newest_valid, write_trusted
 from candlemill.plans.extraction import extract_to_landing
 from candlemill.schemas import BIGINT, INT, NOT_FOUND, OK, STRING, TIMESTAMP, schema_of
@@ -56,6 +57,7 @@ def answer_uploads(log: DataFrame, zone: TrustedZone, outcomes: KeyedTable) -> D
     """
     key = list(UPLOAD_KEY)
     with (
+        small_tasks(log),
         cached(logged_uploads(log).repartition(*key)) as files,
         cached(file_status(files)) as status,
         cached(newest_valid(status, zone)) as newest,

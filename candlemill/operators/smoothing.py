@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.windows import last_known, row_position
+from candlemill.partitioning import by_key, task_count
 from candlemill.series import DAILY, Series
 
 # A block ends before its running product falls below this.
@@ -71,6 +72,8 @@ def smooth(
     `alongside` holds further window columns of the series. They are added in the first of those
     passes instead of passes of their own, in time to be averaged themselves.
     """
+    if not series.placed and task_count(rows):
+        rows = by_key(rows, *series.keys)
     block_rows = min(average.rows_until(SMALLEST_PRODUCT) for average in averages.values())
     in_block = series.split_by("_block").so_far()
     earlier = series.whole.orderBy("_block").rangeBetween(_oldest_block(averages, block_rows), -1)

@@ -14,12 +14,14 @@ class Series:
     the table grows. Series without such a bound, like single trades, are first cut into chunks
     by `operators.long_series`.
 
-    `dense` promises that no value is missing, which spares the bookkeeping of gaps.
+    `dense` promises that no value is missing, which spares the bookkeeping of gaps. `placed`
+    promises that each series already lies in one task of a fitting size, which spares a shuffle.
     """
 
     keys: tuple[str, ...] = ("symbol",)
     order: tuple[str, ...] = ("date",)
     dense: bool = False
+    placed: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -57,4 +59,4 @@ class Series:
 DAILY = Series()
 INTRADAY = Series(order=("bar_start",), dense=True)
 TRADES = Series(order=("traded_at", "trade_id"), dense=True)
-LANDED = Series(keys=("upload_id", "object_key"))
+LANDED = Series(keys=("upload_id", "object_key"), placed=True)

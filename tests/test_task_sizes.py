@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 QUERIES = [
     "outcome_log",
     "window_length_search",
+    "scale_features",
 ]
 
 

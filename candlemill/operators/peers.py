@@ -1,10 +1,11 @@
 """Each symbol's most closely correlated peers, found exactly.
 
 Every pair is compared on its own common dates, which rules out indexes and sketches: an exact
-answer has to look at all pairs. They are never rows, though. Symbols are hashed into blocks, which
+answer has to look at all pairs. They are never rows, though. Symbols are packed into blocks, which
 are stored once in the shared folder. Each task holds one block, streams all blocks past it as
 return matrices, and keeps only the few best peers of its own symbols. So a history is shuffled
-twice however large the market is, and a task's memory is that of two blocks.
+twice however large the market is, and a task's memory is that of two blocks. Symbols that begin at
+about the same time share a block, which keeps the days before that out of its matrices.
 """
 
 import math
@@ -53,8 +54,8 @@ def peer_correlation(
     )
     with cached(histories):
         n_blocks = max(math.ceil(histories.count() / block_symbols), 1)
-        packed = histories.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
-        write_table(packed.repartition("block"), folder, partition_by=["block"])
+        packed = histories.repartitionByRange(n_blocks, F.array_min("day"), "symbol")
+        write_table(packed.withColumn("block", F.spark_partition_id()), folder, ["block"])
     blocks = [name for name in names_in(spark, folder) if name.startswith("block=")]
 
     def rank_peers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

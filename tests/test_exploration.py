@@ -85,6 +85,15 @@ def test_peers_do_not_depend_on_the_blocks(spark, awkward_tables):
     assert_same_rows(peers, sql_result("peer_correlation", awkward_tables))
 
 
+def test_peers_that_begin_together_share_a_block(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlemill.operators.peers.new_folder", lambda *_: str(tmp_path))
+    walks = {f"S{i}": random_walk(300 if i % 2 else 70, i) for i in range(12)}
+    rows = [row for name, walk in walks.items() for row in bar_rows(name, walk, end="2024-09-30")]
+    assert peer_correlation(bars_of(spark, rows), block_symbols=6).count() == 60
+    lengths = spark.read.parquet(str(tmp_path)).selectExpr("block", "size(day)").distinct()
+    assert sorted(lengths.collect()) == [(0, 299), (1, 69)]
+
+
 def test_a_peer_that_is_constant_on_the_common_days_is_none(spark):
     rows = bar_rows("STEADY", random_walk(70, 1) + [2.0**i for i in range(70)], end="2024-09-30")
     rows += bar_rows("RECENT", random_walk(65, 2), end="2024-09-30")

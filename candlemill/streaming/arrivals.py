@@ -19,6 +19,7 @@ from candlemill.operators.arrivals import (
     landing_notices,
     notices_per_object,
 )
+from candlemill.partitioning import small_tasks
 from candlemill.plans.cleaning import write_trusted
 from candlemill.schemas import BIGINT, DATE, FAILED, INT, OK, STRING, TIMESTAMP, schema_of
 from candlemill.sources.keyed_table import KeyedTable
@@ -73,7 +74,7 @@ def handle_arrivals(
         named = batch.withColumn("object_key", fetched_key(F.col("object_key")))
         keys = _record(seen, named).select("folder", "object_key", *BY_RUN)
         current = current_uploads(fetch(keys))
-        with cached(file_status(current)) as status:
+        with small_tasks(current), cached(file_status(current)) as status:
             published = write_trusted(current, status, zone)
             recorded = zone.status.upsert(status)
         notices = notices_per_object(seen.lookup(keys))

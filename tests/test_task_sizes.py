@@ -14,6 +14,7 @@ QUERIES = [
     "outcome_log",
     "window_length_search",
     "scale_features",
+    "arrivals_to_trusted",
 ]
 
 

@@ -9,7 +9,7 @@ from candlemill.plans.extraction import extract_to_landing, land_snapshots, sche
 from candlemill.sources.landing import landing_stream, logged_uploads, read_landing
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming.batches import StreamRun
-from candlemill.workspace import setting
+from candlemill.workspace import overriding, setting
 from tests.awkward_tables import ODD_SYMBOLS
 from tests.support import bar_rows, bars_of, csv_body, day, put_file, random_walk, table, upload_row
 
@@ -35,6 +35,21 @@ def shuffled_columns(spark, capsys):
         yield of
 
 
+@pytest.fixture
+def n_large_files(spark, tmp_path, monkeypatch):
+    """Fills a landing folder with files that each count as enough work for a task."""
+    n_files = 4 * spark.sparkContext.defaultParallelism
+    for number in range(n_files):
+        put_file(tmp_path / f"landing/01-07-2024/raw_{number}.csv", csv_body("A", WALK))
+    monkeypatch.setattr("candlemill.partitioning.TASK_BYTES", len(csv_body("A", WALK)))
+    monkeypatch.setattr("candlemill.partitioning.SHUFFLED_TASK_BYTES", 1)
+    with (
+        overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield n_files
+
+
 def publish(zone, upload_id, symbol, closes):
     row = upload_row(upload_id, f"landing/01-07-2024/raw_{symbol}.csv", csv_body(symbol, closes))
     landing_to_trusted(logged_uploads(table(zone.spark, "landing_files", [row])), zone)
@@ -109,3 +124,9 @@ def test_the_extraction_report_shuffles_no_file(spark, tmp_path, shuffled_column
     report = extract_to_landing(scheduled_snapshots(spark, ["A", "B"], [RUN]), bars, str(tmp_path))
     assert not {"body", "content"} & shuffled_columns(report)
     assert dict(report.select("symbol", "n_rows").collect()) == {"A": 40, "B": 0}
+
+
+def test_cleaning_spreads_more_files_over_more_tasks(spark, tmp_path, zone, n_large_files):
+    landing_to_trusted(read_landing(spark, str(tmp_path / "landing")), zone)
+    assert len(zone.features.read().inputFiles()) > n_large_files / 2
+    assert zone.features.read().count() == 11 * n_large_files

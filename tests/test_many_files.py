@@ -9,6 +9,7 @@ from candlemill.plans.extraction import extract_to_landing, land_snapshots, sche
 from candlemill.sources.landing import landing_stream, logged_uploads, read_landing
 from candlemill.sources.trusted import TrustedZone
 from candlemill.streaming.batches import StreamRun
+from candlemill.streaming.landing import publish_changed_files
 from candlemill.workspace import overriding, setting
 from tests.awkward_tables import ODD_SYMBOLS
 from tests.support import bar_rows, bars_of, csv_body, day, put_file, random_walk, table, upload_row
@@ -130,3 +131,9 @@ def test_cleaning_spreads_more_files_over_more_tasks(spark, tmp_path, zone, n_la
     landing_to_trusted(read_landing(spark, str(tmp_path / "landing")), zone)
     assert len(zone.features.read().inputFiles()) > n_large_files / 2
     assert zone.features.read().count() == 11 * n_large_files
+
+
+def test_the_watcher_spreads_more_files_over_more_tasks(tmp_path, zone, n_large_files):
+    publish_changed_files(str(tmp_path / "landing"), zone)
+    assert len(zone.features.read().inputFiles()) > n_large_files / 2
+    assert zone.features.read().count() == 11 * n_large_files

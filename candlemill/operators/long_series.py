@@ -13,6 +13,7 @@ from candlemill.functions.windows import last_known
 from candlemill.operators.bars import distinct_trades
 from candlemill.operators.indicators import AVERAGE_SPANS, RSI_PERIOD, with_indicators, with_rsi
 from candlemill.operators.smoothing import ema, wilder_average
+from candlemill.partitioning import task_count
 from candlemill.series import TRADES, Series
 from candlemill.workspace import materialize
 
@@ -26,8 +27,9 @@ def with_positions(rows: DataFrame, series: Series) -> DataFrame:
     No series is gathered in one task: the sort splits even the rows of one instant if there are
     many. Its ranges come from a sample, so it is materialized: both readers must see the same ones.
     """
+    ranges = (tasks, *series.columns) if (tasks := task_count(rows)) else series.columns
     parts = materialize(
-        rows.repartitionByRange(*series.columns)
+        rows.repartitionByRange(*ranges)
         .sortWithinPartitions(*series.columns)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
@@ -77,6 +79,8 @@ def trade_indicators(
     lead_in = max(sma_span, *(average.memory for average in averages))
     numbered = with_positions(distinct_trades(trades).drop("quantity"), TRADES)
     chunks = overlapping_chunks(numbered, chunk_rows, lead_in)
+    if tasks := task_count(trades):
+        chunks = chunks.repartition(tasks, *CHUNK.keys)
 
     rows = with_indicators(chunks, CHUNK, "price", [sma_span], ema_spans, rsi_period)
     at_last_move = last_known(F.when(F.col("delta") != 0, F.col("rsi")), series=CHUNK)

@@ -26,6 +26,7 @@ from candlemill.operators.indicators import price_moves, rsi_averages
 from candlemill.operators.ordering import latest_version, numbered
 from candlemill.operators.smoothing import ema, smooth
 from candlemill.operators.updates import VERSION
+from candlemill.partitioning import by_key
 from candlemill.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 from candlemill.series import DAILY, Series
 
@@ -65,7 +66,7 @@ def indicators_as_of(
     # One value per day of the calendar, whatever the size of the tables.
     run_dates = sorted(day for (day,) in runs.select("run_date").dropna().distinct().collect())
     first_run = F.lit(min(run_dates, default=None)).cast(DATE)
-    stretches = _summarize(_cut(_versions(bars, updates, run_time), first_run))
+    stretches = _summarize(_cut(by_key(_versions(bars, updates, run_time), "symbol"), first_run))
     schema = to_arrow_schema(KNOWN)
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def _cut(versions: DataFrame, first_run: Column) -> DataFrame:
 
 def _summarize(versions: DataFrame) -> DataFrame:
     """One row per symbol with its `stretches` in date order, each smoothed as if it stood alone."""
-    series = DAILY.split_by("stretch")
+    series = Series(("symbol", "stretch"), placed=True)
     has_close = F.isnotnull("close")
     is_start = F.when(has_close, F.count("close").over(series.so_far()) == 1).cast("double")
     rows = numbered(versions, series).withColumn("is_start", is_start)

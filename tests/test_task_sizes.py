@@ -17,6 +17,7 @@ QUERIES = [
     "arrivals_to_trusted",
     "trade_level_indicators",
     "indicator_backfill",
+    "scale_with_train_bounds",
 ]
 
 

@@ -18,6 +18,7 @@ QUERIES = [
     "trade_level_indicators",
     "indicator_backfill",
     "scale_with_train_bounds",
+    "stream_next_close",
 ]
 
 

@@ -19,6 +19,7 @@ QUERIES = [
     "indicator_backfill",
     "scale_with_train_bounds",
     "stream_next_close",
+    "feature_label_correlation",
 ]
 
 

@@ -20,6 +20,7 @@ QUERIES = [
     "scale_with_train_bounds",
     "stream_next_close",
     "feature_label_correlation",
+    "sample_yield",
 ]
 
 

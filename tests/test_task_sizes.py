@@ -21,6 +21,7 @@ QUERIES = [
     "stream_next_close",
     "feature_label_correlation",
     "sample_yield",
+    "forecast_baselines",
 ]
 
 

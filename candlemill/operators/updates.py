@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.cleaning import clean_prices
 from candlemill.operators.ordering import latest_version
+from candlemill.partitioning import by_key
 from candlemill.series import DAILY
 
 # Of two versions of a bar the later published holds, and then the one with the greater id.
@@ -20,7 +21,7 @@ def apply_updates(bars: DataFrame, updates: DataFrame) -> DataFrame:
     """The bars with each updated one replaced as a whole, nulls included, and new ones added."""
     versions = bars.unionByName(latest_updates(updates), allowMissingColumns=True)
     # A day has two versions at most, so the shuffle by symbol that windows need can come first.
-    return latest_version(versions.repartition("symbol"), DAILY.columns, VERSION).drop(*VERSION)
+    return latest_version(by_key(versions, "symbol"), DAILY.columns, VERSION).drop(*VERSION)
 
 
 def pending_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:

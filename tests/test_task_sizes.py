@@ -22,6 +22,7 @@ QUERIES = [
     "feature_label_correlation",
     "sample_yield",
     "forecast_baselines",
+    "latest_input_windows",
 ]
 
 

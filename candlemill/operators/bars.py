@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.numbers import is_finite
 from candlemill.functions.windows import percent_change
 from candlemill.operators.ordering import latest_version
+from candlemill.partitioning import by_key, task_count
 from candlemill.schemas import BIGINT, OHLCV, PRICES, TIMESTAMP, schema_of
 from candlemill.series import DAILY, TRADES, Series
 
@@ -23,8 +24,9 @@ def valid_trades(trades: DataFrame) -> DataFrame:
 
 
 def distinct_trades(trades: DataFrame) -> DataFrame:
-    """Each valid trade once. Copies are exact, so they collapse before the shuffle too."""
-    return valid_trades(trades).distinct()
+    """Each valid trade once. A task holds a steady number of trades, and one copy of each."""
+    valid = valid_trades(trades)
+    return (by_key(valid, "trade_id") if task_count(valid) else valid).distinct()
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def extend_with_trades(bars: DataFrame, trades: DataFrame) -> DataFrame:
     vendor = bars.select(*columns, F.lit(True).alias("from_vendor"))
     traded = daily_bars(trades).select(*columns, F.lit(False).alias("from_vendor"))
     # A day has two candidates at most, so the shuffle by symbol that windows need can come first.
-    candidates = vendor.unionByName(traded).repartition("symbol")
+    candidates = by_key(vendor.unionByName(traded), "symbol")
     source = F.when(F.col("from_vendor"), "vendor").otherwise("trades")
     chosen = latest_version(candidates, DAILY.columns, ["from_vendor"])
     return chosen.select(*columns, source.alias("source"))

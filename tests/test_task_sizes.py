@@ -23,6 +23,7 @@ QUERIES = [
     "sample_yield",
     "forecast_baselines",
     "latest_input_windows",
+    "trades_to_features",
 ]
 
 

@@ -5,10 +5,11 @@ and hold several sorted copies at once, so such a task would need up to forty ti
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.workspace import overriding, releasing_shuffles, setting
 
@@ -19,10 +20,13 @@ PARQUET_EXPANSION = 8
 MAX_TASKS = 50_000
 # What shuffling leaves of a task's CSV files.
 SHUFFLED_TASK_BYTES = 8 << 20
+# What Parquet leaves of them.
+SCANNED_TASK_BYTES = 4 << 20
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def task_count(rows: DataFrame) -> int | None:
@@ -30,13 +34,8 @@ def task_count(rows: DataFrame) -> int | None:
 
     Only the listed sizes are used, so no job runs.
     """
-    leaves, size = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
-    for leaf in map(leaves.apply, range(leaves.size())):
-        source = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
-        if source.getClass().getSimpleName() == "HadoopFsRelation":
-            is_parquet = source.fileFormat().toString() == "Parquet"
-            size += source.sizeInBytes() * (PARQUET_EXPANSION if is_parquet else 1)
-    tasks = min(math.ceil(size / TASK_BYTES), MAX_TASKS)
+    parquet, text = _listed_bytes(rows)
+    tasks = min(math.ceil((parquet * PARQUET_EXPANSION + text) / TASK_BYTES), MAX_TASKS)
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 
@@ -48,18 +47,34 @@ def by_key(rows: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def small_tasks(files: DataFrame) -> Iterator[None]:
-    """Have the actions of a block shuffle `files` into small tasks, and free those shuffles.
+    """Have the actions of a block read and shuffle `files` in small tasks, and free those shuffles.
 
-    Unlike `by_key`, this leaves Spark free to drop superseded versions before it shuffles.
+    Unlike `by_key`, this leaves Spark free to drop superseded versions before it shuffles. For that
+    a task sorts all it reads, so a Parquet table is read in small parts, a row group at least.
     """
-    spark = files.sparkSession
+    spark, (parquet, _) = files.sparkSession, _listed_bytes(files)
     # Spark merges partitions that turn out small, but splits none.
     partitions = max(2 * (task_count(files) or 0), int(spark.conf.get(PARTITIONS)))
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    size = min(as_bytes(spark.conf.get(PARTITION_BYTES, "64m")), SHUFFLED_TASK_BYTES)
     with (
+        _at_most(spark, SCAN_BYTES, SCANNED_TASK_BYTES) if parquet else nullcontext(),
         setting(spark, INITIAL_PARTITIONS, str(partitions)),
-        overriding(spark, PARTITION_BYTES, str(size)),
+        _at_most(spark, PARTITION_BYTES, SHUFFLED_TASK_BYTES),
         releasing_shuffles(spark),
     ):
         yield
+
+
+def _at_most(spark: SparkSession, key: str, size: int) -> AbstractContextManager[None]:
+    """Lower a size in bytes for the length of a block, unless the user has chosen a smaller one."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return overriding(spark, key, str(min(as_bytes(spark.conf.get(key, str(size))), size)))
+
+
+def _listed_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The size of the Parquet files behind `rows`, and that of the other files."""
+    leaves, sizes = rows._jdf.queryExecution().analyzed().collectLeaves(), Counter()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        source = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+        if source.getClass().getSimpleName() == "HadoopFsRelation":
+            sizes[source.fileFormat().toString()] += source.sizeInBytes()
+    return sizes["Parquet"], sizes.total() - sizes["Parquet"]

@@ -3,12 +3,13 @@
 import uuid
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill import partitioning
 from candlemill.queries import catalog
 from candlemill.workspace import overriding
-from tests.support import assert_same_rows
+from tests.support import arrow_table, assert_same_rows, csv_body, random_walk, upload_row
 
 QUERIES = [
     "outcome_log",
@@ -59,3 +60,18 @@ def test_small_tasks_only_lower_the_partition_size_and_only_for_their_block(spar
         with partitioning.small_tasks(spark.range(1)):
             assert spark.conf.get(partitioning.PARTITION_BYTES) == str(used)
         assert spark.conf.get(partitioning.PARTITION_BYTES) == chosen
+
+
+def test_a_large_upload_log_is_read_in_small_tasks(spark, tmp_path):
+    # Thousands of versions of one key make a large log with little to clean.
+    body, log = csv_body("A", random_walk(100, 1)), tmp_path / "landing_files.parquet"
+    n_uploads = (48 << 20) // len(body)
+    rows = [upload_row(i, "landing/01-07-2024/raw_A.csv", body) for i in range(n_uploads)]
+    plain = {"compression": None, "use_dictionary": False, "row_group_size": 100}
+    pq.write_table(arrow_table("landing_files", rows), log, **plain)
+
+    with overriding(spark, "spark.sql.files.minPartitionNum", "1"), counting_tasks(spark) as counts:
+        trusted = catalog()["landing_to_trusted"](spark, str(tmp_path))
+    assert max(counts) >= 12
+    assert trusted.count() == 71
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None

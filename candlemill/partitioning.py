@@ -53,13 +53,22 @@ def small_tasks(files: DataFrame) -> Iterator[None]:
     a task sorts all it reads, so a Parquet table is read in small parts, a row group at least.
     """
     spark, (parquet, _) = files.sparkSession, _listed_bytes(files)
-    # Spark merges partitions that turn out small, but splits none.
-    partitions = max(2 * (task_count(files) or 0), int(spark.conf.get(PARTITIONS)))
     with (
         _at_most(spark, SCAN_BYTES, SCANNED_TASK_BYTES) if parquet else nullcontext(),
+        small_shuffles(spark, files),
+        releasing_shuffles(spark),
+    ):
+        yield
+
+
+@contextmanager
+def small_shuffles(spark: SparkSession, rows: DataFrame) -> Iterator[None]:
+    """Have the actions of `spark` in a block shuffle `rows`, or some of them, into small tasks."""
+    # Spark merges partitions that turn out small, but splits none.
+    partitions = max(2 * (task_count(rows) or 0), int(spark.conf.get(PARTITIONS)))
+    with (
         setting(spark, INITIAL_PARTITIONS, str(partitions)),
         _at_most(spark, PARTITION_BYTES, SHUFFLED_TASK_BYTES),
-        releasing_shuffles(spark),
     ):
         yield
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.cleaning import is_complete
 from candlemill.operators.indicators import feature_table, with_features
 from candlemill.operators.updates import latest_updates, pending_changes
+from candlemill.partitioning import small_shuffles
 from candlemill.schemas import (
     BAR_KEY,
     BAR_VALUES,
@@ -34,7 +35,8 @@ def open_history(path: str, first_load: DataFrame) -> KeyedTable:
             "update_id": F.lit(None).cast(BIGINT),
             "published_at": F.lit(None).cast(TIMESTAMP),
         }
-        history.overwrite(first_load.withColumns(unversioned))
+        with small_shuffles(history.spark, first_load):
+            history.overwrite(first_load.withColumns(unversioned))
     return history
 
 
@@ -43,7 +45,11 @@ def merge_updates(history: KeyedTable, updates: DataFrame) -> None:
 
     Only the months of the updated bars are read, and only the changed rows are written.
     """
-    with cached(latest_updates(updates)) as latest:
+    # A stream's batch has a session of its own, and the join runs in that one.
+    with (
+        small_shuffles(updates.sparkSession, history.read()),
+        cached(latest_updates(updates)) as latest,
+    ):
         stored = history.lookup(latest.select(*DAILY.columns))
         history.upsert(pending_changes(stored, latest))
 

@@ -14,6 +14,7 @@ from candlemill.operators import running
 from candlemill.operators.cleaning import flag_priced, is_usable
 from candlemill.operators.indicators import select_features, usable_features
 from candlemill.operators.ordering import series_tail
+from candlemill.partitioning import small_shuffles
 from candlemill.plans.history import merge_updates
 from candlemill.plans.symbol_forecasts import load_symbol_models
 from candlemill.schemas import FORECAST
@@ -76,6 +77,7 @@ def serve_next_close(
         newest_bars = flag_priced(history.lookup(current.select(*DAILY.columns)))
         newest = current.join(newest_bars.select("symbol", "has_prices"), "symbol")
         with (
+            small_shuffles(history.spark, newest_bars),
             cached(select_features(newest.where(is_usable()))) as inputs,
             cached(current.select("symbol").join(inputs, "symbol", "left_anti")) as unfit,
         ):
@@ -89,6 +91,11 @@ def serve_next_close(
 def _advance(states: KeyedTable, history: KeyedTable, batch: DataFrame) -> DataFrame:
     """Merge a batch into the history, and store and return the new states of its symbols."""
     merge_updates(history, batch)
+    with small_shuffles(history.spark, history.read()):
+        return _store_states(states, history, batch)
+
+
+def _store_states(states: KeyedTable, history: KeyedTable, batch: DataFrame) -> DataFrame:
     touched = batch.select("symbol").distinct()
     if not states.exists():
         return states.upsert(running.running_state(history.lookup(touched)))

@@ -7,9 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill import partitioning
+from candlemill.plans.history import open_history
 from candlemill.queries import catalog
 from candlemill.workspace import overriding
-from tests.support import arrow_table, assert_same_rows, csv_body, random_walk, upload_row
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bar_rows,
+    bars_of,
+    csv_body,
+    random_walk,
+    upload_row,
+)
 
 QUERIES = [
     "outcome_log",
@@ -75,3 +84,13 @@ def test_a_large_upload_log_is_read_in_small_tasks(spark, tmp_path):
     assert max(counts) >= 12
     assert trusted.count() == 71
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_large_month_of_history_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch):
+    rows = [row for i in range(400) for row in bar_rows(f"S{i}", random_walk(20, i))]
+    bars = bars_of(spark, rows).repartition(16)
+    monkeypatch.setattr(partitioning, "SHUFFLED_TASK_BYTES", 16 << 10)
+    with overriding(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        stored = open_history(str(tmp_path), bars).read()
+    assert len(stored.inputFiles()) >= 8
+    assert_same_rows(stored.select(bars.columns), bars)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.models.strips import Samples, portions
+from candlemill.models.strips import SYMBOL_COLUMNS, Samples, portions
 from candlemill.models.totals import Batches
 from candlemill.operators.scaling import to_price
 from candlemill.operators.sequences import latest_input_windows
@@ -16,7 +16,6 @@ from candlemill.schemas import BIGINT, DATE, DOUBLE, FEATURES, FLOAT, INT, STRIN
 # From samples by rows by features to the scaled close that follows each sample.
 Predictor = Callable[[np.ndarray], np.ndarray]
 
-SYMBOL_COLUMNS = schema_of(symbol=STRING, close_min=DOUBLE, close_range=DOUBLE)
 SCORED = schema_of(
     SYMBOL_COLUMNS, sample_idx=BIGINT, label_date=DATE, y=DOUBLE, y_last=DOUBLE, y_pred=DOUBLE
 )

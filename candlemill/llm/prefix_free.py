@@ -7,10 +7,12 @@ phrase suffixes, and if those are equal, like the suffixes of the parse that fol
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from candlemill.llm import arrays
@@ -31,6 +33,7 @@ class Parsing:
 
     length: int = 400
     modulus: int = 100
+    symbol_bytes: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if self.length < 2 * TRIGGER_BYTES or self.modulus < 2:
@@ -44,6 +47,10 @@ class Parsing:
     def head_bytes(self) -> int:
         return self.length - self.reach + 1
 
+    def spelled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that the windows lie in, and the offsets that separate the texts."""
+        return arrays.flat_bytes(texts)
+
     def levels(self, data: np.ndarray) -> np.ndarray:
         """0 where a trigger starts, and elsewhere the Karp-Rabin hash, built up by doubling."""
         hashes, width = data.astype(np.uint32), 1
@@ -66,6 +73,18 @@ class Parsing:
         return keys[: max(len(data) - self.length + 1, 0)].astype(np.uint32)
 
 
+class WordParsing(Parsing):
+    """Spells each word as its 64-bit hash, so that all windows hold the same number of words."""
+
+    symbol_bytes = 8
+
+    def spelled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = arrays.Words.split(texts, arrays.NOT_BLANK)
+        distinct, codes = words.distinct()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), "<u8", len(distinct))
+        return hashes[codes].view(np.uint8), words.offsets * self.symbol_bytes
+
+
 def repeated_windows(contexts: pa.Array, leads: np.ndarray, parsing: Parsing) -> np.ndarray:
     """For every window of every context in turn, whether another one equals it.
 

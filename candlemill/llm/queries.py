@@ -16,6 +16,7 @@ from candlemill.llm.warc import read_archives, write_archives
 from candlemill.workspace import new_folder
 
 N_SHARDS = 16
+PASSAGE_WORDS = 51
 URL_LIST = (
     ListRule(ALLOW, "com"),
     ListRule(BLOCK, "example.com", "/en/"),
@@ -65,13 +66,17 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated anywhere, and a digest of what is left."""
-    return remove_repeats(read(spark, data_dir, "documents")).select(
+    """How much of every document is repeated anywhere, and a digest of what is left.
+
+    `n_passage_words` counts the words in repeated passages of over 50 words, removed or not.
+    """
+    return remove_repeats(read(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         _sha256(F.col("kept")).alias("kept_sha256"),
+        "n_passage_words",
     )
 
 

@@ -10,6 +10,8 @@ Only suffixes with a common prefix of a whole window matter, so the corpus is ne
 
 Repetitive text shrinks at each step: copies of a text are collapsed first, then the equal stretches
 that a task holds, and a bucket sorts each distinct phrase once.
+
+Passages that are measured in words take the same steps, with every word spelled at one width.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from candlemill.llm import arrays
 from candlemill.llm.copies import distinct_texts, keyed_texts, with_findings
 from candlemill.llm.frames import arrow_schema, blocks, digest, salted_join, unpacked
-from candlemill.llm.prefix_free import Parsing, repeated_windows
+from candlemill.llm.prefix_free import Parsing, WordParsing, repeated_windows
 from candlemill.llm.scratch import Store, scratch, stored
 
 HASHED_WINDOWS = 1 << 16
@@ -44,6 +46,7 @@ def remove_repeats(
     whole_characters: bool = False,
     text: str = "text",
     keep: Sequence[str] = ("doc_id",),
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per row: `n_bytes`, `n_removed`, the removed `spans` and the `kept` bytes.
 
@@ -51,6 +54,10 @@ def remove_repeats(
     starts anywhere else, in this text or another. Every occurrence goes, so there are no ties to
     break. With `whole_characters`, spans are widened so that `kept` is valid UTF-8.
 
+    With `passage_words`, runs of that many words that also stand anywhere else are reported, even
+    if they have too few bytes to be removed: `passages` are the spans of words that they cover, and
+    `n_passage_words` counts those words. Any ASCII white space separates words, and case matters.
+
     A null text is empty, and one shorter than a window stays. Long texts are treated whole.
     Repeated rows are copies of each other, whatever their ids. Columns outside `keep` are ignored,
     and an empty table gives no rows.
@@ -58,16 +65,42 @@ def remove_repeats(
     rows = keyed_texts(docs, text, keep)
     with scratch(docs.sparkSession, "repeated-spans") as store:
         texts = store(distinct_texts(rows))
-        marks = _marks(texts, parsing, store).groupBy("text_id")
-        marks = marks.agg(F.collect_list(F.struct("first", "n_windows", "weight")).alias("marks"))
-        spans = _covered(F.col("marks"), parsing.length).alias("spans")
-        spans = stored(marks.join(texts, "text_id").select("digest", "n_copies", spans), "spans")
+        found = _spans(texts, parsing, store)
+        if passage_words is not None:
+            by_word = WordParsing(passage_words * WordParsing.symbol_bytes, parsing.modulus)
+            passages = _spans(texts, by_word, store).withColumnRenamed("spans", "passages")
+            found = found.join(passages, "text_id", "full")
+        found = found.join(texts.select("text_id", "digest", "n_copies"), "text_id")
+        found = stored(found.drop("text_id"), "spans")
     cut = _without(F.col("text"), F.col("spans"), whole_characters)
     n_bytes = F.octet_length("text").cast("long")
-    rows = with_findings(rows, spans).select("row", n_bytes.alias("n_bytes"), cut.alias("cut"))
-    rows = rows.select("row", "n_bytes", "cut.*")
-    rows = rows.withColumn("n_removed", F.col("n_bytes") - F.octet_length("kept"))
-    return unpacked(rows, ["n_bytes", "n_removed", "spans", "kept"])
+    results = {
+        "n_bytes": n_bytes,
+        "n_removed": n_bytes - F.octet_length("cut.kept"),
+        "spans": F.col("cut.spans"),
+        "kept": F.col("cut.kept"),
+    }
+    if passage_words is not None:
+        results["passages"] = F.coalesce("passages", F.array())
+        results["n_passage_words"] = F.aggregate(
+            results["passages"], F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start
+        )
+    rows = with_findings(rows, found).withColumn("cut", cut)
+    return unpacked(rows.withColumns(results), list(results))
+
+
+def _spans(texts: DataFrame, parsing: Parsing, store: Store) -> DataFrame:
+    """A stored table of the repeated `spans` of the texts that have any, in bytes or in words."""
+    size = parsing.symbol_bytes
+    # A window that starts inside a symbol does not count.
+    first = F.ceil(F.col("first") / size).cast("int")
+    stop = F.ceil((F.col("first") + F.col("n_windows")) / size).cast("int")
+    with scratch(texts.sparkSession, "repeated-windows") as store_step:
+        marks = _marks(texts, parsing, store_step)
+        marks = marks.withColumns({"first": first, "n_windows": stop - first}).groupBy("text_id")
+        marks = marks.agg(F.collect_list(F.struct("first", "n_windows", "weight")).alias("marks"))
+        spans = _covered(F.col("marks"), parsing.length // size).alias("spans")
+        return store(marks.select("text_id", spans))
 
 
 def _marks(texts: DataFrame, parsing: Parsing, store: Store) -> DataFrame:
@@ -98,7 +131,7 @@ def _stretches(texts: DataFrame, parsing: Parsing) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, COLLAPSED_BYTES):
-            data, offsets = arrays.flat_bytes(block["text"])
+            data, offsets = parsing.spelled(block["text"])
             ids, copied = block["text_id"].to_numpy(), block["n_copies"].to_numpy() > 1
             for first, count, anchor in _cut(data, offsets, parsing):
                 head, twins, spare = _heads(data, first, count, anchor, parsing)
@@ -167,7 +200,7 @@ def _contexts(texts: DataFrame, stretches: DataFrame, parsing: Parsing) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            data, offsets = arrays.flat_bytes(block["text"])
+            data, offsets = parsing.spelled(block["text"])
             own = block["stretches"].flatten()
             counts = block["stretches"].value_lengths().to_numpy()
             starts = np.repeat(offsets[:-1], counts) + own.field("first").to_numpy()

@@ -122,3 +122,15 @@ def without_repeats(texts, length):
                 mask[at : at + length] = b"\1" * length
         spans = tuple(found.span() for found in re.finditer(b"\1+", mask))
         yield spans, bytes(byte for byte, gone in zip(data, mask) if not gone)
+
+
+def repeated_passages(texts, width):
+    """For each text, the spans of words in repeated runs of `width`, and how many they hold."""
+    texts = [tuple(blank_words(text)) for text in texts]
+    counts = Counter(window for words in texts for window in windows(words, width))
+    for words in texts:
+        mask = bytearray(len(words))
+        for at, window in enumerate(windows(words, width)):
+            if counts[window] > 1:
+                mask[at : at + width] = b"\1" * width
+        yield tuple(found.span() for found in re.finditer(b"\1+", mask)), sum(mask)

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 
 from candlemill.llm import queries, statements, vocabularies
-from tests.llm.support import bag, without_repeats
+from tests.llm.support import bag, documents, repeated_passages, without_repeats
 from tests.support import assert_same_rows
 
 
@@ -72,9 +72,21 @@ def test_repeated_spans(spark, folder, database):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
         for doc_id, text, (spans, kept) in zip(ids, texts, without_repeats(texts, 400))
     ]
+    expected = [(*row, n) for row, (_, n) in zip(expected, repeated_passages(texts, 51))]
     assert sorted(queries.repeated_spans(spark, folder).collect()) == expected
 
 
+def test_a_shared_passage_of_over_50_short_words_is_reported_but_stays(spark, tmp_path):
+    over, under = (" ".join(f"{c}{i}" for i in range(n)) for c, n in [("a", 51), ("b", 50)])
+    texts = [f"one {over} two", f"three {over}", f"four {under} five", f"six {under}"]
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(queries.repeated_spans(spark, str(tmp_path)).collect()) == [
+        (doc_id, len(text), 0, 0, sha256(text.encode()), n_words)
+        for doc_id, (text, n_words) in enumerate(zip(texts, [51, 51, 0, 0]))
+    ]
+
+
 def test_licence_lines_are_labelled(spark, folder, database):
     labels = dict(queries.license_scan(spark, folder).select("doc_id", "labels").collect())
     for doc_id, text in database.sql("SELECT doc_id, text FROM documents").fetchall():

@@ -9,7 +9,15 @@ from hypothesis import strategies as st
 from candlemill.llm import arrays, repeated_spans
 from candlemill.llm.prefix_free import Parsing, repeated_windows, suffix_ranks
 from candlemill.llm.repeated_spans import remove_repeats
-from tests.llm.support import documents, edited, prose, windows, with_odd_rows, without_repeats
+from tests.llm.support import (
+    documents,
+    edited,
+    prose,
+    repeated_passages,
+    windows,
+    with_odd_rows,
+    without_repeats,
+)
 
 
 def assert_like_brute_force(spark, rows, parsing):
@@ -50,6 +58,32 @@ def test_crowded_heads_and_small_blocks_change_nothing(spark, monkeypatch, crowd
     assert_like_brute_force(spark, with_odd_rows(texts), Parsing(length=24, modulus=9))
 
 
+@pytest.mark.parametrize(("width", "crowded"), [(51, 10_000), (51, 1), (3, 6)])
+def test_passages_are_those_of_brute_force_and_change_no_cut(spark, monkeypatch, width, crowded):
+    monkeypatch.setattr(repeated_spans, "CROWDED_STRETCHES", crowded)
+    base, words = prose("base", 400), prose("split", 80).split()
+    texts = [prose("twice", 60), base, *(edited(base, seed, 6) for seed in range(6))]
+    for size in (width - 1, width, width + 1):
+        shared = prose(f"shared {size}", size)
+        texts += [f"< {shared} >", shared.replace(" ", " \n\t"), shared.upper()]
+    texts += [f"{prose('left', width)} {seed} {prose('right', width)}" for seed in range(40)]
+    texts += [" ".join(part) for part in (words, words[:40], words[40:])]
+    rows = with_odd_rows([*texts, f"{prose('own', width)} between {prose('own', width)}"])
+    ids, texts = zip(*rows)
+
+    result = remove_repeats(documents(spark, rows), passage_words=width).collect()
+    cuts = ((tuple(map(tuple, row.spans)), bytes(row.kept)) for row in result)
+    passages = ((tuple(map(tuple, row.passages)), row.n_passage_words) for row in result)
+    found = Counter(zip((row.doc_id for row in result), cuts, passages))
+    assert found == Counter(zip(ids, without_repeats(texts, 400), repeated_passages(texts, width)))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_a_table_without_words_has_no_passages(spark, texts):
+    result = remove_repeats(documents(spark, list(enumerate(texts))), passage_words=51)
+    assert result.select("passages", "n_passage_words").collect() == [([], 0)] * len(texts)
+
+
 def test_spans_can_be_widened_to_whole_characters(spark):
     shared = prose("shared", 100)
     docs = documents(spark, [(1, f"xé{shared}éx"), (2, f"yĩ{shared}èy")])

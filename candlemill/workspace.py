@@ -1,6 +1,7 @@
 """Running the steps of a job, with intermediate results that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +16,10 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
 
+# For each overridden setting, the user's own value and then those of the open blocks.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results.
@@ -81,16 +86,32 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 @contextmanager
 def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a session setting for the length of a block, and then the user's again."""
-    chosen = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Use a session setting for the length of a block, and then the user's again.
+
+    Blocks of several threads may end in any order. The newest that is still open decides.
+    """
+    block = object()
+    with _overrides_lock:
+        values = _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})
+        values[block] = value
     try:
+        with _overrides_lock:
+            _use_newest(spark, key, values)
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, chosen)
+        with _overrides_lock:
+            del values[block]
+            if len(values) == 1:
+                del _overrides[spark, key]
+            _use_newest(spark, key, values)
+
+
+def _use_newest(spark: SparkSession, key: str, values: dict[object, str | None]) -> None:
+    *_, newest = values.values()
+    if newest is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, newest)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

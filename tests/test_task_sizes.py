@@ -1,7 +1,7 @@
 """Larger inputs get more tasks instead of larger ones, and the results stay the same."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +71,19 @@ def test_small_tasks_only_lower_the_partition_size_and_only_for_their_block(spar
         assert spark.conf.get(partitioning.PARTITION_BYTES) == chosen
 
 
+@pytest.mark.parametrize("chosen", [None, "1g"])
+def test_overlapping_jobs_leave_the_scan_size_as_they_found_it(spark, chosen):
+    session, key = spark.newSession(), partitioning.SCAN_BYTES
+    if chosen:
+        session.conf.set(key, chosen)
+    with ExitStack() as earlier:
+        earlier.enter_context(overriding(session, key, "4m"))
+        with overriding(session, key, "2m"):
+            earlier.close()
+            during = session.conf.get(key, None)
+    assert (during, session.conf.get(key, None)) == ("2m", chosen)
+
+
 def test_a_large_upload_log_is_read_in_small_tasks(spark, tmp_path):
     # Thousands of versions of one key make a large log with little to clean.
     body, log = csv_body("A", random_walk(100, 1)), tmp_path / "landing_files.parquet"
